@@ -51,7 +51,7 @@ def first_cancellations(snapshots: DataFrame) -> DataFrame:
         snapshots,
         [KEY],
         [F.col("ordinal"), nulls_last("updated_ts")],
-        ORDER_COLUMNS[1:],
+        [*ORDER_COLUMNS[1:], "ordinal"],
     )
 
 
@@ -65,23 +65,28 @@ def first_fees(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def build_canceled_orders(order_feed: DataFrame, order_extended: DataFrame) -> DataFrame:
-    """The canceled-orders table over the given snapshot rows (not written)."""
+def build_canceled_orders(order_feed: DataFrame, order_extended: DataFrame, keep_ordinal: bool = False) -> DataFrame:
+    """The canceled-orders table over the given snapshot rows (not written).
+
+    ``keep_ordinal`` also returns the chosen snapshot's ordinal, for jobs that
+    compare it with later snapshots.
+    """
     orders = first_cancellations(canceled_snapshots(order_feed))
     fees = first_fees(fee_snapshots(order_extended))
     # Both sides are grouped by order_number, so the join reuses that
     # partitioning; a NULL order number finds no fees.
-    return orders.join(fees, KEY, "left").select(*CANCELED_ORDER_COLUMNS)
+    extra = ["ordinal"] if keep_ordinal else []
+    return orders.join(fees, KEY, "left").select(*CANCELED_ORDER_COLUMNS, *extra)
 
 
 def read_feeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "order_feed"), read_table(spark, root, "order_extended")
 
 
-def canceled_orders(spark: SparkSession, root: str) -> DataFrame:
+def canceled_orders(spark: SparkSession, root: str, keep_ordinal: bool = False) -> DataFrame:
     """Canceled-orders table over all snapshots under ``root`` (not written)."""
     feed, extended = read_feeds(spark, root)
-    return build_canceled_orders(feed, extended)
+    return build_canceled_orders(feed, extended, keep_ordinal)
 
 
 # ---- writing the table -----------------------------------------------------
@@ -137,6 +142,13 @@ def incremental_load(
     return table.write(rows, kind="append", token=run_token, stop_at=stop_at)
 
 
+def incremental_result(feed: DataFrame, extended: DataFrame, cutoff: int) -> DataFrame:
+    """What the insert-only table holds after loading the deliveries before
+    ``cutoff`` and then all of them, computed without writing."""
+    earlier = build_canceled_orders(before_cutoff(feed, cutoff), before_cutoff(extended, cutoff))
+    return earlier.unionByName(new_cancellations(feed, extended, earlier))
+
+
 def before_cutoff(df: DataFrame, cutoff: int) -> DataFrame:
     """Snapshots whose ordinal is below ``cutoff`` (an earlier delivery)."""
     return df.where(snapshot_ordinal() < F.lit(cutoff))
