@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from cancellens.functions.columns import money_or_zero
 from cancellens.plans.orders import canceled_orders
 from cancellens.plans.report import (
+    ATTRIBUTED_CTE,
+    REPORTED_CTE,
     attach_address,
     attach_dealers,
     attach_items,
@@ -340,3 +342,135 @@ def report_row_multiplicity(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("report_rows"))
         .withColumn("multiplied", F.col("report_rows") > 1)
     )
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------
+
+
+ORDER_TYPE_CLASSIFICATION_SQL = "WITH " + ATTRIBUTED_CTE + """
+SELECT DISTINCT order_number, order_type FROM classified"""
+
+CHANNEL_ATTRIBUTION_SQL = "WITH " + ATTRIBUTED_CTE + """
+SELECT DISTINCT order_number, channel_id, channel_type, channel_owner_id, channel_owner_label,
+       COALESCE(label_rule, src_hash, own_hash) AS channel_label
+FROM classified"""
+
+CHANNEL_LABEL_FALLBACKS_SQL = "WITH " + ATTRIBUTED_CTE + """,
+rows AS (
+    SELECT DISTINCT order_number, channel_id, channel_type, channel_owner_id, channel_owner_label,
+           COALESCE(label_rule, src_hash, own_hash) AS channel_label,
+           CASE WHEN label_rule IS NOT NULL THEN 'rule' WHEN src_hash IS NOT NULL THEN 'source_hash'
+                WHEN own_hash IS NOT NULL THEN 'own_hash' ELSE 'none' END AS label_source
+    FROM classified
+)
+SELECT channel_type, count(*) AS rows,
+       count(*) FILTER (WHERE label_source = 'rule') AS from_rule,
+       count(*) FILTER (WHERE label_source = 'source_hash') AS from_source_hash,
+       count(*) FILTER (WHERE label_source = 'own_hash') AS from_own_hash,
+       count(*) FILTER (WHERE label_source = 'none') AS no_label
+FROM rows GROUP BY channel_type"""
+
+CHANNEL_TIER_ASSIGNMENT_SQL = "WITH " + REPORTED_CTE + """
+SELECT DISTINCT o.order_number,
+       CASE WHEN src.tier = 'Tier 1' THEN 'Tier 1' WHEN d.dealer_code IS NOT NULL THEN 'Tier 3' ELSE 'Other' END AS channel_tier
+FROM reported o
+LEFT JOIN leads lg ON lg.order_number = o.order_number
+LEFT JOIN channels src ON src.hash = lg.source_hash
+LEFT JOIN dealers d ON d.cid = o.customer_id"""
+
+FRANCHISE_ROWS_CTE = REPORTED_CTE + """,
+brand_pairs AS (SELECT DISTINCT account_id, brand FROM brands),
+franchise AS (
+    SELECT DISTINCT o.order_number, i.id AS item_id,
+        CASE WHEN bp.account_id IS NOT NULL THEN d.oem_account_id END AS franchiser_id,
+        CASE WHEN bp.account_id IS NOT NULL THEN d.oem_account END AS franchiser_label,
+        CASE WHEN bp.account_id IS NOT NULL THEN d.oem_cid END AS brand_owner_id,
+        CASE WHEN bp.account_id IS NOT NULL THEN d.account_id END AS franchisee_id,
+        CASE WHEN bp.account_id IS NOT NULL THEN d.account_name END AS franchisee_label,
+        CASE WHEN bp.account_id IS NOT NULL THEN d.dealer_code END AS franchisee_dealer_code,
+        CASE WHEN bp.account_id IS NOT NULL THEN d.dealer_name END AS franchisee_dealer_name,
+        CASE WHEN bp.account_id IS NOT NULL THEN d.region END AS region_primary,
+        CASE WHEN bp.account_id IS NOT NULL THEN d.area END AS region_secondary,
+        CASE WHEN bp.account_id IS NOT NULL THEN d.market END AS region_tertiary
+    FROM reported o
+    JOIN order_items i ON i.order_number = o.order_number AND i.id IS NOT NULL
+    LEFT JOIN dealers d ON d.cid = o.customer_id
+    LEFT JOIN brand_pairs bp ON bp.account_id = d.oem_account_id AND bp.brand = i.brand
+)"""
+
+FRANCHISE_ATTRIBUTION_SQL = "WITH " + FRANCHISE_ROWS_CTE + "\nSELECT * FROM franchise"
+
+ITEM_COST_AND_DISCOUNTS_SQL = "WITH " + REPORTED_CTE + """
+SELECT DISTINCT o.order_number, i.id AS item_id,
+    COALESCE(pc.cost, CAST(0 AS DECIMAL(19,2))) AS est_dealer_net,
+    COALESCE(p.manufacturer_shipping_discount_amount, CAST(0 AS DECIMAL(19,2))) AS manufacturer_shipping_discount_amount,
+    COALESCE(p.retailer_shipping_discount_amount, CAST(0 AS DECIMAL(19,2))) AS retailer_shipping_discount_amount,
+    COALESCE(i.manufacturer_item_discount_amount, CAST(0 AS DECIMAL(19,2))) AS manufacturer_item_discount_amount,
+    COALESCE(i.retailer_item_discount_amount, CAST(0 AS DECIMAL(19,2))) AS retailer_item_discount_amount
+FROM reported o
+JOIN order_items i ON i.order_number = o.order_number AND i.id IS NOT NULL
+LEFT JOIN channels own ON own.hash = o.product_hash
+LEFT JOIN accounts oa ON oa.cid = own.customer_id
+LEFT JOIN part_costs pc ON pc.part_number_stripped = i.product_id_stripped AND pc.brand = i.brand AND pc.country = oa.country_code
+LEFT JOIN order_payments p ON p.order_number = o.order_number"""
+
+GEOGRAPHY_CTE = REPORTED_CTE + """,
+geography AS (
+    SELECT DISTINCT o.order_number, sh.country_code AS shipping_country, sh.state_code AS shipping_state,
+        oa.country_code AS seller_country, oa.state AS seller_state, oa.parentid AS parent_company_id,
+        oa.parent_name AS parent_company_label, p.payment_method
+    FROM reported o
+    LEFT JOIN shipping_addresses sh ON sh.id = o.shipping_address_id
+    LEFT JOIN channels own ON own.hash = o.product_hash
+    LEFT JOIN accounts oa ON oa.cid = own.customer_id
+    LEFT JOIN order_payments p ON p.order_number = o.order_number
+)"""
+
+ORDER_GEOGRAPHY_AND_PAYMENT_SQL = "WITH " + GEOGRAPHY_CTE + "\nSELECT * FROM geography"
+
+REPORT_EXCLUSIONS_SQL = "WITH " + REPORTED_CTE + """
+SELECT co.order_number, co.customer_id,
+    CASE WHEN s.id IS NULL THEN 'unknown_seller'
+         WHEN s.is_test_account IS NOT NULL AND s.is_test_account <> 0 THEN 'test_seller'
+         WHEN s.is_test_account IS NULL THEN 'unflagged_seller'
+         ELSE 'no_items' END AS reason
+FROM canceled_orders co
+LEFT JOIN sellers s ON s.id = co.customer_id
+WHERE co.order_number IS NOT NULL
+  AND co.order_number NOT IN (SELECT order_number FROM reported)"""
+
+
+def _duplicate_keys_sql(table: str, keys: list[str]) -> str:
+    complete = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    key_text = " || '|' || ".join(f"CAST({k} AS VARCHAR)" for k in keys)
+    key_cols = ", ".join(keys)
+    return f"""
+SELECT '{table}' AS lookup, {key_text} AS key_value, count(*) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table} t2 WHERE {" AND ".join(f"t2.{k} = t.{k}" for k in keys)})) AS distinct_rows
+FROM {table} t WHERE {complete} GROUP BY {key_cols} HAVING count(*) > 1"""
+
+
+LOOKUP_KEY_DUPLICATES_SQL = "\nUNION ALL".join(_duplicate_keys_sql(t, k) for t, k in LOOKUP_KEYS.items())
+
+REPORT_JOIN_COVERAGE_SQL = "WITH " + REPORTED_CTE + """,
+flags AS (
+    SELECT o.order_number,
+        EXISTS (SELECT 1 FROM leads l WHERE l.order_number = o.order_number) AS lead,
+        EXISTS (SELECT 1 FROM channels c WHERE c.hash = o.product_hash) AS own_channel,
+        EXISTS (SELECT 1 FROM leads l JOIN channels c ON c.hash = l.source_hash WHERE l.order_number = o.order_number) AS source_channel,
+        EXISTS (SELECT 1 FROM channels c JOIN accounts a ON a.cid = c.customer_id WHERE c.hash = o.product_hash) AS own_account,
+        EXISTS (SELECT 1 FROM dealers d WHERE d.cid = o.customer_id) AS dealer,
+        EXISTS (SELECT 1 FROM order_payments p WHERE p.order_number = o.order_number) AS payment,
+        EXISTS (SELECT 1 FROM shipping_addresses a WHERE a.id = o.shipping_address_id) AS shipping_address
+    FROM reported o
+)
+SELECT lookup, count(*) AS orders, count(*) FILTER (WHERE NOT matched) AS unmatched
+FROM (
+    SELECT 'lead' AS lookup, lead AS matched FROM flags
+    UNION ALL SELECT 'own_channel', own_channel FROM flags
+    UNION ALL SELECT 'source_channel', source_channel FROM flags
+    UNION ALL SELECT 'own_account', own_account FROM flags
+    UNION ALL SELECT 'dealer', dealer FROM flags
+    UNION ALL SELECT 'payment', payment FROM flags
+    UNION ALL SELECT 'shipping_address', shipping_address FROM flags
+) GROUP BY lookup"""

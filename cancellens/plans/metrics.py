@@ -24,14 +24,16 @@ from cancellens.functions.columns import (
 from cancellens.operators.dedup import first_per_key
 from cancellens.operators.order_stats import exact_percentiles, null_safe_join
 from cancellens.plans.attribution import (
+    FRANCHISE_ROWS_CTE,
+    GEOGRAPHY_CTE,
     _reported,
     channel_attribution_rows,
     franchise_rows,
     geography_rows,
     order_type_pairs,
 )
-from cancellens.plans.orders import canceled_orders
-from cancellens.plans.report import read_inputs
+from cancellens.plans.orders import canceled_orders, canceled_orders_cte
+from cancellens.plans.report import ATTRIBUTED_CTE, REPORTED_CTE, read_inputs
 from cancellens.sources.tables import read_table
 
 
@@ -519,3 +521,235 @@ def cancellations_pivot_channel_month(spark: SparkSession, root: str) -> DataFra
         *[F.count_distinct(F.when(ct == value, F.col("order_number"))).alias(name) for value, name in PIVOT_COLUMNS],
         F.count_distinct(F.when(other, F.col("order_number"))).alias("other"),
     )
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------
+# reason_key and code normalisation: white space (any Unicode space) trimmed
+# and squeezed, letters folded; empty is NULL.
+
+_REASON_KEY = r"NULLIF(lower(regexp_replace(regexp_replace(cancel_reason, '[\s\p{Z}]+', ' ', 'g'), '^ | $', '', 'g')), '')"
+
+
+def _code(c: str) -> str:
+    return rf"NULLIF(upper(regexp_replace({c}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')), '')"
+
+
+_PRODUCTS_CTE = """,
+products AS (
+    SELECT DISTINCT o.order_number, c.product AS channel_product
+    FROM reported o LEFT JOIN channels c ON c.hash = o.product_hash
+)"""
+
+CANCELLATIONS_BY_CHANNEL_DAY_SQL = "WITH " + REPORTED_CTE + _PRODUCTS_CTE + """
+SELECT CAST(o.updated_ts AS DATE) AS cancel_date, p.channel_product, count(*) AS canceled_orders,
+       sum(o.total_amount) AS canceled_total
+FROM products p JOIN reported o USING (order_number)
+GROUP BY ALL"""
+
+CANCELLATION_RATE_BY_SELLER_SQL = "WITH " + canceled_orders_cte() + """,
+seen AS (
+    SELECT customer_id, count(DISTINCT order_number) AS orders_seen FROM order_feed
+    WHERE customer_id IS NOT NULL AND order_number IS NOT NULL GROUP BY customer_id
+),
+got AS (SELECT customer_id, count(DISTINCT order_number) AS n FROM canceled_orders GROUP BY customer_id)
+SELECT s.customer_id, s.orders_seen, COALESCE(g.n, 0) AS orders_canceled,
+       COALESCE(g.n, 0) / s.orders_seen AS cancel_rate
+FROM seen s LEFT JOIN got g USING (customer_id)"""
+
+SELLER_MONTH_SQL = """
+SELECT customer_id, CAST(date_trunc('month', updated_ts) AS DATE) AS month, count(*) AS canceled_orders,
+       sum(subtotal_amount) AS canceled_subtotal, sum(total_amount) AS canceled_total,
+       sum(COALESCE(shipping_discount_amount, 0) + COALESCE(admin_discount_amount, 0)) AS discounts
+FROM reported GROUP BY ALL"""
+
+CANCELED_VALUE_BY_SELLER_MONTH_SQL = "WITH " + REPORTED_CTE + SELLER_MONTH_SQL
+
+CANCEL_REASON_MIX_SQL = "WITH " + REPORTED_CTE + f""",
+keyed AS (SELECT cancel_reason, {_REASON_KEY} AS reason_key FROM reported)
+SELECT reason_key, count(*) AS orders, count(*) / (SELECT count(*) FROM keyed) AS share,
+       count(DISTINCT cancel_reason) AS variants
+FROM keyed GROUP BY reason_key"""
+
+_HOURS_CTE = _PRODUCTS_CTE + """,
+hours AS (
+    SELECT p.order_number, p.channel_product,
+           (epoch_us(o.updated_ts) - epoch_us(o.placed_ts)) / 3600000000.0 AS hours
+    FROM products p JOIN reported o USING (order_number)
+)"""
+
+TIME_TO_CANCEL_BY_CHANNEL_SQL = "WITH " + REPORTED_CTE + _HOURS_CTE + """
+SELECT channel_product, count(*) AS orders, avg(hours) AS mean_hours,
+       quantile_cont(hours, 0.5) AS p50_hours, quantile_cont(hours, 0.9) AS p90_hours, max(hours) AS max_hours
+FROM hours GROUP BY channel_product"""
+
+_ITEMS_CTE = """,
+items AS (
+    SELECT DISTINCT i.* FROM order_items i
+    WHERE i.id IS NOT NULL AND i.order_number IN (SELECT order_number FROM reported)
+)"""
+
+TOP_CANCELED_PARTS_BY_BRAND_SQL = "WITH " + REPORTED_CTE + _ITEMS_CTE + """,
+parts AS (
+    SELECT brand, product_id_stripped AS part_number, sum(COALESCE(quantity, 0)) AS canceled_quantity,
+           count(DISTINCT id) AS canceled_items
+    FROM items WHERE product_id_stripped IS NOT NULL AND brand IS NOT NULL GROUP BY ALL
+)
+SELECT brand, rank, part_number, canceled_quantity, canceled_items FROM (
+    SELECT *, row_number() OVER (PARTITION BY brand ORDER BY canceled_quantity DESC, part_number ASC) AS rank FROM parts
+) WHERE rank <= 5"""
+
+CANCELED_ITEM_VALUE_BY_CATEGORY_SQL = "WITH " + REPORTED_CTE + _ITEMS_CTE + """
+SELECT category_name, sub_category_name, count(DISTINCT id) AS items, sum(COALESCE(quantity, 0)) AS quantity,
+       sum(CASE WHEN price IS NOT NULL AND quantity IS NOT NULL THEN price * quantity END) AS item_value
+FROM items GROUP BY ALL"""
+
+CANCELLATIONS_BY_VEHICLE_SQL = "WITH " + REPORTED_CTE + _ITEMS_CTE + """
+SELECT car_make, car_model, car_year, count(DISTINCT id) AS items, count(DISTINCT order_number) AS orders,
+       sum(COALESCE(quantity, 0)) AS quantity
+FROM items GROUP BY ALL"""
+
+FRANCHISER_CANCELED_VALUE_SQL = "WITH " + FRANCHISE_ROWS_CTE + """,
+f AS (SELECT * FROM franchise WHERE franchiser_id IS NOT NULL),
+item_rows AS (SELECT DISTINCT * FROM order_items WHERE id IS NOT NULL),
+counts AS (
+    SELECT franchiser_id, franchiser_label, count(DISTINCT order_number) AS orders, count(DISTINCT item_id) AS items
+    FROM f GROUP BY ALL
+),
+value AS (
+    SELECT k.franchiser_id, k.franchiser_label,
+           sum(CASE WHEN r.price IS NOT NULL AND r.quantity IS NOT NULL THEN r.price * r.quantity END) AS canceled_value
+    FROM (SELECT DISTINCT franchiser_id, franchiser_label, item_id FROM f) k
+    JOIN item_rows r ON r.id = k.item_id
+    GROUP BY ALL
+)
+SELECT c.franchiser_id, c.franchiser_label, c.orders, c.items, v.canceled_value
+FROM counts c LEFT JOIN value v
+  ON v.franchiser_id IS NOT DISTINCT FROM c.franchiser_id AND v.franchiser_label IS NOT DISTINCT FROM c.franchiser_label"""
+
+FRANCHISEE_CANCELLATIONS_SQL = "WITH " + FRANCHISE_ROWS_CTE + """
+SELECT franchisee_id, franchisee_label, franchisee_dealer_code, franchisee_dealer_name,
+       count(DISTINCT order_number) AS orders, count(DISTINCT item_id) AS items, count(DISTINCT franchiser_id) AS franchisers
+FROM franchise WHERE franchisee_id IS NOT NULL GROUP BY ALL"""
+
+FRANCHISE_REGION_ROLLUP_SQL = "WITH " + FRANCHISE_ROWS_CTE + """
+SELECT CASE grouping(region_primary, region_secondary, region_tertiary) WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 ELSE 0 END AS level,
+       region_primary, region_secondary, region_tertiary,
+       count(DISTINCT order_number) AS orders, count(DISTINCT item_id) AS items
+FROM franchise WHERE franchiser_id IS NOT NULL
+GROUP BY ROLLUP (region_primary, region_secondary, region_tertiary)"""
+
+DISCOUNT_FUNDING_SPLIT_SQL = "WITH " + REPORTED_CTE + """,
+ship AS (
+    SELECT order_number, sum(COALESCE(manufacturer_shipping_discount_amount, 0)) AS m,
+           sum(COALESCE(retailer_shipping_discount_amount, 0)) AS r
+    FROM (SELECT DISTINCT * FROM order_payments) GROUP BY order_number
+),
+item AS (
+    SELECT order_number, sum(COALESCE(manufacturer_item_discount_amount, 0)) AS m,
+           sum(COALESCE(retailer_item_discount_amount, 0)) AS r
+    FROM (SELECT DISTINCT * FROM order_items WHERE id IS NOT NULL) GROUP BY order_number
+)
+SELECT CAST(date_trunc('month', o.updated_ts) AS DATE) AS month,
+       sum(COALESCE(s.m, 0)) AS manufacturer_shipping_discount, sum(COALESCE(s.r, 0)) AS retailer_shipping_discount,
+       sum(COALESCE(i.m, 0)) AS manufacturer_item_discount, sum(COALESCE(i.r, 0)) AS retailer_item_discount
+FROM reported o LEFT JOIN ship s USING (order_number) LEFT JOIN item i USING (order_number)
+GROUP BY ALL"""
+
+CANCELLATIONS_BY_SHIPPING_REGION_SQL = "WITH " + REPORTED_CTE + """
+SELECT shipping_country, shipping_state, count(*) AS orders, sum(total_amount) AS canceled_total FROM (
+    SELECT DISTINCT a.country_code AS shipping_country, a.state_code AS shipping_state, o.order_number, o.total_amount
+    FROM reported o LEFT JOIN shipping_addresses a ON a.id = o.shipping_address_id
+) GROUP BY ALL"""
+
+CROSS_BORDER_CANCELLATIONS_SQL = "WITH " + GEOGRAPHY_CTE + f""",
+g AS (SELECT order_number, {_code('seller_country')} AS seller_country, {_code('shipping_country')} AS shipping_country FROM geography)
+SELECT seller_country, shipping_country, count(DISTINCT order_number) AS orders
+FROM g WHERE seller_country IS NOT NULL AND shipping_country IS NOT NULL AND seller_country <> shipping_country
+GROUP BY ALL"""
+
+CANCELLATIONS_BY_PAYMENT_METHOD_SQL = "WITH " + REPORTED_CTE + """
+SELECT payment_method, count(*) AS orders, sum(total_amount) AS canceled_total,
+       CASE WHEN payment_method IS NULL THEN NULL ELSE payment_method IN ('Card', 'Offline Payments', 'Wallet') END AS accepted
+FROM (
+    SELECT DISTINCT o.order_number, o.total_amount, p.payment_method
+    FROM reported o LEFT JOIN (SELECT DISTINCT order_number, payment_method FROM order_payments) p USING (order_number)
+) GROUP BY payment_method"""
+
+ORDER_TYPE_MONTHLY_MIX_SQL = "WITH " + ATTRIBUTED_CTE + """,
+pairs AS (SELECT DISTINCT order_number, order_type, CAST(date_trunc('month', updated_ts) AS DATE) AS month FROM classified),
+per_month AS (SELECT month, count(DISTINCT order_number) AS n FROM pairs GROUP BY month)
+SELECT p.month, p.order_type, count(DISTINCT p.order_number) AS orders, count(DISTINCT p.order_number) / any_value(m.n) AS share
+FROM pairs p JOIN per_month m USING (month) GROUP BY p.month, p.order_type"""
+
+SUPPLIER_STORE_REFERRALS_SQL = "WITH " + REPORTED_CTE + """,
+orders AS (SELECT order_number FROM reported o WHERE EXISTS (SELECT 1 FROM channels c WHERE c.hash = o.product_hash AND c.product = 'SupplierStore'))
+SELECT l.source_hash, c.product AS source_product, count(DISTINCT o.order_number) AS orders
+FROM orders o LEFT JOIN leads l ON l.order_number = o.order_number LEFT JOIN channels c ON c.hash = l.source_hash
+GROUP BY ALL"""
+
+REDIRECTED_COUNTER_ORDERS_SQL = "WITH " + REPORTED_CTE + """,
+orders AS (SELECT order_number FROM reported o WHERE EXISTS (SELECT 1 FROM channels c WHERE c.hash = o.product_hash AND c.product = 'VirtualPartsCounter')),
+triples AS (
+    SELECT DISTINCT o.order_number, l.source_hash, l.fulfillment_hash FROM orders o JOIN leads l USING (order_number)
+    WHERE l.source_hash IS NOT NULL AND l.fulfillment_hash IS NOT NULL AND l.source_hash <> l.fulfillment_hash
+)
+SELECT t.order_number, t.source_hash, t.fulfillment_hash, c.product AS source_product
+FROM triples t LEFT JOIN channels c ON c.hash = t.source_hash"""
+
+SELLER_SCORECARD_MONTHLY_SQL = "WITH " + REPORTED_CTE + f""",
+r AS (
+    SELECT order_number, customer_id, seller_name, total_amount, CAST(date_trunc('month', updated_ts) AS DATE) AS month,
+           {_REASON_KEY} AS reason_key, (epoch_us(updated_ts) - epoch_us(placed_ts)) / 3600000000.0 AS hours
+    FROM reported
+),
+reasons AS (
+    SELECT customer_id, month, reason_key, row_number() OVER (PARTITION BY customer_id, month ORDER BY count(*) DESC, reason_key ASC) AS k
+    FROM r WHERE reason_key IS NOT NULL GROUP BY customer_id, month, reason_key
+)
+SELECT r.customer_id, r.seller_name, r.month, count(*) AS canceled_orders, sum(r.total_amount) AS canceled_total,
+       any_value(t.reason_key) AS top_reason, avg(r.hours) AS mean_hours_to_cancel
+FROM r LEFT JOIN reasons t ON t.customer_id = r.customer_id AND t.month = r.month AND t.k = 1
+GROUP BY r.customer_id, r.seller_name, r.month"""
+
+CANCELED_ORDERS_BY_CURRENCY_SQL = "WITH " + REPORTED_CTE + f"""
+SELECT {_code('order_currency')} AS currency, count(*) AS orders, sum(subtotal_amount) AS canceled_subtotal,
+       sum(total_amount) AS canceled_total
+FROM reported GROUP BY 1"""
+
+FAST_CANCELLATIONS_BY_MONTH_SQL = "WITH " + REPORTED_CTE + """
+SELECT CAST(date_trunc('month', placed_ts) AS DATE) AS month, count(*) AS orders,
+       count(*) FILTER (WHERE epoch_us(updated_ts) - epoch_us(placed_ts) <= 3600000000) AS within_hour,
+       count(*) FILTER (WHERE epoch_us(updated_ts) - epoch_us(placed_ts) <= 3600000000) / count(*) AS within_hour_share
+FROM reported GROUP BY 1"""
+
+BUYER_COMMENT_TERMS_SQL = "WITH " + REPORTED_CTE + r""",
+terms AS (
+    SELECT order_number, lower(unnest(regexp_extract_all(buyer_comments, '[\p{L}\p{M}\p{Nd}]+'))) AS term
+    FROM reported WHERE buyer_comments IS NOT NULL
+)
+SELECT term, count(DISTINCT order_number) AS orders, count(*) AS occurrences FROM terms GROUP BY term"""
+
+_ATTRIBUTION_PAIRS_CTE = """,
+pairs AS (SELECT DISTINCT order_number, channel_type FROM classified)"""
+
+TOP_SELLERS_BY_CHANNEL_TYPE_SQL = "WITH " + ATTRIBUTED_CTE + _ATTRIBUTION_PAIRS_CTE + """,
+counts AS (
+    SELECT p.channel_type, o.customer_id, count(DISTINCT p.order_number) AS canceled_orders
+    FROM pairs p JOIN reported o USING (order_number) GROUP BY ALL
+)
+SELECT channel_type, rank, customer_id, canceled_orders FROM (
+    SELECT *, row_number() OVER (PARTITION BY channel_type ORDER BY canceled_orders DESC, customer_id ASC) AS rank FROM counts
+) WHERE rank <= 10"""
+
+CANCELLATIONS_PIVOT_CHANNEL_MONTH_SQL = "WITH " + ATTRIBUTED_CTE + _ATTRIBUTION_PAIRS_CTE + """
+SELECT CAST(date_trunc('month', o.updated_ts) AS DATE) AS month,
+    count(DISTINCT p.order_number) FILTER (WHERE p.channel_type = 'Amazon') AS amazon,
+    count(DISTINCT p.order_number) FILTER (WHERE p.channel_type = 'eBay') AS ebay,
+    count(DISTINCT p.order_number) FILTER (WHERE p.channel_type = 'PluginStore') AS plugin_store,
+    count(DISTINCT p.order_number) FILTER (WHERE p.channel_type = 'VirtualPartsCounter') AS virtual_parts_counter,
+    count(DISTINCT p.order_number) FILTER (WHERE p.channel_type = 'Walmart') AS walmart,
+    count(DISTINCT p.order_number) FILTER (WHERE p.channel_type = 'Webstore') AS webstore,
+    count(DISTINCT p.order_number) FILTER (WHERE p.channel_type = 'Wholesale') AS wholesale,
+    count(DISTINCT p.order_number) FILTER (WHERE p.channel_type IS NULL OR p.channel_type NOT IN
+        ('Amazon', 'eBay', 'PluginStore', 'VirtualPartsCounter', 'Walmart', 'Webstore', 'Wholesale')) AS other
+FROM pairs p JOIN reported o USING (order_number) GROUP BY 1"""

@@ -195,3 +195,62 @@ def canceled_orders_resume_after_stop(spark: SparkSession, root: str, cutoff: in
         except RunStopped:
             continue
     return canceled_orders_table(spark, target).read()
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------
+# The same tables stated in plain SQL over the input tables registered as
+# views under their names.  Ties on (ordinal, update time) are broken on the
+# remaining columns, NULL first, as the Spark job does.
+
+
+def canceled_orders_cte(name: str = "canceled_orders", feed: str = "order_feed", extended: str = "order_extended") -> str:
+    """SQL common-table expressions that define ``name`` as the canceled-orders table."""
+    feed_ties = ", ".join(f"{c} ASC NULLS FIRST" for c in ORDER_COLUMNS[1:])
+    columns = ", ".join(f"f.{c}" for c in ORDER_COLUMNS)
+    return f"""
+{name}_feed AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY order_number
+        ORDER BY CAST(partition_0 || partition_1 || partition_2 AS BIGINT), updated_ts ASC NULLS LAST, {feed_ties}
+    ) AS rn
+    FROM {feed}
+    WHERE placed_ts IS NOT NULL AND updated_ts IS NOT NULL AND order_status = 'Canceled'
+      AND (order_initial_source <> 'ERP' OR order_final_source <> 'ERP')
+),
+{name}_fees AS (
+    SELECT order_number, retail_delivery_fee, shipping_insurance_amount, row_number() OVER (
+        PARTITION BY order_number
+        ORDER BY CAST(partition_0 || partition_1 || partition_2 AS BIGINT), updated_ts ASC NULLS LAST,
+                 retail_delivery_fee ASC NULLS FIRST, shipping_insurance_amount ASC NULLS FIRST
+    ) AS rn
+    FROM {extended}
+    WHERE placed_ts IS NOT NULL AND (order_initial_source <> 'ERP' OR order_final_source <> 'ERP')
+),
+{name} AS (
+    SELECT {columns}, e.retail_delivery_fee, e.shipping_insurance_amount
+    FROM {name}_feed f
+    LEFT JOIN {name}_fees e ON e.order_number = f.order_number AND e.rn = 1
+    WHERE f.rn = 1
+)"""
+
+
+CANCELED_ORDERS_SQL = "WITH " + canceled_orders_cte() + "\nSELECT * FROM canceled_orders"
+
+INCREMENTAL_CTE = (
+    f"""
+early_feed AS (SELECT * FROM order_feed WHERE CAST(partition_0 || partition_1 || partition_2 AS BIGINT) < {INCREMENTAL_CUTOFF}),
+early_extended AS (SELECT * FROM order_extended WHERE CAST(partition_0 || partition_1 || partition_2 AS BIGINT) < {INCREMENTAL_CUTOFF}),"""
+    + canceled_orders_cte("earlier", "early_feed", "early_extended")
+    + ","
+    + canceled_orders_cte()
+    + """,
+incremental AS (
+    SELECT * FROM earlier
+    UNION ALL
+    SELECT * FROM canceled_orders c
+    WHERE c.order_number IS NULL
+       OR NOT EXISTS (SELECT 1 FROM earlier e WHERE e.order_number = c.order_number)
+)"""
+)
+
+CANCELED_ORDERS_INCREMENTAL_SQL = "WITH " + INCREMENTAL_CTE + "\nSELECT * FROM incremental"

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancellens.functions.columns import counter_label, money_or_zero
-from cancellens.plans.orders import canceled_orders
+from cancellens.plans.orders import canceled_orders, canceled_orders_cte
 from cancellens.sources.tables import read_table
 
 
@@ -396,3 +396,135 @@ def canceled_items_report(spark: SparkSession, root: str) -> DataFrame:
     """The item-level canceled-orders report over the tables under ``root``."""
     t = read_inputs(spark, root)
     return build_report(canceled_orders(spark, root), t)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------
+
+
+REPORTED_CTE = canceled_orders_cte() + """,
+reported AS (
+    SELECT co.*, s.name AS seller_name
+    FROM canceled_orders co
+    JOIN sellers s ON s.id = co.customer_id AND s.is_test_account = 0
+    WHERE co.order_number IS NOT NULL
+      AND EXISTS (SELECT 1 FROM order_items i WHERE i.order_number = co.order_number AND i.id IS NOT NULL)
+)"""
+
+# Order-level attribution over the combined lookup rows of each reported order.
+ATTRIBUTED_CTE = REPORTED_CTE + """,
+attributed AS (
+    SELECT o.*,
+        lg.source_hash AS lead_source_hash, lg.fulfillment_hash AS lead_fulfillment_hash,
+        own.hash AS own_hash, own.customer_id AS own_customer_id, own.product AS own_product, own.name AS own_name,
+        own.domain AS own_domain, own.install_url AS own_install_url,
+        src.hash AS src_hash, src.customer_id AS src_customer_id, src.product AS src_product,
+        src.domain AS src_domain, src.tier AS src_tier,
+        oa.cid AS own_acct_cid, oa.account_name AS own_acct_account_name, oa.parentid AS own_acct_parentid,
+        oa.parent_name AS own_acct_parent_name, oa.country_code AS own_acct_country_code, oa.state AS own_acct_state,
+        sa.account_name AS src_acct_account_name,
+        COALESCE(own.product = 'SupplierStore'
+                 OR (own.product = 'VirtualPartsCounter' AND lg.source_hash <> lg.fulfillment_hash), FALSE) AS redirected
+    FROM reported o
+    LEFT JOIN leads lg ON lg.order_number = o.order_number
+    LEFT JOIN channels own ON own.hash = o.product_hash
+    LEFT JOIN channels src ON src.hash = lg.source_hash
+    LEFT JOIN accounts oa ON oa.cid = own.customer_id
+    LEFT JOIN accounts sa ON sa.cid = src.customer_id
+),
+classified AS (
+    SELECT *,
+        CASE WHEN own_product = 'Wholesale' THEN 'Wholesale'
+             WHEN own_product = 'SupplierStore' AND src_product = 'Wholesale' THEN 'Wholesale'
+             WHEN type = 'PURCHASE_ORDER' AND parent_order_number IS NOT NULL THEN 'Wholesale'
+             ELSE 'Retail' END AS order_type,
+        CASE WHEN redirected THEN src_customer_id ELSE own_customer_id END AS channel_owner_id,
+        CASE WHEN redirected THEN src_acct_account_name ELSE own_acct_account_name END AS channel_owner_label,
+        CASE WHEN redirected THEN src_product ELSE own_product END AS channel_type,
+        CASE WHEN redirected THEN src_hash ELSE own_hash END AS channel_id,
+        CASE WHEN redirected THEN src_domain
+             WHEN own_product = 'VirtualPartsCounter' THEN 'VPC ' || CAST(own_acct_cid AS VARCHAR) || ' ' || own_acct_account_name
+             WHEN own_product = 'Wholesale' THEN own_domain
+             WHEN own_product IN ('eBay', 'Amazon', 'Walmart') AND own_name IS NOT NULL THEN own_name
+             WHEN own_product = 'Webstore' THEN own_domain
+             WHEN own_product = 'PluginStore' THEN own_install_url END AS label_rule
+    FROM attributed
+)"""
+
+CANCELED_ITEMS_REPORT_SQL = "WITH " + ATTRIBUTED_CTE + """,
+brand_pairs AS (SELECT DISTINCT account_id, brand FROM brands)
+SELECT DISTINCT
+    c.order_type AS sales_order_type,
+    i.id AS sales_order_item_identifier,
+    c.parent_order_number AS sales_order_parent_order_identifier,
+    i.core_charge AS sales_order_item_core_charge_amount,
+    i.price AS sales_order_item_amount,
+    COALESCE(pc.cost, CAST(0 AS DECIMAL(19,2))) AS sales_order_item_est_dealer_net,
+    i.tax_amount AS sales_order_item_sales_tax,
+    COALESCE(p.manufacturer_shipping_discount_amount, CAST(0 AS DECIMAL(19,2))) AS sales_order_manufacturer_shipping_discount_amount,
+    COALESCE(p.retailer_shipping_discount_amount, CAST(0 AS DECIMAL(19,2))) AS sales_order_retailer_shipping_discount_amount,
+    COALESCE(i.manufacturer_item_discount_amount, CAST(0 AS DECIMAL(19,2))) AS sales_order_item_manufacturer_item_discount_amount,
+    COALESCE(i.retailer_item_discount_amount, CAST(0 AS DECIMAL(19,2))) AS sales_order_item_retailer_item_discount_amount,
+    c.order_number AS sales_order_identifier,
+    c.channel_order_number AS sales_order_channel_order_identifier,
+    c.customer_id AS sales_order_seller_identifier,
+    c.seller_name AS sales_order_seller_label,
+    i.product_id_stripped AS sales_order_item_part_number,
+    i.product_type AS saler_order_item_rp_product_type,
+    i.category_name AS sales_order_item_part_category,
+    i.sub_category_name AS sales_order_item_part_subcategory,
+    i.component_name AS sales_order_item_part_type,
+    i.car_year AS sales_order_item_vehicle_year_selected,
+    i.car_make AS sales_order_item_vehicle_make_selected,
+    i.car_model AS sales_order_item_vehicle_model_selected,
+    i.brand AS sales_order_item_brand_label,
+    c.own_acct_parentid AS sales_order_parent_account_identifier,
+    c.own_acct_parent_name AS sales_order_parent_account_label,
+    c.channel_owner_id AS sales_order_sales_channel_owner_identifier,
+    c.channel_owner_label AS sales_order_sales_channel_owner_label,
+    CASE WHEN bp.account_id IS NOT NULL THEN d.oem_cid END AS sales_order_item_brand_owner_identifier,
+    CASE WHEN bp.account_id IS NOT NULL THEN d.oem_account END AS sales_order_item_brand_owner_label,
+    CASE WHEN bp.account_id IS NOT NULL THEN d.oem_account_id END AS sales_order_item_franchiser_account_identifier,
+    CASE WHEN bp.account_id IS NOT NULL THEN d.oem_account END AS sales_order_item_franchiser_account_label,
+    CASE WHEN bp.account_id IS NOT NULL THEN d.account_id END AS sales_order_item_franchisee_id,
+    CASE WHEN bp.account_id IS NOT NULL THEN d.account_name END AS sales_order_item_franchisee_label,
+    CASE WHEN bp.account_id IS NOT NULL THEN d.dealer_code END AS sales_order_item_franchisee_code,
+    CASE WHEN bp.account_id IS NOT NULL THEN d.dealer_name END AS sales_order_item_franchisee_name,
+    CASE WHEN bp.account_id IS NOT NULL THEN d.region END AS sales_order_item_franchiser_geographic_level_1,
+    CASE WHEN bp.account_id IS NOT NULL THEN d.area END AS sales_order_item_franchiser_geographic_level_2,
+    CASE WHEN bp.account_id IS NOT NULL THEN d.market END AS sales_order_item_franchiser_geographic_level_3,
+    CASE WHEN c.src_tier = 'Tier 1' THEN 'Tier 1' WHEN d.dealer_code IS NOT NULL THEN 'Tier 3' ELSE 'Other' END
+        AS sales_order_channel_tier,
+    c.channel_type AS sales_order_sales_channel_type,
+    c.channel_id AS sales_order_sales_channel_identifier,
+    COALESCE(c.label_rule, c.src_hash, c.own_hash) AS sales_order_sales_channel_label,
+    c.placed_ts AS sales_order_placed_time_stamp,
+    c.updated_ts AS sales_order_updated_time_stamp,
+    c.order_status AS sales_order_status,
+    c.cancel_reason AS sales_order_cancel_reason,
+    c.order_substatus AS sales_order_cancel_subreason,
+    c.buyer_comments AS sales_order_cancel_note,
+    c.order_currency AS sales_order_currency,
+    c.shipping_amount AS sales_order_shipping_amount,
+    c.subtotal_amount AS sales_order_subtotal_amount,
+    c.total_amount AS sales_order_total_amount,
+    c.shipping_tax_amount AS sales_order_shipping_tax_amount,
+    c.shipping_discount_amount AS sales_order_shipping_discount_amount,
+    c.admin_discount_amount AS sales_order_admin_discount_amount,
+    c.handling_amount AS sales_order_handling_amount,
+    c.handling_tax_amount AS sales_order_handling_tax_amount,
+    c.retail_delivery_fee AS sales_order_retail_delivery_fee,
+    c.shipping_insurance_amount AS sales_order_shipping_insurance,
+    sh.country_code AS sales_order_shipping_country,
+    sh.state_code AS sales_order_shipping_state_province,
+    c.own_acct_country_code AS sales_order_seller_country,
+    c.own_acct_state AS sales_order_seller_state_province,
+    p.payment_method AS sales_order_initial_successful_payment_method,
+    i.quantity AS sales_order_item_quantity
+FROM classified c
+LEFT JOIN shipping_addresses sh ON sh.id = c.shipping_address_id
+LEFT JOIN order_payments p ON p.order_number = c.order_number
+LEFT JOIN dealers d ON d.cid = c.customer_id
+JOIN order_items i ON i.order_number = c.order_number AND i.id IS NOT NULL
+LEFT JOIN part_costs pc ON pc.part_number_stripped = i.product_id_stripped AND pc.brand = i.brand
+                       AND pc.country = c.own_acct_country_code
+LEFT JOIN brand_pairs bp ON bp.account_id = d.oem_account_id AND bp.brand = i.brand"""
