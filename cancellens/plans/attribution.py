@@ -14,6 +14,7 @@ from cancellens.functions.columns import money_or_zero
 from cancellens.plans.orders import canceled_orders
 from cancellens.plans.report import (
     ATTRIBUTED_CTE,
+    CANCELED_ITEMS_REPORT_SQL,
     REPORTED_CTE,
     attach_address,
     attach_dealers,
@@ -474,3 +475,9 @@ FROM (
     UNION ALL SELECT 'payment', payment FROM flags
     UNION ALL SELECT 'shipping_address', shipping_address FROM flags
 ) GROUP BY lookup"""
+
+REPORT_ROW_MULTIPLICITY_SQL = f"""
+WITH report AS ({CANCELED_ITEMS_REPORT_SQL})
+SELECT sales_order_identifier AS order_number, sales_order_item_identifier AS item_id, count(*) AS report_rows,
+       count(*) > 1 AS multiplied
+FROM report GROUP BY 1, 2"""

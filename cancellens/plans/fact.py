@@ -16,11 +16,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cancellens.operators.checks import has_errors, run_checks
+from cancellens.operators.checks import Rule, has_errors, run_checks
 from cancellens.operators.freshness import grade_freshness, grade_not_empty
 from cancellens.plans.contracts import FRESHNESS_RULES, canceled_orders_rules, fact_rules, report_rules
-from cancellens.plans.orders import canceled_orders
-from cancellens.plans.report import canceled_items_report
+from cancellens.plans.orders import CANCELED_ORDERS_SQL, canceled_orders
+from cancellens.plans.report import CANCELED_ITEMS_REPORT_SQL, canceled_items_report
 from cancellens.schemas import FACT_COLUMNS, INPUT_TABLES
 from cancellens.session import run_folder
 from cancellens.sources.store import CommittedTable
@@ -106,3 +106,64 @@ def canceled_orders_fact_publish(spark: SparkSession, root: str) -> DataFrame:
     serving = run_folder(spark, "canceled-orders-fact")
     publish_fact(spark, fact, serving)
     return fact_store(spark, serving, fact.schema).read()
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------
+
+
+
+def _rule_sql(rule: Rule, table: str) -> str:
+    c = rule.column
+    if rule.check == "not_empty":
+        failures = f"CASE WHEN (SELECT count(*) FROM {table}) = 0 THEN 1 ELSE 0 END"
+    elif rule.check == "not_null":
+        failures = f"(SELECT count(*) FROM {table} WHERE {c} IS NULL)"
+    elif rule.check == "unique":
+        failures = f"(SELECT count(*) FROM (SELECT {c} FROM {table} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1))"
+    elif rule.check == "accepted_values":
+        values = ", ".join("'" + v.replace("'", "''") + "'" for v in rule.values)
+        failures = f"(SELECT count(DISTINCT {c}) FROM {table} WHERE {c} NOT IN ({values}))"
+    elif rule.check == "non_negative":
+        failures = f"(SELECT count(*) FROM {table} WHERE {c} < 0)"
+    else:
+        failures = f"(SELECT count(*) FROM {table} WHERE {c} <= 0)"
+    return (
+        f"SELECT '{c}' AS column_name, '{rule.check}' AS \"check\", '{rule.severity}' AS severity, "
+        f"{failures} AS failures, CASE WHEN {failures} = 0 THEN 'pass' ELSE '{rule.severity}' END AS status"
+    )
+
+
+def checks_sql(table_sql: str, rules: list[Rule]) -> str:
+    """SQL grading ``rules`` on the rows of ``table_sql``."""
+    return f"WITH checked AS ({table_sql})\n" + "\nUNION ALL\n".join(_rule_sql(r, "checked") for r in rules)
+
+
+CANCELED_ORDERS_FACT_SQL = (
+    f"WITH report AS ({CANCELED_ITEMS_REPORT_SQL})\nSELECT "
+    + ", ".join(f"{src} AS {dst}" for src, dst in FACT_COLUMNS)
+    + " FROM report"
+)
+CANCELED_ORDERS_CHECKS_SQL = checks_sql(CANCELED_ORDERS_SQL, canceled_orders_rules())
+CANCELED_ITEMS_REPORT_CHECKS_SQL = checks_sql(CANCELED_ITEMS_REPORT_SQL, report_rules())
+CANCELED_ORDERS_FACT_CHECKS_SQL = checks_sql(CANCELED_ORDERS_FACT_SQL, fact_rules())
+
+
+def _freshness_sql() -> str:
+    as_of = FRESHNESS_AS_OF.strftime("%Y-%m-%d %H:%M:%S+00")
+    parts = []
+    for r in FRESHNESS_RULES:
+        age = f"(epoch_us(TIMESTAMPTZ '{as_of}') - epoch_us(max({r.column}))) / 3600000000.0"
+        parts.append(
+            f"SELECT '{r.source}' AS source, count(*) AS row_count, max({r.column}) AS newest_loaded_at, {age} AS age_hours, "
+            f"CASE WHEN max({r.column}) IS NULL THEN 'error' WHEN {age} <= {r.warn_hours} THEN 'pass' "
+            f"WHEN {age} <= {r.error_hours} THEN 'warn' ELSE 'error' END AS status FROM {r.source}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+SOURCE_FRESHNESS_SQL = _freshness_sql()
+
+SOURCE_NOT_EMPTY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS source, count(*) AS row_count, CASE WHEN count(*) > 0 THEN 'pass' ELSE 'error' END AS status FROM {t}"
+    for t in INPUT_TABLES
+)

@@ -19,6 +19,7 @@ from cancellens.plans.orders import (
     INCREMENTAL_CUTOFF,
     build_canceled_orders,
     canceled_orders,
+    canceled_orders_cte,
     fee_snapshots,
     incremental_result,
     read_feeds,
@@ -280,3 +281,141 @@ def feed_snapshot_validation(spark: SparkSession, root: str) -> DataFrame:
     table = CommittedTable(spark, run_folder(spark, "feed-quarantine"), quarantine.schema)
     table.write(quarantine, kind="replace")
     return summary
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------
+
+_ORDINAL = "CAST(partition_0 || partition_1 || partition_2 AS BIGINT)"
+
+_LATEST_CTE = f"""
+latest AS (
+    SELECT order_number, customer_id, order_status, cancel_reason, updated_ts, total_amount, snapshot_rows FROM (
+        SELECT *, count(*) OVER (PARTITION BY order_number) AS snapshot_rows,
+               row_number() OVER (PARTITION BY order_number ORDER BY {_ORDINAL} DESC, updated_ts DESC NULLS LAST,
+                   customer_id DESC NULLS LAST, order_status DESC NULLS LAST, cancel_reason DESC NULLS LAST,
+                   total_amount DESC NULLS LAST) AS rn
+        FROM order_feed WHERE order_number IS NOT NULL
+    ) WHERE rn = 1
+)"""
+
+ORDER_CURRENT_STATE_SQL = "WITH " + _LATEST_CTE + "\nSELECT * FROM latest"
+
+POST_CANCEL_REVISIONS_SQL = "WITH " + canceled_orders_cte() + "," + _LATEST_CTE + """
+SELECT c.order_number, c.total_amount AS first_cancel_total, l.total_amount AS latest_total,
+       l.order_status AS latest_status, l.total_amount - c.total_amount AS change
+FROM canceled_orders c JOIN latest l USING (order_number)
+WHERE c.total_amount IS DISTINCT FROM l.total_amount"""
+
+_INTERVALS_CTE = f"""
+snaps AS (
+    SELECT DISTINCT order_number, updated_ts, order_status, {_ORDINAL} AS ordinal FROM order_feed
+    WHERE order_number IS NOT NULL AND updated_ts IS NOT NULL AND order_status IS NOT NULL
+),
+marked AS (
+    SELECT *, lag(order_status) OVER (PARTITION BY order_number ORDER BY updated_ts, ordinal, order_status) AS prev FROM snaps
+),
+starts AS (
+    SELECT order_number, order_status AS status, updated_ts AS valid_from,
+           row_number() OVER (PARTITION BY order_number ORDER BY updated_ts, ordinal, order_status) AS seq
+    FROM marked WHERE prev IS NULL OR prev <> order_status
+),
+intervals AS (
+    SELECT order_number, seq, status, valid_from,
+           lead(valid_from) OVER (PARTITION BY order_number ORDER BY seq) AS valid_to
+    FROM starts
+)"""
+
+ORDER_STATUS_HISTORY_SQL = "WITH " + _INTERVALS_CTE + "\nSELECT order_number, seq, status, valid_from, valid_to FROM intervals"
+
+STATUS_TRANSITION_COUNTS_SQL = "WITH " + _INTERVALS_CTE + """,
+pairs AS (
+    SELECT order_number, lag(status) OVER (PARTITION BY order_number ORDER BY seq) AS from_status, status AS to_status
+    FROM intervals
+)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_number) AS orders
+FROM pairs WHERE from_status IS NOT NULL GROUP BY ALL"""
+
+REINSTATED_ORDERS_SQL = "WITH " + canceled_orders_cte() + f""",
+chosen AS (
+    SELECT order_number, updated_ts AS canceled_at, CAST(partition_0 || partition_1 || partition_2 AS BIGINT) AS c_ordinal
+    FROM canceled_orders_feed WHERE rn = 1 AND order_number IS NOT NULL
+),
+later AS (
+    SELECT c.order_number, c.canceled_at, f.updated_ts, f.order_status, {_ORDINAL} AS ordinal
+    FROM chosen c JOIN order_feed f ON f.order_number = c.order_number
+    WHERE f.updated_ts IS NOT NULL
+      AND ({_ORDINAL} > c.c_ordinal OR ({_ORDINAL} = c.c_ordinal AND f.updated_ts > c.canceled_at))
+      AND f.order_status IS NOT NULL
+      AND lower(regexp_replace(f.order_status, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) NOT IN ('canceled', 'cancelled')
+)
+SELECT order_number, canceled_at, updated_ts AS reinstated_at, order_status AS reinstated_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_number ORDER BY ordinal, updated_ts, order_status) AS rn FROM later
+) WHERE rn = 1"""
+
+_FOLDER_DATE = """CASE WHEN try_cast(partition_0 AS INTEGER) BETWEEN 1 AND 9999 AND try_cast(partition_1 AS INTEGER) IS NOT NULL
+      AND try_cast(partition_2 AS INTEGER) IS NOT NULL
+    THEN CAST(try_strptime(printf('%04d-%02d-%02d', try_cast(partition_0 AS INTEGER), try_cast(partition_1 AS INTEGER),
+                                  try_cast(partition_2 AS INTEGER)), '%Y-%m-%d') AS DATE) END"""
+
+LATE_SNAPSHOTS_SQL = f"""
+WITH f AS (SELECT {_FOLDER_DATE} AS folder_date, CAST(updated_ts AS DATE) AS d FROM order_feed)
+SELECT folder_date, count(*) AS rows,
+       count(*) FILTER (WHERE d IS NOT NULL AND d < folder_date) AS late_rows,
+       max(CASE WHEN d IS NOT NULL AND d < folder_date THEN date_diff('day', d, folder_date) END) AS max_lag_days
+FROM f WHERE folder_date IS NOT NULL GROUP BY folder_date"""
+
+ERP_EXCLUDED_ORDERS_SQL = """
+SELECT order_number, min(customer_id) AS customer_id, count(*) AS canceled_rows
+FROM order_feed
+WHERE order_number IS NOT NULL AND order_status = 'Canceled' AND placed_ts IS NOT NULL AND updated_ts IS NOT NULL
+GROUP BY order_number
+HAVING count(*) FILTER (WHERE order_initial_source <> 'ERP' OR order_final_source <> 'ERP') = 0"""
+
+ORDERS_MISSING_FEES_SQL = "WITH " + canceled_orders_cte() + """
+SELECT c.order_number,
+       CASE WHEN EXISTS (SELECT 1 FROM canceled_orders_fees e WHERE e.order_number = c.order_number)
+            THEN 'null_fee' ELSE 'no_extended_row' END AS reason,
+       c.retail_delivery_fee IS NULL AS fee_missing, c.shipping_insurance_amount IS NULL AS insurance_missing
+FROM canceled_orders c
+WHERE c.order_number IS NOT NULL AND (c.retail_delivery_fee IS NULL OR c.shipping_insurance_amount IS NULL)"""
+
+
+def _drift_sql() -> str:
+    from cancellens.plans.orders import INCREMENTAL_CTE
+
+    checks = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in CANCELED_ORDER_COLUMNS[1:])
+    return "WITH " + INCREMENTAL_CTE + f""",
+diffs AS (
+    SELECT a.order_number, list_filter([{checks}], lambda x: x IS NOT NULL) AS differs_in
+    FROM incremental a JOIN canceled_orders b ON a.order_number = b.order_number
+)
+SELECT * FROM diffs WHERE len(differs_in) > 0"""
+
+
+INCREMENTAL_VS_FULL_DRIFT_SQL = _drift_sql()
+
+_NEGATIVE = " OR ".join(f"COALESCE({c} < 0, FALSE)" for c in FEED_MONEY)
+
+FEED_SNAPSHOT_VALIDATION_SQL = f"""
+WITH flags AS (
+    SELECT order_number IS NULL AS null_order_number, placed_ts IS NULL AS null_placed_ts,
+           updated_ts IS NULL AS null_updated_ts,
+           NOT (COALESCE(regexp_full_match(partition_0, '[0-9]{{4}}'), FALSE)
+                AND COALESCE(regexp_full_match(partition_1, '[0-9]{{2}}'), FALSE)
+                AND COALESCE(regexp_full_match(partition_2, '[0-9]{{2}}'), FALSE))
+             OR ({_FOLDER_DATE}) IS NULL AS bad_folder,
+           order_status IS NULL OR order_status NOT IN ('Placed', 'Processing', 'Shipped', 'Canceled') AS unknown_status,
+           {_NEGATIVE} AS negative_amount
+    FROM order_feed
+),
+repeats AS (SELECT (SELECT count(*) FROM order_feed) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_feed)) AS extra),
+total AS (SELECT count(*) AS table_rows FROM order_feed)
+SELECT rule, failing_rows, (SELECT table_rows FROM total) AS table_rows FROM (
+    SELECT 'null_order_number' AS rule, count(*) FILTER (WHERE null_order_number) AS failing_rows FROM flags
+    UNION ALL SELECT 'null_placed_ts', count(*) FILTER (WHERE null_placed_ts) FROM flags
+    UNION ALL SELECT 'null_updated_ts', count(*) FILTER (WHERE null_updated_ts) FROM flags
+    UNION ALL SELECT 'bad_folder', count(*) FILTER (WHERE bad_folder) FROM flags
+    UNION ALL SELECT 'unknown_status', count(*) FILTER (WHERE unknown_status) FROM flags
+    UNION ALL SELECT 'negative_amount', count(*) FILTER (WHERE negative_amount) FROM flags
+    UNION ALL SELECT 'repeated_row', COALESCE((SELECT extra FROM repeats), 0)
+)"""

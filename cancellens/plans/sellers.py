@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cancellens.functions.columns import normalize_code
 from cancellens.operators.order_stats import dense_rank_within
 from cancellens.plans.attribution import _reported
-from cancellens.plans.metrics import canceled_value_by_seller_month
+from cancellens.plans.metrics import SELLER_MONTH_SQL, canceled_value_by_seller_month
+from cancellens.plans.report import REPORTED_CTE
 from cancellens.sources.tables import read_table
 
 
@@ -104,3 +105,58 @@ def seller_cancellation_spikes(spark: SparkSession, root: str, window_days: int
         z.alias("z"),
     )
     return graded.where((F.col("z") >= 3) | (F.col("z").isNull() & (F.col("day_orders") >= 5)))
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------
+
+
+_DAYS_CTE = """,
+days AS (
+    SELECT customer_id, CAST(updated_ts AS DATE) AS cancel_date, count(*) AS day_orders, sum(total_amount) AS day_total
+    FROM reported GROUP BY ALL
+)"""
+
+SELLER_ROLLING_CANCELLATIONS_SQL = "WITH " + REPORTED_CTE + _DAYS_CTE + """
+SELECT d.customer_id, d.cancel_date, d.day_orders,
+       (SELECT sum(e.day_orders) FROM days e WHERE e.customer_id = d.customer_id
+            AND e.cancel_date BETWEEN d.cancel_date - INTERVAL 6 DAY AND d.cancel_date) AS rolling_7d_orders,
+       (SELECT sum(e.day_total) FROM days e WHERE e.customer_id = d.customer_id
+            AND e.cancel_date BETWEEN d.cancel_date - INTERVAL 6 DAY AND d.cancel_date) AS rolling_7d_total
+FROM days d"""
+
+SELLER_CUMULATIVE_CANCELED_VALUE_SQL = "WITH " + REPORTED_CTE + ", months AS (" + SELLER_MONTH_SQL + """)
+SELECT customer_id, month, row_number() OVER w AS month_index, canceled_total,
+       sum(canceled_total) OVER w AS cumulative_total, sum(canceled_orders) OVER w AS cumulative_orders
+FROM months WINDOW w AS (PARTITION BY customer_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+SELLER_RANK_BY_COUNTRY_SQL = "WITH " + REPORTED_CTE + r""",
+per_seller AS (
+    SELECT customer_id, count(*) AS canceled_orders, sum(COALESCE(total_amount, 0)) AS canceled_total
+    FROM reported GROUP BY customer_id
+),
+countries AS (
+    SELECT DISTINCT cid, NULLIF(upper(regexp_replace(country_code, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')), '') AS country
+    FROM accounts
+),
+rows AS (SELECT DISTINCT c.country, s.customer_id, s.canceled_orders, s.canceled_total
+         FROM per_seller s LEFT JOIN countries c ON c.cid = s.customer_id)
+SELECT country, customer_id, canceled_orders, canceled_total,
+       dense_rank() OVER (PARTITION BY country ORDER BY canceled_total DESC) AS value_rank
+FROM rows"""
+
+SELLER_CANCELLATION_SPIKES_SQL = "WITH " + REPORTED_CTE + _DAYS_CTE + """,
+base AS (
+    SELECT d.customer_id, d.cancel_date, d.day_orders,
+        COALESCE((SELECT sum(e.day_orders) FROM days e WHERE e.customer_id = d.customer_id
+            AND e.cancel_date BETWEEN d.cancel_date - INTERVAL 28 DAY AND d.cancel_date - INTERVAL 1 DAY), 0) AS s,
+        COALESCE((SELECT sum(e.day_orders * e.day_orders) FROM days e WHERE e.customer_id = d.customer_id
+            AND e.cancel_date BETWEEN d.cancel_date - INTERVAL 28 DAY AND d.cancel_date - INTERVAL 1 DAY), 0) AS q
+    FROM days d
+),
+graded AS (
+    SELECT customer_id, cancel_date, day_orders, s / 28.0 AS baseline_mean,
+           sqrt(q / 28.0 - (s / 28.0) * (s / 28.0)) AS baseline_std,
+           CASE WHEN 28 * q - s * s <> 0 THEN (day_orders - s / 28.0) / sqrt(q / 28.0 - (s / 28.0) * (s / 28.0)) END AS z
+    FROM base
+)
+SELECT * FROM graded WHERE z >= 3 OR (z IS NULL AND day_orders >= 5)"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from cancellens.plans.orders import canceled_snapshots
+from cancellens.plans.orders import canceled_orders_cte, canceled_snapshots
 from cancellens.session import run_folder
 from cancellens.sources.store import CommittedTable
 from cancellens.sources.tables import table_path
@@ -102,3 +102,12 @@ def cancellations_per_hour_stream(spark: SparkSession, root: str) -> DataFrame:
     query, log = start_hourly(spark, table_path(root, "order_feed"), f"{base}/deltas", f"{base}/checkpoint")
     query.awaitTermination()
     return hourly_counts(log)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------
+# Once the whole feed has been read, the counts are those of the batch table.
+
+
+CANCELLATIONS_PER_HOUR_STREAM_SQL = "WITH " + canceled_orders_cte() + """
+SELECT date_trunc('hour', updated_ts) AS hour_start, count(DISTINCT order_number) AS canceled_orders
+FROM canceled_orders WHERE order_number IS NOT NULL GROUP BY 1"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cancellens.plans.orders import canceled_snapshots, fee_snapshots
+from cancellens.plans.orders import CANCELED_ORDERS_SQL, canceled_snapshots, fee_snapshots
 from cancellens.schemas import CANCELED_ORDER_COLUMNS, CANCELED_ORDERS_SCHEMA, FEE_COLUMNS, ORDER_COLUMNS
 from cancellens.session import run_folder
 from cancellens.sources.store import CommittedTable
@@ -34,7 +34,8 @@ def best_rows(feed: DataFrame, extended: DataFrame) -> DataFrame:
         F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order_key)], *[F.col(c) for c in ORDER_COLUMNS[1:]]).alias("cand"),
         F.lit(None).cast("struct<k0:bigint,k1:boolean,k2:timestamp_ntz,retail_delivery_fee:decimal(19,2),shipping_insurance_amount:decimal(19,2)>").alias("fee"),
     )
-    fee = fee_snapshots(extended).select(
+    # A NULL order number matches no fee row, as in the batch join.
+    fee = fee_snapshots(extended).where(F.col("order_number").isNotNull()).select(
         "order_number",
         F.lit(None).cast(cand.schema["cand"].dataType).alias("cand"),
         F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order_key)], *[F.col(c) for c in FEE_COLUMNS]).alias("fee"),
@@ -95,3 +96,10 @@ def canceled_orders_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     )
     query.awaitTermination()
     return current_table(log)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------
+# Once both feeds have been read whole, the table equals the batch rebuild.
+
+
+CANCELED_ORDERS_STREAM_UPSERT_SQL = CANCELED_ORDERS_SQL
