@@ -15,8 +15,11 @@ On top of it:
 * ``sample_exact``        a uniform random sample of exactly ``k(n)`` rows per group.
 
 NULL group values form groups of their own (null-safe joins throughout).
-The partition count is given explicitly so that adaptive execution does not
-coalesce the range partitions differently in the two branches that read them.
+The sliced rows are read twice (to count slices and to rank rows), and range
+partitioning samples its cut points anew each time it is planned, so the
+slices are written once with a reliable ``checkpoint`` to the shared folder;
+both reads then see the same slices, also after an executor is lost.  Only
+the group, sort and payload columns the caller needs are checkpointed.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cancellens.session import shared_dir
+
 
 def _exact(x: float) -> Column:
     """A probability as an exact decimal literal (0.01 stays 0.01)."""
@@ -59,6 +64,7 @@ def rank_within_groups(
     in all sort keys get distinct, consecutive ranks in an arbitrary order.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
     sliced = (
@@ -66,6 +72,7 @@ def rank_within_groups(
         .sortWithinPartitions(*keys)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     slices = sliced.groupBy("_slice", *group).agg(
         F.count(F.lit(1)).alias("_slice_rows"), F.min("_pos").alias("_slice_first")
