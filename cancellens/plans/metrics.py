@@ -107,6 +107,37 @@ def cancellation_rate_by_seller(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cancellation_rate_by_channel_product(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with an eligible first cancellation over all orders seen, per own channel product.
+
+    An order counts under each distinct product of the channels its snapshots
+    name (NULL when a snapshot names no known channel or the product is NULL);
+    canceled orders count under the product of their canceled snapshot's channel.
+    """
+    channels = read_table(spark, root, "channels").select(F.col("hash").alias("ch_hash"), F.col("product").alias("channel_product"))
+
+    def per_product(rows: DataFrame, name: str) -> DataFrame:
+        return (
+            rows.where(F.col("order_number").isNotNull())
+            .select("order_number", "product_hash")
+            .distinct()
+            .join(channels, F.col("product_hash") == F.col("ch_hash"), "left")
+            .select("order_number", "channel_product")
+            .distinct()
+            .groupBy("channel_product")
+            .agg(F.count(F.lit(1)).alias(name))
+        )
+
+    seen = per_product(read_table(spark, root, "order_feed"), "orders_seen")
+    canceled = per_product(canceled_orders(spark, root), "orders_canceled")
+    rows = null_safe_join(seen, canceled, ["channel_product"], "left")
+    got = F.coalesce(F.col("orders_canceled"), F.lit(0)).cast("bigint")
+    return rows.select(
+        "channel_product", "orders_seen", got.alias("orders_canceled"),
+        (got.cast("double") / F.col("orders_seen").cast("double")).alias("cancel_rate"),
+    )
+
+
 def _seller_month(reported: DataFrame) -> DataFrame:
     return reported.groupBy("customer_id", month_start("updated_ts").alias("month")).agg(
         F.count(F.lit(1)).alias("canceled_orders"),
@@ -753,3 +784,20 @@ SELECT CAST(date_trunc('month', o.updated_ts) AS DATE) AS month,
     count(DISTINCT p.order_number) FILTER (WHERE p.channel_type IS NULL OR p.channel_type NOT IN
         ('Amazon', 'eBay', 'PluginStore', 'VirtualPartsCounter', 'Walmart', 'Webstore', 'Wholesale')) AS other
 FROM pairs p JOIN reported o USING (order_number) GROUP BY 1"""
+
+CANCELLATION_RATE_BY_CHANNEL_PRODUCT_SQL = "WITH " + canceled_orders_cte() + """,
+seen AS (
+    SELECT p.channel_product, count(*) AS orders_seen FROM (
+        SELECT DISTINCT f.order_number, c.product AS channel_product
+        FROM (SELECT DISTINCT order_number, product_hash FROM order_feed WHERE order_number IS NOT NULL) f
+        LEFT JOIN channels c ON c.hash = f.product_hash
+    ) p GROUP BY p.channel_product
+),
+got AS (
+    SELECT p.channel_product, count(*) AS n FROM (
+        SELECT DISTINCT o.order_number, c.product AS channel_product
+        FROM canceled_orders o LEFT JOIN channels c ON c.hash = o.product_hash WHERE o.order_number IS NOT NULL
+    ) p GROUP BY p.channel_product
+)
+SELECT s.channel_product, s.orders_seen, COALESCE(g.n, 0) AS orders_canceled, COALESCE(g.n, 0) / s.orders_seen AS cancel_rate
+FROM seen s LEFT JOIN got g ON g.channel_product IS NOT DISTINCT FROM s.channel_product"""

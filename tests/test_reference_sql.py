@@ -35,6 +35,7 @@ CASES = {
     "channel_label_fallbacks": (attribution.channel_label_fallbacks, attribution.CHANNEL_LABEL_FALLBACKS_SQL),
     "cancellations_by_channel_day": (metrics.cancellations_by_channel_day, metrics.CANCELLATIONS_BY_CHANNEL_DAY_SQL),
     "cancellation_rate_by_seller": (metrics.cancellation_rate_by_seller, metrics.CANCELLATION_RATE_BY_SELLER_SQL),
+    "cancellation_rate_by_channel_product": (metrics.cancellation_rate_by_channel_product, metrics.CANCELLATION_RATE_BY_CHANNEL_PRODUCT_SQL),
     "canceled_value_by_seller_month": (metrics.canceled_value_by_seller_month, metrics.CANCELED_VALUE_BY_SELLER_MONTH_SQL),
     "cancel_reason_mix": (metrics.cancel_reason_mix, metrics.CANCEL_REASON_MIX_SQL),
     "time_to_cancel_by_channel": (metrics.time_to_cancel_by_channel, metrics.TIME_TO_CANCEL_BY_CHANNEL_SQL),
