@@ -122,6 +122,17 @@ class CommittedTable:
             raise RuntimeError(f"commit {seq} of {self.path} was taken by another writer")
         return seq
 
+    def compact(self, rows: DataFrame | None = None, token: str | None = None) -> bool:
+        """Rewrite the live commits as one ``replace`` commit.
+
+        ``rows`` (default: the table as read) lets the caller fold the commits
+        while compacting, for example keeping only the newest row per key.
+        Readers see the table before or after, never in between.
+        """
+        if len(self.live_commits()) <= 1 and rows is None:
+            return False
+        return self.write(rows if rows is not None else self.read(), kind="replace", token=token)
+
     def write(
         self,
         df: DataFrame,

@@ -30,6 +30,7 @@ DELTA_SCHEMA = StructType([StructField("hour_micros", LongType()), StructField("
 STATE_SCHEMA = StructType([StructField("ordinal", LongType()), StructField("ts_micros", LongType())])
 LOG_SCHEMA = StructType([*DELTA_SCHEMA.fields, StructField("batch_id", LongType())])
 HOUR_MICROS = 3_600_000_000
+COMPACT_EVERY = 50
 
 
 def track_first_cancellation(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -90,6 +91,12 @@ def start_hourly(spark: SparkSession, feed_path: str, log_path: str, checkpoint:
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         log.write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), kind="append", token=f"batch-{batch_id}")
+        # Fold the deltas into one row per hour now and then.
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            folded = log.read().groupBy("hour_micros").agg(
+                F.sum("delta").cast("int").alias("delta"), F.max("batch_id").alias("batch_id")
+            )
+            log.compact(folded, token=f"compact-{batch_id}")
 
     writer = deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(commit)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -52,18 +52,22 @@ def flatten(best: DataFrame) -> DataFrame:
     )
 
 
-def current_table(log: CommittedTable) -> DataFrame:
-    """Newest committed row per order (NULL order numbers are one order)."""
-    rows = log.read()
+COMPACT_EVERY = 50
+
+
+def newest_rows(log: CommittedTable) -> DataFrame:
+    """Newest committed log row per order, including orders with fees only."""
     newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in CANCELED_ORDER_COLUMNS[1:]], F.col("has_order")))
-    return (
-        rows.groupBy("order_number")
-        .agg(newest.alias("_r"))
-        .where(F.col("_r.has_order") == 1)
-        .select("order_number", *[F.col(f"_r.{c}").alias(c) for c in CANCELED_ORDER_COLUMNS[1:]])
+    return log.read().groupBy("order_number").agg(newest.alias("_r")).select(
+        "order_number", *[F.col(f"_r.{c}").alias(c) for c in [*CANCELED_ORDER_COLUMNS[1:], "has_order", "batch_id"]]
     )
 
 
+def current_table(log: CommittedTable) -> DataFrame:
+    """Newest committed row per order (NULL order numbers are one order)."""
+    return newest_rows(log).where(F.col("has_order") == 1).select(*CANCELED_ORDER_COLUMNS)
+
+
 def start_upsert(
     spark: SparkSession,
     feed_path: str,
@@ -82,6 +86,10 @@ def start_upsert(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         log.write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), kind="append", token=f"batch-{batch_id}")
+        # Fold the per-batch files into one row per order now and then, so
+        # reading the table does not grow with the number of batches.
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            log.compact(newest_rows(log), token=f"compact-{batch_id}")
 
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -84,3 +84,27 @@ def test_hourly_stream_moves_orders_when_earlier_snapshots_arrive(spark, odd):
     )
     assert got == {r["h"]: r["n"] for r in want.collect()}
     assert any(r["delta"] < 0 for r in log.read().collect())
+
+
+def test_compaction_keeps_the_current_table(spark, odd, monkeypatch):
+    monkeypatch.setattr(upsert, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(hourly, "COMPACT_EVERY", 2)
+    work = tempfile.mkdtemp(prefix="compact-")
+    feed_dir, ext_dir = f"{work}/feed", f"{work}/extended"
+    _split(f"{odd}/order_feed.parquet", feed_dir, 5, seed=6)
+    _split(f"{odd}/order_extended.parquet", ext_dir, 5, seed=7)
+    q, log = upsert.start_upsert(spark, feed_dir, ext_dir, f"{work}/table", f"{work}/ckpt", max_files_per_trigger=1)
+    q.awaitTermination()
+    assert any(c.kind == "replace" for c in log.commits())
+    assert _sorted(upsert.current_table(log)) == _sorted(orders.canceled_orders(spark, odd))
+    q, hlog = hourly.start_hourly(spark, feed_dir, f"{work}/deltas", f"{work}/hckpt", max_files_per_trigger=1)
+    q.awaitTermination()
+    assert any(c.kind == "replace" for c in hlog.commits())
+    want = (
+        orders.canceled_orders(spark, odd)
+        .where(F.col("order_number").isNotNull())
+        .groupBy(F.date_trunc("hour", "updated_ts").cast("timestamp_ntz").alias("h"))
+        .agg(F.count_distinct("order_number").alias("n"))
+    )
+    got = {r["hour_start"]: r["canceled_orders"] for r in hourly.hourly_counts(hlog).collect()}
+    assert got == {r["h"]: r["n"] for r in want.collect()}
