@@ -131,8 +131,9 @@ def _with_seller_rate(df: DataFrame, rates: DataFrame, base: DataFrame) -> DataF
 def cancellation_risk_model(spark: SparkSession, root: str, split: datetime = SPLIT, seed: int = 11) -> DataFrame:
     """Risk of cancellation in [0, 1] for each order placed on or after ``split``."""
     features = order_features(spark, root)
-    train = features.where(F.col("placed") < F.lit(split))
-    score = features.where(F.col("placed") >= F.lit(split))
+    cut = F.lit(split.isoformat(sep=" ")).cast("timestamp_ntz")
+    train = features.where(F.col("placed") < cut)
+    score = features.where(F.col("placed") >= cut)
     rates, base = seller_rates(train)
     train = _with_seller_rate(train, rates, base)
     score = _with_seller_rate(score, rates, base)

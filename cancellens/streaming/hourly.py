@@ -33,6 +33,11 @@ HOUR_MICROS = 3_600_000_000
 COMPACT_EVERY = 50
 
 
+def _epoch():
+    """Wall-clock epoch; microseconds counted from it do not depend on the session time zone."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def track_first_cancellation(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per order: move the order's hour when an earlier canceled snapshot arrives."""
     best = None
@@ -66,7 +71,7 @@ def hourly_deltas(feed: DataFrame) -> DataFrame:
     rows = canceled_snapshots(feed).where(F.col("order_number").isNotNull()).select(
         "order_number",
         F.col("ordinal"),
-        F.unix_micros(F.col("updated_ts").cast("timestamp")).alias("ts_micros"),
+        F.timestamp_diff("MICROSECOND", _epoch(), F.col("updated_ts")).alias("ts_micros"),
     )
     return rows.groupBy("order_number").applyInPandasWithState(
         track_first_cancellation, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
@@ -80,7 +85,7 @@ def hourly_counts(log: CommittedTable) -> DataFrame:
         .groupBy("hour_micros")
         .agg(F.sum("delta").cast("bigint").alias("canceled_orders"))
         .where(F.col("canceled_orders") > 0)
-        .select(F.timestamp_micros("hour_micros").cast("timestamp_ntz").alias("hour_start"), "canceled_orders")
+        .select(F.timestamp_add("MICROSECOND", F.col("hour_micros"), _epoch()).alias("hour_start"), "canceled_orders")
     )
 
 

@@ -11,8 +11,8 @@ from cancellens.plans import orders, risk
 def test_risk_model_scores_later_orders_and_ranks_them(spark, sf001):
     scored = risk.cancellation_risk_model(spark, sf001).cache()
     feats = risk.order_features(spark, sf001).select("order_number", "placed")
-    assert scored.join(feats, "order_number").where(F.col("placed") < F.lit(risk.SPLIT)).count() == 0
-    assert scored.count() == feats.where(F.col("placed") >= F.lit(risk.SPLIT)).count()
+    assert scored.join(feats, "order_number").where(F.col("placed") < F.lit(risk.SPLIT.isoformat(sep=" ")).cast("timestamp_ntz")).count() == 0
+    assert scored.count() == feats.where(F.col("placed") >= F.lit(risk.SPLIT.isoformat(sep=" ")).cast("timestamp_ntz")).count()
     labels = (
         orders.canceled_orders(spark, sf001)
         .where(F.col("order_number").isNotNull())
