@@ -22,7 +22,6 @@ __all__ = [
     "normalize_code",
     "reason_key",
     "snapshot_ordinal",
-    "unicode_lower",
 ]
 
 # Channel types the report accepts (other values are a warning).
@@ -60,10 +59,6 @@ def counter_label(cid: Column, name: Column) -> Column:
     return F.concat(F.lit("VPC "), cid.cast("string"), F.lit(" "), name)
 
 
-def unicode_lower(c: Column) -> Column:
-    return F.lower(c)
-
-
 def reason_key(c: Column | str) -> Column:
     """Cancel reason folded for grouping.
 

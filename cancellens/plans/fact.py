@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancellens.operators.checks import Rule, has_errors, run_checks
-from cancellens.operators.freshness import grade_freshness, grade_not_empty
+from cancellens.operators.freshness import FreshnessRule, grade_freshness, grade_not_empty
 from cancellens.plans.contracts import FRESHNESS_RULES, canceled_orders_rules, fact_rules, report_rules
 from cancellens.plans.orders import CANCELED_ORDERS_SQL, canceled_orders
 from cancellens.plans.report import CANCELED_ITEMS_REPORT_SQL, canceled_items_report
 from cancellens.schemas import FACT_COLUMNS, INPUT_TABLES
 from cancellens.session import run_folder
 from cancellens.sources.store import CommittedTable
-from cancellens.sources.tables import read_table
+from cancellens.sources.tables import read_table, with_load_time
 
 FACT_VIEW = "canceled_orders_fact"
 
@@ -67,6 +67,22 @@ def source_freshness(spark: SparkSession, root: str, as_of: datetime = FRESHNESS
     return grade_freshness(tables, FRESHNESS_RULES, as_of)
 
 
+# Freshness limits by file modification time (warn, error hours) per input table.
+FILE_FRESHNESS_HOURS = {name: (24, 48) if name in ("brands", "part_costs") else (2, 4) for name in INPUT_TABLES}
+
+
+def source_file_freshness(spark: SparkSession, root: str, as_of: datetime = FRESHNESS_AS_OF) -> DataFrame:
+    """Grade every input table by the modification time of its newest file.
+
+    This is how a table without a load-time column is graded: the file
+    metadata column of the scan gives each row's file time, and the newest one
+    counts.  Only file metadata is read, not the data columns.
+    """
+    rules = [FreshnessRule(n, w, e, column="file_loaded_at") for n, (w, e) in FILE_FRESHNESS_HOURS.items()]
+    tables = {n: with_load_time(read_table(spark, root, n)).select("file_loaded_at") for n in INPUT_TABLES}
+    return grade_freshness(tables, rules, as_of)
+
+
 def source_not_empty(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every input table, graded ``error`` when empty."""
     return grade_not_empty({n: read_table(spark, root, n) for n in INPUT_TABLES})

@@ -55,3 +55,23 @@ def test_freshness_limits_are_inclusive_and_empty_is_error(spark):
     assert got == {"at_warn": "pass", "warned": "warn", "stale": "error", "empty": "error"}
     with pytest.raises(StaleSourceError):
         require_fresh(grades)
+
+
+def test_file_freshness_reads_file_times(spark, tmp_path):
+    import os
+
+    from cancellens.plans import fact
+    from tests.tables import write_tables
+
+    root = write_tables(spark, {}, str(tmp_path / "tables"))
+    stamp = datetime(2026, 8, 10, 2, 0, tzinfo=timezone.utc).timestamp()
+    for name in os.listdir(root):
+        os.utime(os.path.join(root, name), (stamp, stamp))
+    graded = {r["source"]: r for r in fact.source_file_freshness(spark, root).collect()}
+    # Empty tables have no rows, hence no file time: they are errors.
+    assert {r["status"] for r in graded.values()} == {"error"}
+    root2 = write_tables(spark, {"sellers": [{"id": 1}]}, str(tmp_path / "one"))
+    path = os.path.join(root2, "sellers.parquet")
+    os.utime(path, (stamp, stamp))
+    row = {r["source"]: r for r in fact.source_file_freshness(spark, root2).collect()}["sellers"]
+    assert row["status"] == "pass" and abs(row["age_hours"] - 1.0) < 1e-6
