@@ -356,12 +356,33 @@ REPORT_INPUTS = [
 ]
 
 
+def attach_tier_seed(rows: DataFrame, tier_seed: DataFrame) -> DataFrame:
+    """Take the source tier from a seed of (hash, category) joined on the lead's
+    source hash, instead of the source channel's own tier column.
+
+    The seed is a small static list; the join is size-decided like the others.
+    """
+    seed = prefixed(tier_seed, "seed_", ["hash", "category"])
+    return (
+        rows.drop("src_tier")
+        .join(seed, F.col("lead_source_hash") == F.col("seed_hash"), "left")
+        .withColumnRenamed("seed_category", "src_tier")
+        .drop("seed_hash")
+    )
+
+
 def attributed_orders(orders: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
-    """Reported orders with every order-level lookup and classification."""
+    """Reported orders with every order-level lookup and classification.
+
+    ``t`` may hold a ``tier_seed`` (hash, category); without it the source
+    channel's ``tier`` column is the seed.
+    """
     rows = reported_orders(orders, t["sellers"], t["order_items"])
     rows = attach_lead(rows, t["leads"])
     rows = attach_own_channel(rows, t["channels"])
     rows = attach_source_channel(rows, t["channels"])
+    if t.get("tier_seed") is not None:
+        rows = attach_tier_seed(rows, t["tier_seed"])
     rows = attach_own_account(rows, t["accounts"])
     rows = attach_source_account(rows, t["accounts"])
     rows = attach_address(rows, t["shipping_addresses"])

@@ -24,6 +24,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+TIER_SEED_SCHEMA = "hash string, category string"
+
+
+def read_seed(spark: SparkSession, path: str, schema: str = TIER_SEED_SCHEMA) -> DataFrame:
+    """Read a small static lookup kept as CSV with a header, with a declared schema."""
+    return spark.read.schema(schema).option("header", "true").csv(path)
+
+
 def with_load_time(df: DataFrame, name: str = "file_loaded_at") -> DataFrame:
     """Add the modification time of the file each row was read from."""
     return df.withColumn(name, F.col("_metadata.file_modification_time"))

@@ -145,3 +145,25 @@ def test_money_defaults_and_part_cost_uses_channel_account_country(spark):
     assert row["sales_order_item_est_dealer_net"] == money(2)
     assert row["sales_order_item_manufacturer_item_discount_amount"] == money(0)
     assert row["sales_order_manufacturer_shipping_discount_amount"] == money(0)
+
+
+def test_tier_seed_file_overrides_channel_tier(spark, tmp_path):
+    from cancellens.plans.orders import canceled_orders
+    from cancellens.sources.tables import read_seed
+
+    root = write_tables(spark, {
+        "order_feed": [snapshot(1), snapshot(2)],
+        "sellers": [SELLER],
+        "order_items": [_item(1, 11), _item(2, 21)],
+        "leads": [{"order_number": 1, "source_hash": "h-a", "fulfillment_hash": "h-a"},
+                  {"order_number": 2, "source_hash": "h-b", "fulfillment_hash": "h-b"}],
+        "channels": [_channel("h-a", "Webstore", 10, tier="Tier 1")],
+    })
+    # A made-up seed: h-a is no longer seeded, h-b is (and is not even a channel).
+    seed_path = tmp_path / "tier_seed.csv"
+    seed_path.write_text("hash,category\nh-b,Tier 1\nh-a,Tier 2\n")
+    t = report.read_inputs(spark, root)
+    t["tier_seed"] = read_seed(spark, str(seed_path))
+    tiers = {r["sales_order_identifier"]: r["sales_order_channel_tier"]
+             for r in report.build_report(canceled_orders(spark, root), t).collect()}
+    assert tiers == {1: "Other", 2: "Tier 1"}
