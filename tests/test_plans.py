@@ -33,3 +33,17 @@ def test_report_has_no_python_and_one_brand_join(spark, sf0001):
     assert plan.count("bb_account_id") >= 1
     assert plan.count("FileScan parquet [account_id") == 1
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_top_k_per_group_is_limited_before_the_shuffle(spark, sf0001):
+    from cancellens.plans import metrics
+
+    for job in (metrics.top_canceled_parts_by_brand, metrics.top_sellers_by_channel_type):
+        plan = _plan(job(spark, sf0001))
+        assert plan.count("WindowGroupLimit") >= 2, plan
+
+
+def test_first_row_pick_keeps_one_shuffle_per_feed(spark, sf0001):
+    plan = _plan(orders.canceled_orders(spark, sf0001))
+    # One exchange per feed (on order_number); the fee join reuses the partitioning or broadcasts.
+    assert plan.count("Exchange hashpartitioning(order_number") <= 2
