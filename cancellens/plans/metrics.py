@@ -285,6 +285,64 @@ def franchiser_canceled_value(spark: SparkSession, root: str) -> DataFrame:
     return null_safe_join(counts, value, keys, "left").select(*keys, "orders", "items", "canceled_value")
 
 
+def canceled_value_by_franchiser_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly canceled items and value per franchiser whose brand the item carries.
+
+    The month is that of the order's cancellation; value counts each distinct
+    item row once per franchiser and month, however many dealer rows matched.
+    """
+    reported = _reported(spark, root).select(F.col("order_number").alias("m_on"), month_start("updated_ts").alias("month"))
+    rows = (
+        _franchise(spark, root)
+        .where(F.col("franchiser_id").isNotNull())
+        .join(reported, F.col("order_number") == F.col("m_on"))
+        .select("franchiser_id", "franchiser_label", "month", "order_number", "item_id")
+    )
+    keys = ["franchiser_id", "franchiser_label", "month"]
+    counts = rows.groupBy(*keys).agg(
+        F.count_distinct("order_number").alias("orders"), F.count_distinct("item_id").alias("items")
+    )
+    item_rows = (
+        read_table(spark, root, "order_items")
+        .where(F.col("id").isNotNull())
+        .distinct()
+        .select(F.col("id").alias("v_id"), "price", "quantity")
+    )
+    value = (
+        rows.select(*keys, "item_id").distinct()
+        .join(item_rows, F.col("item_id") == F.col("v_id"))
+        .groupBy(*keys)
+        .agg(F.sum(_value()).alias("canceled_value"))
+    )
+    return null_safe_join(counts, value, keys, "left").select(*keys, "orders", "items", "canceled_value")
+
+
+def dealer_code_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Reported canceled orders by what their seller's dealer rows offer.
+
+    ``no_dealer``: the seller has no dealer row; ``dealer_without_code``: rows
+    but none with a dealer code; ``dealer_with_code``: at least one code, which
+    is what lets an order fall to Tier 3 when its lead is not a seeded Tier 1.
+    """
+    reported = _reported(spark, root).select("order_number", "customer_id")
+    dealers = (
+        read_table(spark, root, "dealers")
+        .groupBy(F.col("cid").alias("d_cid"))
+        .agg(F.max(F.col("dealer_code").isNotNull().cast("int")).alias("_coded"))
+    )
+    status = (
+        F.when(F.col("d_cid").isNull(), "no_dealer")
+        .when(F.col("_coded") == 1, "dealer_with_code")
+        .otherwise("dealer_without_code")
+    )
+    rows = reported.join(dealers, F.col("customer_id") == F.col("d_cid"), "left").select("order_number", status.alias("dealer_status"))
+    per_status = rows.groupBy("dealer_status").agg(F.count(F.lit(1)).alias("orders"))
+    total = rows.agg(F.count(F.lit(1)).alias("_all"))
+    return with_total(per_status, total).select(
+        "dealer_status", "orders", (F.col("orders") / F.col("_all")).cast("double").alias("share")
+    )
+
+
 def franchisee_cancellations(spark: SparkSession, root: str) -> DataFrame:
     rows = _franchise(spark, root).where(F.col("franchisee_id").isNotNull())
     return rows.groupBy("franchisee_id", "franchisee_label", "franchisee_dealer_code", "franchisee_dealer_name").agg(
@@ -801,3 +859,35 @@ got AS (
 )
 SELECT s.channel_product, s.orders_seen, COALESCE(g.n, 0) AS orders_canceled, COALESCE(g.n, 0) / s.orders_seen AS cancel_rate
 FROM seen s LEFT JOIN got g ON g.channel_product IS NOT DISTINCT FROM s.channel_product"""
+
+CANCELED_VALUE_BY_FRANCHISER_MONTH_SQL = "WITH " + FRANCHISE_ROWS_CTE + """,
+f AS (
+    SELECT x.franchiser_id, x.franchiser_label, CAST(date_trunc('month', o.updated_ts) AS DATE) AS month,
+           x.order_number, x.item_id
+    FROM franchise x JOIN reported o USING (order_number) WHERE x.franchiser_id IS NOT NULL
+),
+item_rows AS (SELECT DISTINCT * FROM order_items WHERE id IS NOT NULL),
+counts AS (
+    SELECT franchiser_id, franchiser_label, month, count(DISTINCT order_number) AS orders, count(DISTINCT item_id) AS items
+    FROM f GROUP BY ALL
+),
+value AS (
+    SELECT k.franchiser_id, k.franchiser_label, k.month,
+           sum(CASE WHEN r.price IS NOT NULL AND r.quantity IS NOT NULL THEN r.price * r.quantity END) AS canceled_value
+    FROM (SELECT DISTINCT franchiser_id, franchiser_label, month, item_id FROM f) k
+    JOIN item_rows r ON r.id = k.item_id GROUP BY ALL
+)
+SELECT c.franchiser_id, c.franchiser_label, c.month, c.orders, c.items, v.canceled_value
+FROM counts c LEFT JOIN value v
+  ON v.franchiser_id IS NOT DISTINCT FROM c.franchiser_id AND v.franchiser_label IS NOT DISTINCT FROM c.franchiser_label
+ AND v.month = c.month"""
+
+DEALER_CODE_COVERAGE_SQL = "WITH " + REPORTED_CTE + """,
+d AS (SELECT cid, max(CASE WHEN dealer_code IS NOT NULL THEN 1 ELSE 0 END) AS coded FROM dealers GROUP BY cid),
+rows AS (
+    SELECT o.order_number,
+           CASE WHEN d.cid IS NULL THEN 'no_dealer' WHEN d.coded = 1 THEN 'dealer_with_code' ELSE 'dealer_without_code' END
+               AS dealer_status
+    FROM reported o LEFT JOIN d ON d.cid = o.customer_id
+)
+SELECT dealer_status, count(*) AS orders, count(*) / (SELECT count(*) FROM rows) AS share FROM rows GROUP BY dealer_status"""

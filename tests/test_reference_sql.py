@@ -44,6 +44,8 @@ CASES = {
     "cancellations_by_vehicle": (metrics.cancellations_by_vehicle, metrics.CANCELLATIONS_BY_VEHICLE_SQL),
     "franchiser_canceled_value": (metrics.franchiser_canceled_value, metrics.FRANCHISER_CANCELED_VALUE_SQL),
     "franchisee_cancellations": (metrics.franchisee_cancellations, metrics.FRANCHISEE_CANCELLATIONS_SQL),
+    "canceled_value_by_franchiser_month": (metrics.canceled_value_by_franchiser_month, metrics.CANCELED_VALUE_BY_FRANCHISER_MONTH_SQL),
+    "dealer_code_coverage": (metrics.dealer_code_coverage, metrics.DEALER_CODE_COVERAGE_SQL),
     "franchise_region_rollup": (metrics.franchise_region_rollup, metrics.FRANCHISE_REGION_ROLLUP_SQL),
     "discount_funding_split": (metrics.discount_funding_split, metrics.DISCOUNT_FUNDING_SPLIT_SQL),
     "cancellations_by_shipping_region": (metrics.cancellations_by_shipping_region, metrics.CANCELLATIONS_BY_SHIPPING_REGION_SQL),
