@@ -48,20 +48,22 @@ def items_with_id(order_items: DataFrame) -> DataFrame:
     return order_items.where(F.col("id").isNotNull())
 
 
-def reported_orders(orders: DataFrame, sellers: DataFrame, order_items: DataFrame) -> DataFrame:
+def reported_orders(orders: DataFrame, sellers: DataFrame, order_items: DataFrame | None) -> DataFrame:
     """Canceled orders that reach the report, with their seller's name.
 
     An order qualifies when its number is known, its seller is a real seller
     and it has at least one item with an id.  Seller ids are unique, so the
-    seller join does not multiply orders.
+    seller join does not multiply orders.  With ``order_items`` None the item
+    condition is left to a later inner join with the items.
     """
-    with_items = items_with_id(order_items).select("order_number")
-    return (
+    rows = (
         orders.where(F.col("order_number").isNotNull())
         .join(real_sellers(sellers), F.col("customer_id") == F.col("seller_id"), "inner")
         .drop("seller_id")
-        .join(with_items, "order_number", "left_semi")
     )
+    if order_items is None:
+        return rows
+    return rows.join(items_with_id(order_items).select("order_number"), "order_number", "left_semi")
 
 
 def reported_canceled_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -372,12 +374,14 @@ def attach_tier_seed(rows: DataFrame, tier_seed: DataFrame) -> DataFrame:
 
 
 def attributed_orders(orders: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
-    """Reported orders with every order-level lookup and classification.
+    """Canceled orders of real sellers with every order-level lookup and classification.
 
     ``t`` may hold a ``tier_seed`` (hash, category); without it the source
     channel's ``tier`` column is the seed.
     """
-    rows = reported_orders(orders, t["sellers"], t["order_items"])
+    # Orders without items drop out at the item join, so the order_items
+    # table is read once, by that join.
+    rows = reported_orders(orders, t["sellers"], None)
     rows = attach_lead(rows, t["leads"])
     rows = attach_own_channel(rows, t["channels"])
     rows = attach_source_channel(rows, t["channels"])
