@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cancellens.operators.checks import Rule, has_errors, run_checks
 from cancellens.operators.freshness import FreshnessRule, grade_freshness, grade_not_empty
-from cancellens.plans.contracts import FRESHNESS_RULES, canceled_orders_rules, fact_rules, report_rules
+from cancellens.plans.rules import FRESHNESS_RULES, canceled_orders_rules, fact_rules, report_rules
 from cancellens.plans.orders import CANCELED_ORDERS_SQL, canceled_orders
 from cancellens.plans.report import CANCELED_ITEMS_REPORT_SQL, canceled_items_report
 from cancellens.schemas import FACT_COLUMNS, INPUT_TABLES

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancellens.operators.freshness import FreshnessRule, grade_freshness, grade_not_empty
-from cancellens.plans.contracts import FRESHNESS_RULES
+from cancellens.plans.rules import FRESHNESS_RULES
 from cancellens.plans.fact import FRESHNESS_AS_OF, build_fact, publish_fact
 from cancellens.plans.orders import canceled_orders_table, incremental_load
 from cancellens.plans.report import REPORT_INPUTS, build_report

@@ -8,7 +8,7 @@ import pytest
 
 from cancellens.operators.checks import accepted_values, non_negative, not_empty, not_null, positive, run_checks, unique
 from cancellens.operators.freshness import FreshnessRule, StaleSourceError, grade_freshness, require_fresh
-from cancellens.plans import contracts
+from cancellens.plans import rules
 
 
 def test_each_check_counts_its_failures(spark):
@@ -36,9 +36,9 @@ def test_empty_table_fails_not_empty(spark):
 
 
 def test_declared_test_counts():
-    assert len(contracts.canceled_orders_rules()) == 31
-    assert len(contracts.report_rules()) == 59
-    assert len(contracts.fact_rules()) == 58
+    assert len(rules.canceled_orders_rules()) == 31
+    assert len(rules.report_rules()) == 59
+    assert len(rules.fact_rules()) == 58
 
 
 def test_freshness_limits_are_inclusive_and_empty_is_error(spark):
