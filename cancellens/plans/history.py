@@ -252,16 +252,15 @@ def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     tagged = feed.withColumn("failed_rules", failed)
     quarantine = tagged.where(F.size("failed_rules") > 0)
     passed = tagged.where(F.size("failed_rules") == 0).drop("failed_rules")
-    counts = feed.agg(
-        F.count(F.lit(1)).alias("table_rows"), *[F.count_if(cond).alias(name) for name, cond in flags.items()]
+    # One pass: group identical rows (map-side combined), then weigh each
+    # distinct row's rule flags by its number of copies.
+    copies = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
+    both = copies.agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("table_rows"),
+        *[F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).alias(name) for name, cond in flags.items()],
+        F.coalesce(F.sum(n - 1), F.lit(0)).alias("repeated_row"),
     )
-    extra_copies = (
-        feed.groupBy(*feed.columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("repeated_row"))
-    )
-    one = F.lit(1)
-    both = counts.withColumn("_one", one).join(F.broadcast(extra_copies.withColumn("_one", one)), "_one")
     rows = F.explode(
         F.array(
             *[
@@ -270,7 +269,9 @@ def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
             ]
         )
     )
-    summary = both.select(rows.alias("r"), "table_rows").select("r.rule", "r.failing_rows", "table_rows")
+    summary = both.select(rows.alias("r"), F.col("table_rows").cast("bigint").alias("table_rows")).select(
+        "r.rule", "r.failing_rows", "table_rows"
+    )
     return summary, quarantine, passed
 
 

@@ -90,9 +90,9 @@ def run_daily_refresh(
     fact = build_fact(report_rows)
     results = publish_fact(spark, fact, f"{warehouse}/canceled_orders_fact")
     published = results.select("published").first()["published"]
-    failing = [
+    failing = sorted(
         f"{r['column_name']}:{r['check']}" for r in results.where(F.col("status") == "error").select("column_name", "check").collect()
-    ]
+    )
     summary.append(
         ("publish_fact", "pass" if published else "error", fact.count() if published else 0,
          "published" if published else "kept previous version; failing: " + ", ".join(failing))
