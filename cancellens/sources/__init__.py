@@ -1,6 +1,6 @@
 """Reading the input tables and writing committed, versioned tables."""
 
-from cancellens.sources.tables import Inputs, read_table, with_load_time
+from cancellens.sources.tables import read_seed, read_table, with_load_time
 from cancellens.sources.store import CommittedTable
 
-__all__ = ["CommittedTable", "Inputs", "read_table", "with_load_time"]
+__all__ = ["CommittedTable", "read_seed", "read_table", "with_load_time"]

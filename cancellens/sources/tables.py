@@ -35,19 +35,3 @@ def read_seed(spark: SparkSession, path: str, schema: str = TIER_SEED_SCHEMA) ->
 def with_load_time(df: DataFrame, name: str = "file_loaded_at") -> DataFrame:
     """Add the modification time of the file each row was read from."""
     return df.withColumn(name, F.col("_metadata.file_modification_time"))
-
-
-class Inputs:
-    """Lazily read input tables of one folder: ``Inputs(spark, root).order_feed``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in INPUT_SCHEMAS:
-            return self.table(name)
-        raise AttributeError(name)
