@@ -5,8 +5,9 @@ date and scores the orders placed on or after it.  The label is whether the
 order is in the canceled-orders table.  Features use only what is known when
 the order is placed:
 
-* the order's first snapshot by ordinal: order type, currency, the eight
-  money amounts, whether it has a parent order;
+* the order's first snapshot by ordinal: order type, currency, the source
+  the order was placed through, the eight money amounts, whether it has a
+  parent order;
 * its own channel's product;
 * its items: count, units, list value, distinct brands;
 * its payment rows: method and discount shares;
@@ -36,7 +37,7 @@ from cancellens.schemas import FEED_MONEY
 from cancellens.sources.tables import read_table
 
 SPLIT = datetime(2026, 5, 1)
-CATEGORICAL = ["type", "order_currency", "channel_product", "payment_method"]
+CATEGORICAL = ["type", "order_currency", "order_initial_source", "channel_product", "payment_method"]
 
 
 def order_features(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +48,7 @@ def order_features(spark: SparkSession, root: str) -> DataFrame:
         feed.withColumn("ordinal", snapshot_ordinal()),
         ["order_number"],
         [F.col("ordinal"), nulls_last("updated_ts")],
-        ["customer_id", "type", "order_currency", "product_hash", "parent_order_number", *FEED_MONEY],
+        ["customer_id", "type", "order_currency", "order_initial_source", "product_hash", "parent_order_number", *FEED_MONEY],
     )
     channels = read_table(spark, root, "channels").select(F.col("hash").alias("c_hash"), F.col("product").alias("channel_product"))
     product = (
