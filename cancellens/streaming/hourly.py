@@ -89,7 +89,15 @@ def hourly_counts(log: CommittedTable) -> DataFrame:
     )
 
 
-def start_hourly(spark: SparkSession, feed_path: str, log_path: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True):
+def start_hourly(
+    spark: SparkSession,
+    feed_path: str,
+    log_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+):
+    """Start the hourly stream; returns (StreamingQuery, CommittedTable of deltas)."""
     use_rocksdb_state(spark)
     log = CommittedTable(spark, log_path, LOG_SCHEMA)
     deltas = hourly_deltas(table_stream(spark, feed_path, "order_feed", max_files_per_trigger))

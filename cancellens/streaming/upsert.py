@@ -26,21 +26,27 @@ from cancellens.streaming.sources import table_stream, use_rocksdb_state
 LOG_SCHEMA = StructType([*CANCELED_ORDERS_SCHEMA.fields, StructField("has_order", LongType()), StructField("batch_id", LongType())])
 
 
+def _ranked(columns: list[str]) -> F.Column:
+    """The sort keys of the batch load (ordinal, then update time with NULL
+    last) followed by ``columns``: the ``min`` of these structs is the row
+    the batch load keeps."""
+    keys = [F.col("ordinal"), F.col("updated_ts").isNull(), F.col("updated_ts")]
+    return F.struct(*[c.alias(f"k{i}") for i, c in enumerate(keys)], *[F.col(c) for c in columns])
+
+
 def best_rows(feed: DataFrame, extended: DataFrame) -> DataFrame:
     """Streaming (or batch) best canceled snapshot and fee row per order."""
-    order_key = [F.col("ordinal"), F.col("updated_ts").isNull(), F.col("updated_ts")]
-    cand = canceled_snapshots(feed).select(
-        "order_number",
-        F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order_key)], *[F.col(c) for c in ORDER_COLUMNS[1:]]).alias("cand"),
-        F.lit(None).cast("struct<k0:bigint,k1:boolean,k2:timestamp_ntz,retail_delivery_fee:decimal(19,2),shipping_insurance_amount:decimal(19,2)>").alias("fee"),
-    )
+    cand = canceled_snapshots(feed).select("order_number", _ranked(ORDER_COLUMNS[1:]).alias("cand"))
     # A NULL order number matches no fee row, as in the batch join.
-    fee = fee_snapshots(extended).where(F.col("order_number").isNotNull()).select(
-        "order_number",
-        F.lit(None).cast(cand.schema["cand"].dataType).alias("cand"),
-        F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order_key)], *[F.col(c) for c in FEE_COLUMNS]).alias("fee"),
+    fee = (
+        fee_snapshots(extended)
+        .where(F.col("order_number").isNotNull())
+        .select("order_number", _ranked(FEE_COLUMNS).alias("fee"))
+    )
+    both = cand.withColumn("fee", F.lit(None).cast(fee.schema["fee"].dataType)).unionByName(
+        fee.withColumn("cand", F.lit(None).cast(cand.schema["cand"].dataType))
     )
-    return cand.unionByName(fee).groupBy("order_number").agg(F.min("cand").alias("cand"), F.min("fee").alias("fee"))
+    return both.groupBy("order_number").agg(F.min("cand").alias("cand"), F.min("fee").alias("fee"))
 
 
 def flatten(best: DataFrame) -> DataFrame:
