@@ -103,7 +103,9 @@ def publish_fact(spark: SparkSession, fact: DataFrame, serving_path: str, view:
     """
     store = fact_store(spark, serving_path, fact.schema)
     write_id = store.stage(fact)
-    results = run_checks(store.read_staged(write_id), fact_rules()).cache()
+    graded = run_checks(store.read_staged(write_id), fact_rules())
+    # One row per rule: a fixed, small result, kept on the driver.
+    results = spark.createDataFrame(graded.collect(), graded.schema)
     published = not has_errors(results)
     if published:
         store.commit(write_id, kind="replace")
