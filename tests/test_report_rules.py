@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from cancellens.plans import attribution, fact, report
+from tests.compare import rows_of_spark
 from tests.tables import money, snapshot, write_tables
 
 SELLER = {"id": 1, "name": "Seller One", "is_test_account": 0}
@@ -167,3 +173,47 @@ def test_tier_seed_file_overrides_channel_tier(spark, tmp_path):
     tiers = {r["sales_order_identifier"]: r["sales_order_channel_tier"]
              for r in report.build_report(canceled_orders(spark, root), t).collect()}
     assert tiers == {1: "Other", 2: "Tier 1"}
+
+
+def test_supplier_store_without_lead_and_counter_redirected_to_wholesale(spark):
+    _, rows = _report(spark, {
+        "order_feed": [snapshot(1, product_hash="h-supplier"), snapshot(2, product_hash="h-vpc")],
+        "sellers": [SELLER],
+        "order_items": [_item(1, 11), _item(2, 21)],
+        "leads": [{"order_number": 2, "source_hash": "h-whole", "fulfillment_hash": "h-vpc"}],
+        "channels": [_channel("h-supplier", "SupplierStore", 10, domain="supplier.example"),
+                     _channel("h-vpc", "VirtualPartsCounter", 10),
+                     _channel("h-whole", "Wholesale", 20, domain="whole.example")],
+    })
+    by_order = {r["sales_order_identifier"]: r for r in rows}
+    # No lead: redirected to nothing, so id, type and owner are NULL, yet the label falls back to the own hash.
+    assert by_order[1]["sales_order_sales_channel_identifier"] is None
+    assert by_order[1]["sales_order_sales_channel_type"] is None
+    assert by_order[1]["sales_order_sales_channel_owner_identifier"] is None
+    assert by_order[1]["sales_order_sales_channel_label"] == "h-supplier"
+    # A counter order redirected to a wholesale channel takes its attribution but stays Retail.
+    assert by_order[2]["sales_order_sales_channel_type"] == "Wholesale"
+    assert by_order[2]["sales_order_sales_channel_label"] == "whole.example"
+    assert by_order[2]["sales_order_type"] == "Retail"
+
+
+def test_fact_keeps_rows_that_differed_only_in_brand_owner(spark):
+    dealer = {"cid": 1, "oem_account_id": "oem-a", "oem_account": "Maker A", "account_id": "d1", "account_name": "D"}
+    root = write_tables(spark, {
+        "order_feed": [snapshot(1)], "sellers": [SELLER], "order_items": [_item(1, 11)],
+        "dealers": [{**dealer, "oem_cid": 500}, {**dealer, "oem_cid": 501, "account_id": "d1"}],
+        "brands": [{"account_id": "oem-a", "brand": "ACME"}],
+    })
+    assert report.canceled_items_report(spark, root).count() == 2
+    rows = fact.canceled_orders_fact(spark, root).collect()
+    assert len(rows) == 2 and rows[0] == rows[1]
+
+
+def test_repeating_every_lookup_row_leaves_the_report_unchanged(spark, odd):
+    copy = tempfile.mkdtemp(prefix="doubled-")
+    for name in report.REPORT_INPUTS:
+        table = pq.read_table(f"{odd}/{name}.parquet")
+        if name not in ("order_feed", "order_extended", "order_items"):
+            table = pa.concat_tables([table, table])
+        pq.write_table(table, f"{copy}/{name}.parquet")
+    assert rows_of_spark(report.canceled_items_report(spark, copy)) == rows_of_spark(report.canceled_items_report(spark, odd))
