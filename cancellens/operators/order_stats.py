@@ -66,9 +66,12 @@ def rank_within_groups(
     spark = df.sparkSession
     shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
+    # A row id breaks ties, so even a hot group whose sort values are all
+    # equal is cut into many slices.
+    keys = [F.col(g).asc_nulls_first() for g in group] + list(order) + [F.col("_tie").asc()]
     sliced = (
-        df.repartitionByRange(n, *keys)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
@@ -88,7 +91,7 @@ def rank_within_groups(
     ranked = _null_safe_join(sliced, slices, ["_slice", *group])
     return ranked.withColumn(
         "_rank", (F.col("_offset") + F.col("_pos") - F.col("_slice_first") + 1).cast("bigint")
-    ).drop("_slice", "_pos", "_slice_rows", "_slice_first", "_offset")
+    ).drop("_slice", "_pos", "_slice_rows", "_slice_first", "_offset", "_tie")
 
 
 def exact_percentiles(
