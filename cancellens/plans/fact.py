@@ -35,6 +35,7 @@ def build_fact(report: DataFrame) -> DataFrame:
 
 
 def canceled_orders_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The 64-column canceled-orders fact over the tables under ``root`` (not written)."""
     return build_fact(canceled_items_report(spark, root))
 
 

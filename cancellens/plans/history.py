@@ -48,6 +48,7 @@ def latest_states(feed: DataFrame) -> DataFrame:
 
 
 def order_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Latest known state of every order in the feed, with its number of snapshots."""
     return latest_states(_feed(spark, root))
 
 
@@ -97,10 +98,12 @@ def status_intervals(feed: DataFrame) -> DataFrame:
 
 
 def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Status intervals per order: one row per run of equal statuses, valid until the next."""
     return status_intervals(_feed(spark, root))
 
 
 def status_transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often orders move from one status to the next, including back from Canceled."""
     intervals = status_intervals(_feed(spark, root))
     w = Window.partitionBy("order_number").orderBy("seq")
     pairs = intervals.select(

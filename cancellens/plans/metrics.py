@@ -75,6 +75,7 @@ def _money_sum(c: str) -> F.Column:
 
 
 def cancellations_by_channel_day(spark: SparkSession, root: str) -> DataFrame:
+    """Canceled orders and their total per cancel date and own channel product, each order's money once per product."""
     reported = _reported(spark, root)
     pairs = own_channel_products(reported, read_table(spark, root, "channels"))
     rows = pairs.join(reported.select("order_number", "updated_ts", "total_amount"), "order_number")
@@ -230,6 +231,7 @@ def _value(price: str = "price", quantity: str = "quantity") -> F.Column:
 
 
 def canceled_item_value_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Canceled items, units and list value per part category and subcategory (repeated item rows once)."""
     items = _items_of_reported(spark, root)
     return items.groupBy("category_name", "sub_category_name").agg(
         F.count_distinct("id").alias("items"),
@@ -239,6 +241,7 @@ def canceled_item_value_by_category(spark: SparkSession, root: str) -> DataFrame
 
 
 def cancellations_by_vehicle(spark: SparkSession, root: str) -> DataFrame:
+    """Canceled items, orders and units per vehicle make, model and year the buyer selected."""
     items = _items_of_reported(spark, root)
     return items.groupBy("car_make", "car_model", "car_year").agg(
         F.count_distinct("id").alias("items"),
@@ -344,6 +347,7 @@ def dealer_code_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def franchisee_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    """Canceled orders, items and franchisers per franchised dealer whose manufacturer owns the item's brand."""
     rows = _franchise(spark, root).where(F.col("franchisee_id").isNotNull())
     return rows.groupBy("franchisee_id", "franchisee_label", "franchisee_dealer_code", "franchisee_dealer_name").agg(
         F.count_distinct("order_number").alias("orders"),
@@ -404,6 +408,7 @@ def discount_funding_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cancellations_by_shipping_region(spark: SparkSession, root: str) -> DataFrame:
+    """Canceled orders and their total per shipping country and state (NULL when the address is unknown)."""
     reported = _reported(spark, root).select("order_number", "shipping_address_id", "total_amount")
     addr = read_table(spark, root, "shipping_addresses").select(
         F.col("id").alias("a_id"), F.col("country_code").alias("shipping_country"), F.col("state_code").alias("shipping_state")
@@ -434,6 +439,7 @@ def cross_border_cancellations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cancellations_by_payment_method(spark: SparkSession, root: str) -> DataFrame:
+    """Canceled orders and their total per payment method, with whether the method is an accepted one."""
     reported = _reported(spark, root).select("order_number", "total_amount")
     methods = read_table(spark, root, "order_payments").select(
         F.col("order_number").alias("p_on"), "payment_method"
@@ -450,6 +456,7 @@ def cancellations_by_payment_method(spark: SparkSession, root: str) -> DataFrame
 
 
 def order_type_monthly_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Wholesale and Retail canceled orders per month, with their share of the month's orders."""
     reported = _reported(spark, root)
     pairs = order_type_pairs(reported, read_table(spark, root, "leads"), read_table(spark, root, "channels"))
     rows = pairs.join(reported.select("order_number", month_start("updated_ts").alias("month")), "order_number")
@@ -528,6 +535,7 @@ def seller_scorecard_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def canceled_orders_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Canceled orders and totals per currency code, compared without case or surrounding spaces."""
     reported = _reported(spark, root)
     return reported.groupBy(normalize_code("order_currency").alias("currency")).agg(
         F.count(F.lit(1)).alias("orders"),
@@ -537,6 +545,7 @@ def canceled_orders_by_currency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fast_cancellations_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of placement: canceled orders, and how many were canceled within an hour."""
     reported = _reported(spark, root)
     within = F.timestamp_diff("MICROSECOND", F.col("placed_ts"), F.col("updated_ts")) <= F.lit(3_600_000_000)
     return (
