@@ -24,7 +24,7 @@ from cancellens.plans.report import CANCELED_ITEMS_REPORT_SQL, canceled_items_re
 from cancellens.schemas import FACT_COLUMNS, INPUT_TABLES
 from cancellens.session import run_folder
 from cancellens.sources.store import CommittedTable
-from cancellens.sources.tables import read_table, with_load_time
+from cancellens.sources.tables import read_table, table_path
 
 FACT_VIEW = "canceled_orders_fact"
 
@@ -75,13 +75,24 @@ FILE_FRESHNESS_HOURS = {name: (24, 48) if name in ("brands", "part_costs") else
 def source_file_freshness(spark: SparkSession, root: str, as_of: datetime = FRESHNESS_AS_OF) -> DataFrame:
     """Grade every input table by the modification time of its newest file.
 
-    This is how a table without a load-time column is graded: the file
-    metadata column of the scan gives each row's file time, and the newest one
-    counts.  Only file metadata is read, not the data columns.
+    This is how a table without a load-time column is graded.  Spark's
+    ``binaryFile`` source lists the table's Parquet files with their
+    modification times; only that column is selected, so no file content is
+    read.  A table with no files is an error.
     """
-    rules = [FreshnessRule(n, w, e, column="file_loaded_at") for n, (w, e) in FILE_FRESHNESS_HOURS.items()]
-    tables = {n: with_load_time(read_table(spark, root, n)).select("file_loaded_at") for n in INPUT_TABLES}
-    return grade_freshness(tables, rules, as_of)
+    rules = [FreshnessRule(n, w, e, column="modificationTime") for n, (w, e) in FILE_FRESHNESS_HOURS.items()]
+    tables = {
+        n: spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_path(root, n)).select("modificationTime")
+        for n in INPUT_TABLES
+    }
+    graded = grade_freshness(tables, rules, as_of)
+    return graded.select(
+        "source",
+        F.col("row_count").alias("files"),
+        F.col("newest_loaded_at").alias("newest_file_at"),
+        "age_hours",
+        "status",
+    )
 
 
 def source_not_empty(spark: SparkSession, root: str) -> DataFrame:

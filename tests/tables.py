@@ -31,13 +31,19 @@ def _arrow_type(t: T.DataType) -> pa.DataType:
     return pa.string()
 
 
-def write_tables(spark, tables: dict[str, list[dict]], folder: str | None = None) -> str:
-    """Write every input table (empty unless given) as one Parquet file each."""
+def write_tables(spark, tables: dict[str, list[dict]], folder: str | None = None, no_files: tuple[str, ...] = ()) -> str:
+    """Write every input table (empty unless given) as one Parquet file each.
+
+    Tables named in ``no_files`` become empty folders instead.
+    """
     import os
 
     folder = folder or tempfile.mkdtemp(prefix="cancellens-case-")
     os.makedirs(folder, exist_ok=True)
     for name, schema in INPUT_SCHEMAS.items():
+        if name in no_files:
+            os.makedirs(f"{folder}/{name}.parquet")
+            continue
         rows = tables.get(name, [])
         arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema.fields])
         columns = {f.name: [r.get(f.name) for r in rows] for f in schema.fields}

@@ -63,15 +63,16 @@ def test_file_freshness_reads_file_times(spark, tmp_path):
     from cancellens.plans import fact
     from tests.tables import write_tables
 
-    root = write_tables(spark, {}, str(tmp_path / "tables"))
-    stamp = datetime(2026, 8, 10, 2, 0, tzinfo=timezone.utc).timestamp()
+    root = write_tables(spark, {"sellers": [{"id": 1}]}, str(tmp_path / "tables"))
+    fresh = datetime(2026, 8, 10, 2, 0, tzinfo=timezone.utc).timestamp()
+    stale = datetime(2026, 8, 1, 0, 0, tzinfo=timezone.utc).timestamp()
     for name in os.listdir(root):
+        stamp = stale if name == "brands.parquet" else fresh
         os.utime(os.path.join(root, name), (stamp, stamp))
     graded = {r["source"]: r for r in fact.source_file_freshness(spark, root).collect()}
-    # Empty tables have no rows, hence no file time: they are errors.
-    assert {r["status"] for r in graded.values()} == {"error"}
-    root2 = write_tables(spark, {"sellers": [{"id": 1}]}, str(tmp_path / "one"))
-    path = os.path.join(root2, "sellers.parquet")
-    os.utime(path, (stamp, stamp))
-    row = {r["source"]: r for r in fact.source_file_freshness(spark, root2).collect()}["sellers"]
-    assert row["status"] == "pass" and abs(row["age_hours"] - 1.0) < 1e-6
+    assert graded["sellers"]["status"] == "pass" and abs(graded["sellers"]["age_hours"] - 1.0) < 1e-6
+    assert graded["sellers"]["files"] == 1
+    assert graded["brands"]["status"] == "error"
+    without = write_tables(spark, {}, str(tmp_path / "without"), no_files=("leads",))
+    graded = {r["source"]: r for r in fact.source_file_freshness(spark, without).collect()}
+    assert graded["leads"]["files"] == 0 and graded["leads"]["status"] == "error"
