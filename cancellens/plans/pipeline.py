@@ -8,7 +8,8 @@ Stages and gates, in order:
    of the same day after a stop adds nothing twice);
 3. the CRM, dealer and brand sources must not be stale (graded at ``as_of``);
 4. rebuild the item report from the loaded table and today's lookups;
-5. the written report must be fresh by its files' modification time;
+5. the written report must be fresh by its files' modification time (listed,
+   not read);
 6. rebuild the fact, run its 58 tests on the written candidate, and serve it
    only when no test errs.
 
@@ -32,10 +33,10 @@ from cancellens.plans.report import REPORT_INPUTS, build_report
 from cancellens.schemas import INPUT_TABLES
 from cancellens.session import run_folder
 from cancellens.sources.store import CommittedTable
-from cancellens.sources.tables import read_table, with_load_time
+from cancellens.sources.tables import read_table
 
 SUMMARY_SCHEMA = "stage string, status string, rows bigint, detail string"
-REPORT_FRESHNESS = FreshnessRule("canceled_items_report", 2, 4, column="file_loaded_at")
+REPORT_FRESHNESS = FreshnessRule("canceled_items_report", 2, 4, column="modificationTime")
 
 
 def _errors(grades: DataFrame) -> list[str]:
@@ -79,10 +80,13 @@ def run_daily_refresh(
     report_rows = report_store.read()
     summary.append(("build_report", "pass", report_rows.count(), ""))
 
-    written_at = datetime.now(timezone.utc)
-    report_age = _errors(
-        grade_freshness({REPORT_FRESHNESS.source: with_load_time(report_rows)}, [REPORT_FRESHNESS], written_at)
+    # The written report's age is that of its newest file: list the files of
+    # its live commits (no file content is read).
+    files = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(*report_store.data_paths())
+        .select("modificationTime")
     )
+    report_age = _errors(grade_freshness({REPORT_FRESHNESS.source: files}, [REPORT_FRESHNESS], datetime.now(timezone.utc)))
     summary.append(("report_fresh", "error" if report_age else "pass", None, ""))
     if report_age:
         return blocked_after("report_fresh")
