@@ -76,3 +76,16 @@ def test_file_freshness_reads_file_times(spark, tmp_path):
     without = write_tables(spark, {}, str(tmp_path / "without"), no_files=("leads",))
     graded = {r["source"]: r for r in fact.source_file_freshness(spark, without).collect()}
     assert graded["leads"]["files"] == 0 and graded["leads"]["status"] == "error"
+
+
+def test_rows_carry_their_file_time(spark, tmp_path):
+    import os
+
+    from cancellens.sources.tables import read_table, with_load_time
+    from tests.tables import write_tables
+
+    root = write_tables(spark, {"sellers": [{"id": 1}, {"id": 2}]}, str(tmp_path / "t"))
+    stamp = datetime(2026, 8, 9, 12, 0, tzinfo=timezone.utc).timestamp()
+    os.utime(os.path.join(root, "sellers.parquet"), (stamp, stamp))
+    times = {r["file_loaded_at"] for r in with_load_time(read_table(spark, root, "sellers")).collect()}
+    assert times == {datetime(2026, 8, 9, 12, 0)}
