@@ -14,7 +14,8 @@ files without a marker are invisible, so a reader sees the table before or
 after a write, never part of one.  A write may carry a token (for example the
 day being loaded, or a streaming batch id); a second write with a committed
 token is skipped, which makes a stopped-and-restarted run add its rows once.
-One writer at a time is assumed.  File operations go through the Hadoop
+One writer at a time is assumed; a second writer that picks the same commit
+number is refused.  File operations go through the Hadoop
 FileSystem of the path, so the table may sit on any file system Spark reads.
 """
 
@@ -109,17 +110,30 @@ class CommittedTable:
     def read_staged(self, write_id: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/{write_id}")
 
+    def _next_seq(self) -> int:
+        folder = self._commit_dir()
+        if not self._fs.exists(folder):
+            return 0
+        numbers = [int(s.getPath().getName().split(".")[0]) for s in self._fs.listStatus(folder)]
+        return max(numbers) + 1 if numbers else 0
+
     def commit(self, write_id: str, kind: str = "append", token: str | None = None) -> int:
-        """Make a staged write visible; return its commit number."""
+        """Make a staged write visible; return its commit number.
+
+        The number is first claimed by creating ``<seq>.claim`` (an atomic
+        create-if-absent), so a second writer that picked the same number is
+        refused instead of committing beside the first.
+        """
         if kind not in ("append", "replace"):
             raise ValueError(kind)
-        seq = self.commits()[-1].seq + 1 if self.exists() else 0
         self._fs.mkdirs(self._commit_dir())
+        seq = self._next_seq()
+        if not self._fs.createNewFile(self._Path(f"{self.path}/_commits/{seq:010d}.claim")):
+            raise RuntimeError(f"commit {seq} of {self.path} was taken by another writer")
         marker = self._Path(
             f"{self.path}/_commits/{seq:010d}.{kind}.{write_id}.{_token_key(token)}.commit"
         )
-        if not self._fs.createNewFile(marker):
-            raise RuntimeError(f"commit {seq} of {self.path} was taken by another writer")
+        self._fs.createNewFile(marker)
         return seq
 
     def compact(self, rows: DataFrame | None = None, token: str | None = None) -> bool:
