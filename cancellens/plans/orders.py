@@ -125,13 +125,16 @@ def incremental_load(
     run_token: str | None = None,
     full: bool = False,
     stop_at: str | None = None,
+    compact_after: int | None = 30,
 ) -> bool:
     """Insert-only load of newly canceled orders into ``target``.
 
     Creates the table when it does not exist (or when ``full``), otherwise
     appends only order numbers absent from it.  The appended rows are
     committed at once; a run whose ``run_token`` was already committed is
-    skipped.  Returns whether anything was committed.
+    skipped.  When the table has more than ``compact_after`` live commits it
+    is rewritten as one, so reading it does not slow down with every daily
+    append.  Returns whether anything was committed.
     """
     table = canceled_orders_table(spark, target)
     if full or not table.exists():
@@ -139,7 +142,10 @@ def incremental_load(
     if run_token is not None and table.has_token(run_token):
         return False
     rows = new_cancellations(feed, extended, table.read())
-    return table.write(rows, kind="append", token=run_token, stop_at=stop_at)
+    written = table.write(rows, kind="append", token=run_token, stop_at=stop_at)
+    if written and compact_after is not None and len(table.live_commits()) > compact_after:
+        table.compact(token=None if run_token is None else f"compact-{run_token}")
+    return written
 
 
 def incremental_result(feed: DataFrame, extended: DataFrame, cutoff: int) -> DataFrame:

@@ -148,3 +148,19 @@ def test_stopped_run_restarts_to_the_same_table(spark, tmp_path, stop_at):
     orders.incremental_load(spark, f2, e2, stopped, run_token="day2")
     want = sorted(map(tuple, orders.canceled_orders_table(spark, clean).read().collect()), key=str)
     assert sorted(map(tuple, table.read().collect()), key=str) == want
+
+
+def test_many_daily_loads_are_compacted_without_changing_the_table(spark, tmp_path):
+    first, second = _load_case(spark, tmp_path)
+    f1, e1 = orders.read_feeds(spark, first)
+    f2, e2 = orders.read_feeds(spark, second)
+    plain, compacted = str(tmp_path / "plain"), str(tmp_path / "compacted")
+    for target, every in ((plain, None), (compacted, 2)):
+        orders.incremental_load(spark, f1, e1, target, run_token="d1", compact_after=every)
+        for day in ("d2", "d3", "d4"):
+            orders.incremental_load(spark, f2, e2, target, run_token=day, compact_after=every)
+    table = orders.canceled_orders_table(spark, compacted)
+    assert len(table.live_commits()) <= 2
+    want = sorted(map(tuple, orders.canceled_orders_table(spark, plain).read().collect()), key=str)
+    assert sorted(map(tuple, table.read().collect()), key=str) == want
+    assert not orders.incremental_load(spark, f2, e2, compacted, run_token="d3", compact_after=2)
