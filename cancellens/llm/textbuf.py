@@ -3,7 +3,7 @@
 A column of texts is one byte buffer with offsets.  Word boundaries and 64-bit
 word hashes are computed over that buffer in slices of whole documents, without
 a Python object per word.  Words are runs of bytes other than space and
-``\\t``..``\\r``, with A-Z lower-cased; a NULL text counts as an empty one.
+``\\t``..``\\r``, with A-Z read as a-z unless told otherwise; a NULL text counts as an empty one.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
-_BYTE_VALUE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+_BYTE_VALUE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+_FOLDED_VALUE = _BYTE_VALUE[_LOWER]
 
 
 @dataclass
@@ -84,7 +85,7 @@ class _Powers:
     def of(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < size:
             for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-                values = np.full(max(size, SLICE_BYTES + 1), base, np.uint64)
+                values = np.full(max(size, SLICE_BYTES + 2), base, np.uint64)
                 values[0] = 1
                 setattr(self, name, np.multiply.accumulate(values))
         return self.up[:size], self.down[:size]
@@ -93,8 +94,16 @@ class _Powers:
 _powers = _Powers()
 
 
-def words(part: Slice) -> Words:
-    """Find the words of a slice; a document border also ends a word."""
+def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, fold: bool = False) -> np.ndarray:
+    """64-bit hashes of byte spans; ``fold`` reads A-Z as a-z."""
+    up, down = _powers.of(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_FOLDED_VALUE if fold else _BYTE_VALUE)[data] * up[:-1], out=total[1:])
+    return mix((total[end] - total[begin]) * down[begin])
+
+
+def words(part: Slice, fold: bool = True, hashed: bool = True) -> Words:
+    """Find the words of a slice, with hashes if asked; a document border also ends a word."""
     data, starts = part.data, part.starts
     size = len(data)
     if not size:
@@ -110,10 +119,7 @@ def words(part: Slice) -> Words:
     opens[borders] = inside[borders]
     closes[borders - 1] = inside[borders - 1]
     begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _powers.of(size)
-    total = np.zeros(size + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up, out=total[1:])
-    hashes = mix((total[end] - total[begin]) * down[begin])
+    hashes = span_hashes(data, begin, end, fold) if hashed else np.zeros(0, np.uint64)
     bounds = np.searchsorted(begin, starts)
     per_doc = np.diff(bounds)
     return Words(begin, end, hashes, np.repeat(np.arange(len(per_doc)), per_doc), per_doc)
