@@ -161,21 +161,34 @@ def held_out(doc_id: str) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
 
 
-def classify(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT) -> DataFrame:
-    """(doc_id, held_out, score, predicted) of every document.
+def train(described: DataFrame, labels: DataFrame) -> Discriminant:
+    """Fit on the labelled rows of ``described`` that are not held out; ``labels`` is (doc_id, label)."""
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))
+    return fit(described.where(~held_out("doc_id")).join(known.where(~held_out("doc_id")), "doc_id"))
 
-    ``labels`` is (doc_id, label).  Documents held out by :func:`held_out` never train.
-    """
+
+def classify(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT) -> DataFrame:
+    """(doc_id, held_out, score, predicted) of every document."""
     described = stored(describe(docs), "text-statistics")
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"))
-    train = described.where(~held_out("doc_id")).join(known.where(~held_out("doc_id")), "doc_id")
-    model = fit(train)
-    return scored(described, model).select(
+    return scored(described, train(described, labels)).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score",
         (F.col("score") >= accept).cast("int").alias("predicted"),
     )
 
 
+def keep_accepted(docs: DataFrame, labels: DataFrame, accept: float = ACCEPT) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score is at least ``accept``."""
+    model = train(stored(describe(docs), "text-statistics"), labels)
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [model.score(statistics(part)) >= accept for part in slices(batch.column(place))]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0, bool), *good])))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document under ``root``, learned from its labels."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
