@@ -101,25 +101,51 @@ def describe(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> Da
     )
 
 
-def paired_groups(described: DataFrame, percent: int) -> DataFrame:
-    """(a, b) groups whose members may be similar enough."""
+def shared_prefixes(described: DataFrame) -> DataFrame:
+    """Prefix shingles that several groups have: shingle, group, size, place and sketch."""
     groups = described.where("n_shingles > 0").groupBy("group").agg(
         F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")
     )
     tokens = groups.select("group", "size", F.posexplode("prefix").alias("place", "shingle"))
     repeated = tokens.groupBy("shingle").count().where("count > 1").select("shingle")
-    kept = stored(tokens.join(repeated, "shingle").join(groups.select("group", "sketch"), "group"), "prefix-shingles")
-    a, b = (kept.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in kept.columns if c != "shingle")) for side in "ab")
-    apart = sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(_SKETCH_BITS // 64)), F.lit(0))
-    both, overlap = F.col("size_a") + F.col("size_b"), needed_overlap(F.col("size_a"), F.col("size_b"), percent)
-    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    possible = (
-        (F.col("group_a") < F.col("group_b"))
-        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        & (F.least("place_a", "place_b") + left >= overlap)
-        & (apart <= both - 2 * overlap)
+    return tokens.join(repeated, "shingle").join(groups.select("group", "sketch"), "group")
+
+
+def _possible(a: str, b: str, percent: int) -> Column:
+    """Whether two rows of :func:`shared_prefixes` may belong to linked sets."""
+    one, other = ({name: F.col(f"{side}.{name}") for name in ("size", "place", "sketch")} for side in (a, b))
+    overlap = needed_overlap(one["size"], other["size"], percent)
+    apart = sum(
+        (F.bit_count(F.get(one["sketch"], F.lit(i)).bitwiseXOR(F.get(other["sketch"], F.lit(i)))) for i in range(_SKETCH_BITS // 64)),
+        F.lit(0),
+    )
+    left = F.least(one["size"] - one["place"], other["size"] - other["place"])
+    return (
+        (100 * F.least(one["size"], other["size"]) >= percent * F.greatest(one["size"], other["size"]))
+        & (F.least(one["place"], other["place"]) + left >= overlap)
+        & (apart <= one["size"] + other["size"] - 2 * overlap)
     )
-    return a.join(b, "shingle").where(possible).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).distinct()
+
+
+def _leader_pairs(kept: DataFrame, percent: int) -> DataFrame:
+    """(a, b): each group with the one that has their shared shingle first, one row per shingle at most."""
+    leaders = kept.groupBy("shingle").agg(F.min(F.struct("place", "group", "size", "sketch")).alias("b"))
+    both = kept.select("shingle", F.struct("place", "group", "size", "sketch").alias("a")).join(leaders, "shingle")
+    return both.where((F.col("a.group") != F.col("b.group")) & _possible("a", "b", percent)).select(
+        F.col("a.group").alias("a"), F.col("b.group").alias("b")
+    ).distinct()
+
+
+def _remaining_pairs(kept: DataFrame, spread: DataFrame, percent: int) -> DataFrame:
+    """(a, b) groups that are not all in one component yet; ``spread`` is (group, low, high)."""
+    placed = kept.join(spread, "group")
+    open_shingles = placed.groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high")
+    rows = stored(placed.join(open_shingles.select("shingle"), "shingle"), "open-prefixes")
+    a, b = (rows.select("shingle", F.struct(*(c for c in rows.columns if c != "shingle")).alias(side)) for side in "ab")
+    together = F.least("a.low", "b.low") == F.greatest("a.high", "b.high")
+    return a.join(b, "shingle").where(
+        (F.col("a.group") < F.col("b.group")) & ~together & _possible("a", "b", percent)
+    ).select(F.col("a.group").alias("a"), F.col("b.group").alias("b")).distinct()
 
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -132,18 +158,10 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def linked(docs: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
-    """(a, b) representatives of different sets that are linked.
-
-    The representative of equal sets is their smallest document.
-    """
-    members = described.where("n_shingles > 0").groupBy("group", "digest").agg(F.min("doc_id").alias("node"))
-    a, b = members.select(F.col("group").alias("a"), F.col("node").alias("x")), members.select(F.col("group").alias("b"), F.col("node").alias("y"))
-    across = paired_groups(described, percent).join(a, "a").join(b, "b").select("x", "y")
-    within = a.join(b, F.col("a") == F.col("b")).where("x < y").select("x", "y")
-    pairs = stored(across.unionByName(within).select(F.col("x").alias("a"), F.col("y").alias("b")), "candidate-pairs")
+def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """(node, set): the sorted shingle hashes of the ``wanted`` (doc_id) documents."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
                 value, doc = shingles(words(part), size)
@@ -151,13 +169,41 @@ def linked(docs: DataFrame, described: DataFrame, size: int, percent: int) -> Da
                 own = [value[x:y].tobytes() for x, y in zip(bound, bound[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(part.rows)), pa.array(own, pa.binary())], ["node", "set"])
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(involved, "doc_id", "left_semi")
-    known = stored(texts.mapInArrow(sets, "node long, set binary"), "shingle-sets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
+    return texts.mapInArrow(run, "node long, set binary")
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The (a, b) documents of ``pairs`` that are linked, by comparing their whole sets."""
+    pairs = stored(pairs, "candidate-pairs")
+    known = stored(_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), size), "shingle-sets")
     compared = pairs.join(known.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a").join(
         known.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"
     )
-    return compared.mapInArrow(lambda batches: _similar(batches, percent), "a long, b long")
+    return stored(compared.mapInArrow(lambda batches: _similar(batches, percent), "a long, b long"), "links")
+
+
+def linked(docs: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b) links between representatives of different sets, enough to connect every component.
+
+    The representative of equal sets is their smallest document.  Groups are first
+    compared with one leader per shared shingle.  Only those that this leaves in
+    different components are then paired, so a large group of near copies takes a
+    few comparisons for each copy.
+    """
+    members = stored(
+        described.where("n_shingles > 0").groupBy("group", "digest").agg(F.min("doc_id").alias("node")), "group-members"
+    )
+    a, b = (members.select(F.col("group").alias(side), F.col("node").alias(node)) for side, node in (("a", "x"), ("b", "y")))
+    expanded = lambda groups: groups.join(a, "a").join(b, "b").select("x", "y")
+    named = lambda nodes: nodes.select(F.col("x").alias("a"), F.col("y").alias("b"))
+    kept = stored(shared_prefixes(described), "prefix-shingles")
+    within = a.join(b, F.col("a") == F.col("b")).where("x < y").select("x", "y")
+    first = _verified(docs, named(expanded(_leader_pairs(kept, percent)).unionByName(within)), size, percent)
+    spread = members.join(connected_components(first), "node", "left").groupBy("group").agg(
+        F.min(F.coalesce("component", "node")).alias("low"), F.max(F.coalesce("component", "node")).alias("high")
+    )
+    return first.unionByName(_verified(docs, named(expanded(_remaining_pairs(kept, spread, percent))), size, percent))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
