@@ -14,6 +14,8 @@ from __future__ import annotations
 import argparse
 from datetime import date, datetime, timezone
 
+from pyspark.sql import DataFrame
+
 from cancellens.session import build_session
 
 JOB_MODULES = ["orders", "report", "fact", "attribution", "metrics", "sellers", "history", "family", "estimates", "risk"]
@@ -30,6 +32,17 @@ def find_job(name: str):
     raise SystemExit(f"no job named {name}")
 
 
+#: Jobs whose error rows fail the run.
+GATES = ("source_freshness", "source_not_empty", "source_file_freshness")
+
+
+def fail_on_errors(grades: DataFrame) -> None:
+    """End the program with a failure when a row's status is ``error`` or ``blocked``."""
+    failed = grades.where(grades.status.isin("error", "blocked")).count()
+    if failed:
+        raise SystemExit(f"{failed} failed or blocked")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cancellens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -56,9 +69,13 @@ def main(argv: list[str] | None = None) -> None:
         as_of = datetime.fromisoformat(args.as_of) if args.as_of else datetime.now(timezone.utc)
         if as_of.tzinfo is None:
             as_of = as_of.replace(tzinfo=timezone.utc)
-        run_daily_refresh(spark, args.root, args.warehouse, run_date, as_of).show(truncate=False)
+        summary = run_daily_refresh(spark, args.root, args.warehouse, run_date, as_of)
+        summary.show(truncate=False)
+        fail_on_errors(summary)
     elif args.command == "job":
         find_job(args.name)(spark, args.root).write.mode("errorifexists").parquet(args.out)
+        if args.name in GATES:
+            fail_on_errors(spark.read.parquet(args.out))
     else:
         from cancellens.sources.tables import table_path
         from cancellens.streaming.upsert import start_upsert

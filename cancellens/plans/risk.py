@@ -25,7 +25,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,13 +139,18 @@ def cancellation_risk_model(spark: SparkSession, root: str, split: datetime = SP
     train = _with_seller_rate(train, rates, base)
     score = _with_seller_rate(score, rates, base)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    inputs = [f"{c}_idx" for c in CATEGORICAL] + [
+    # Used as numbers, most frequent value first, so that a feature may have any number of values.
+    ranks = SQLTransformer(
+        statement="SELECT *, " + ", ".join(f"{c}_idx + 0.0D AS {c}_rank" for c in CATEGORICAL) + " FROM __THIS__"
+    )
+    inputs = [f"{c}_rank" for c in CATEGORICAL] + [
         "has_parent", "placed_hour", "placed_weekday", *FEED_MONEY, "item_rows", "units", "item_value", "brands",
         "payment_rows", "mfr_ship_disc", "ret_ship_disc", "seller_rate", "seller_orders",
     ]
     model = Pipeline(
         stages=[
             *indexers,
+            ranks,
             VectorAssembler(inputCols=inputs, outputCol="features"),
             GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, maxBins=64, seed=seed),
         ]

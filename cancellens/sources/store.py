@@ -110,7 +110,8 @@ class CommittedTable:
     def read_staged(self, write_id: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/{write_id}")
 
-    def _next_seq(self) -> int:
+    def next_commit(self) -> int:
+        """The number that the next commit will have; numbers only grow."""
         folder = self._commit_dir()
         if not self._fs.exists(folder):
             return 0
@@ -127,7 +128,7 @@ class CommittedTable:
         if kind not in ("append", "replace"):
             raise ValueError(kind)
         self._fs.mkdirs(self._commit_dir())
-        seq = self._next_seq()
+        seq = self.next_commit()
         if not self._fs.createNewFile(self._Path(f"{self.path}/_commits/{seq:010d}.claim")):
             raise RuntimeError(f"commit {seq} of {self.path} was taken by another writer")
         marker = self._Path(

@@ -24,7 +24,7 @@ from cancellens.plans.orders import canceled_orders_cte, canceled_snapshots
 from cancellens.session import run_folder
 from cancellens.sources.store import CommittedTable
 from cancellens.sources.tables import table_path
-from cancellens.streaming.sources import table_stream, use_rocksdb_state
+from cancellens.streaming.sources import commit_batch, table_stream, use_rocksdb_state
 
 DELTA_SCHEMA = StructType([StructField("hour_micros", LongType()), StructField("delta", IntegerType())])
 STATE_SCHEMA = StructType([StructField("ordinal", LongType()), StructField("ts_micros", LongType())])
@@ -103,13 +103,14 @@ def start_hourly(
     deltas = hourly_deltas(table_stream(spark, feed_path, "order_feed", max_files_per_trigger))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), kind="append", token=f"batch-{batch_id}")
+        # A new stream reads the feed from its start, so its first batch replaces all counts.
+        stream = commit_batch(log, batch, batch_id, kind="append" if batch_id else "replace")
         # Fold the deltas into one row per hour now and then.
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             folded = log.read().groupBy("hour_micros").agg(
                 F.sum("delta").cast("int").alias("delta"), F.max("batch_id").alias("batch_id")
             )
-            log.compact(folded, token=f"compact-{batch_id}")
+            log.compact(folded, token=f"{stream}compact-{batch_id}")
 
     writer = deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(commit)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

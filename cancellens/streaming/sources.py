@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cancellens.schemas import INPUT_SCHEMAS
+from cancellens.sources.store import CommittedTable
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -31,3 +33,18 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB)
+
+
+def commit_batch(log: CommittedTable, batch: DataFrame, batch_id: int, kind: str = "append") -> str:
+    """Commit a micro-batch once, numbered by its commit; return the stream's own token prefix.
+
+    A stopped stream repeats its last batch.  When the table already has it, the batch
+    still runs, without output, since Spark must commit the state it updates.  Tokens
+    name the query of the checkpoint, so a stream with a new checkpoint is not taken
+    for an old one.
+    """
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    numbered = batch.withColumn("batch_id", F.lit(log.next_commit()).cast("bigint"))
+    if not log.write(numbered, kind=kind, token=f"{stream}-batch-{batch_id}"):
+        batch.write.format("noop").mode("overwrite").save()
+    return f"{stream}-"

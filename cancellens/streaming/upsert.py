@@ -21,7 +21,7 @@ from cancellens.schemas import CANCELED_ORDER_COLUMNS, CANCELED_ORDERS_SCHEMA, F
 from cancellens.session import run_folder
 from cancellens.sources.store import CommittedTable
 from cancellens.sources.tables import table_path
-from cancellens.streaming.sources import table_stream, use_rocksdb_state
+from cancellens.streaming.sources import commit_batch, table_stream, use_rocksdb_state
 
 LOG_SCHEMA = StructType([*CANCELED_ORDERS_SCHEMA.fields, StructField("has_order", LongType()), StructField("batch_id", LongType())])
 
@@ -91,11 +91,11 @@ def start_upsert(
     changes = flatten(best_rows(feed, extended))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), kind="append", token=f"batch-{batch_id}")
+        stream = commit_batch(log, batch, batch_id)
         # Fold the per-batch files into one row per order now and then, so
         # reading the table does not grow with the number of batches.
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            log.compact(newest_rows(log), token=f"compact-{batch_id}")
+            log.compact(newest_rows(log), token=f"{stream}compact-{batch_id}")
 
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

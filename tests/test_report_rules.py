@@ -217,3 +217,11 @@ def test_repeating_every_lookup_row_leaves_the_report_unchanged(spark, odd):
             table = pa.concat_tables([table, table])
         pq.write_table(table, f"{copy}/{name}.parquet")
     assert rows_of_spark(report.canceled_items_report(spark, copy)) == rows_of_spark(report.canceled_items_report(spark, odd))
+
+
+def test_region_rollup_has_a_total_without_franchised_items(spark, monkeypatch):
+    from cancellens.plans import metrics
+
+    schema = "franchiser_id string, region_primary string, region_secondary string, region_tertiary string, order_number long, item_id long"
+    monkeypatch.setattr(metrics, "_franchise", lambda spark, root: spark.createDataFrame([(None, None, None, None, 1, 1)], schema))
+    assert [tuple(r) for r in metrics.franchise_region_rollup(spark, "").collect()] == [(0, None, None, None, 0, 0)]

@@ -52,7 +52,7 @@ def test_a_second_writer_cannot_take_the_same_commit(spark, tmp_path):
     first, second = a.stage(_df(spark, 1)), b.stage(_df(spark, 2))
     a.commit(first)
     # b picked its commit number before a committed: simulate by forcing the same number.
-    b._next_seq = lambda: 0
+    b.next_commit = lambda: 0
     with pytest.raises(RuntimeError):
         b.commit(second)
     assert _values(a) == [1]

@@ -69,6 +69,41 @@ def test_stream_restart_picks_up_new_files_without_duplicates(spark, odd):
     assert _sorted(got) == _sorted(orders.canceled_orders(spark, odd))
 
 
+def test_streams_recover_after_a_stop_between_both_commits(spark, odd):
+    work = tempfile.mkdtemp(prefix="recover-")
+    feed_dir, ext_dir = f"{work}/feed", f"{work}/extended"
+    parts = _split(f"{odd}/order_feed.parquet", f"{work}/parts", 2, seed=8)
+    _split(f"{odd}/order_extended.parquet", ext_dir, 1, seed=9)
+    os.makedirs(feed_dir)
+    starts = {
+        "table": lambda: upsert.start_upsert(spark, feed_dir, ext_dir, f"{work}/table", f"{work}/table-ckpt"),
+        "hours": lambda: hourly.start_hourly(spark, feed_dir, f"{work}/hours", f"{work}/hours-ckpt"),
+    }
+    logs = {}
+    for part in parts:
+        os.link(part, os.path.join(feed_dir, os.path.basename(part)))
+        for name, start in starts.items():
+            query, logs[name] = start()
+            query.awaitTermination()
+            # As if the process had ended before Spark marked its last batch as done.
+            commits = f"{work}/{name}-ckpt/commits"
+            last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+            os.remove(f"{commits}/{last}")
+            os.remove(f"{commits}/.{last}.crc")
+    want = orders.canceled_orders(spark, odd)
+    assert _sorted(upsert.current_table(logs["table"])) == _sorted(want)
+    hours = hourly.hourly_counts(logs["hours"]).agg(F.sum("canceled_orders")).first()[0]
+    assert hours == want.where(F.col("order_number").isNotNull()).count()
+
+    # A new checkpoint on the same tables reads the feed from its start.
+    query, log = upsert.start_upsert(spark, feed_dir, ext_dir, f"{work}/table", f"{work}/new-ckpt")
+    query.awaitTermination()
+    assert _sorted(upsert.current_table(log)) == _sorted(want)
+    query, log = hourly.start_hourly(spark, feed_dir, f"{work}/hours", f"{work}/new-hours-ckpt")
+    query.awaitTermination()
+    assert hourly.hourly_counts(log).agg(F.sum("canceled_orders")).first()[0] == hours
+
+
 def test_hourly_stream_moves_orders_when_earlier_snapshots_arrive(spark, odd):
     work = tempfile.mkdtemp(prefix="hourly-")
     feed_dir = f"{work}/feed"
