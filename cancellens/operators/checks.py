@@ -1,9 +1,10 @@
 """Declarative data tests, evaluated as Spark aggregates.
 
 A rule names a column, a test and a severity.  ``run_checks`` evaluates every
-rule of a table in **one** aggregate pass (all tests but ``unique`` reduce to
-``count_if`` or a distinct count), plus one grouped count per ``unique`` rule,
-and returns one row per rule::
+rule of a table but ``unique`` in **one** pass, and each ``unique`` rule by a
+grouped count.  The pass counts rows within each combination of the columns that
+have a list of accepted values; distinct values are then counted over those few
+groups, not over the rows.  It returns one row per rule::
 
     column_name, check, severity, failures, status
 
@@ -62,14 +63,13 @@ def positive(column: str, severity: str = "error") -> Rule:
     return Rule(column, "positive", severity)
 
 
-def _failures(rule: Rule) -> Column:
+def _in_group(rule: Rule) -> Column:
+    """Rows of a group that count for ``rule``."""
     c = F.col(rule.column)
     if rule.check == "not_empty":
-        return F.when(F.count(F.lit(1)) == 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+        return F.count(F.lit(1))
     if rule.check == "not_null":
         return F.count_if(c.isNull())
-    if rule.check == "accepted_values":
-        return F.count_distinct(F.when(~c.isin(*rule.values), c)).cast("bigint")
     if rule.check == "non_negative":
         return F.count_if(c < 0)
     if rule.check == "positive":
@@ -77,6 +77,15 @@ def _failures(rule: Rule) -> Column:
     raise ValueError(f"unknown check {rule.check}")
 
 
+def _failures(rule: Rule, counted: str) -> Column:
+    """Failures of ``rule`` over all groups, from its column ``counted`` in each."""
+    if rule.check == "accepted_values":
+        c = F.col(rule.column)
+        return F.count_distinct(F.when(~c.isin(*rule.values), c))
+    rows = F.coalesce(F.sum(counted), F.lit(0))
+    return F.when(rows == 0, 1).otherwise(0) if rule.check == "not_empty" else rows
+
+
 def _graded(failures: Column, severity: Column) -> Column:
     return F.when(failures == 0, F.lit("pass")).otherwise(severity)
 
@@ -87,7 +96,10 @@ def run_checks(df: DataFrame, rules: list[Rule]) -> DataFrame:
     parts: list[DataFrame] = []
     simple = [r for r in rules if r.check != "unique"]
     if simple:
-        counts = df.agg(*[_failures(r).alias(f"f{i}") for i, r in enumerate(simple)])
+        listed = sorted({r.column for r in simple if r.check == "accepted_values"})
+        counted = [_in_group(r).alias(f"n{i}") for i, r in enumerate(simple) if r.check != "accepted_values"]
+        groups = df.groupBy(*listed).agg(*(counted or [F.count(F.lit(1))]))
+        counts = groups.agg(*[_failures(r, f"n{i}").alias(f"f{i}") for i, r in enumerate(simple)])
         rows = F.explode(
             F.array(
                 *[

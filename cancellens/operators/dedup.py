@@ -39,14 +39,18 @@ def _pick(
     order: Sequence[Column | list[Column]],
     payload: Sequence[str],
     agg,
+    prefixes: Sequence[int] = (),
 ) -> DataFrame:
     flat: list[Column] = []
     for item in order:
         flat.extend(item if isinstance(item, list) else [item])
     fields = [c.alias(f"__k{i}") for i, c in enumerate(flat)]
-    fields += [F.col(name).alias(name) for name in payload]
-    picked = df.groupBy(*keys).agg(agg(F.struct(*fields)).alias("__row"))
-    return picked.select(*keys, *[F.col(f"__row.{name}").alias(name) for name in payload])
+    ends = [*prefixes, len(payload)]
+    picked = df.groupBy(*keys).agg(*[agg(F.struct(*fields, *payload[:end])).alias(f"__row{end}") for end in ends])
+    shortest = [next(end for end in ends if place < end) for place in range(len(payload))]
+    return picked.select(
+        *keys, *[F.col(f"__row{end}.{name}").alias(name) for end, name in zip(shortest, payload, strict=True)]
+    )
 
 
 def first_per_key(
@@ -54,12 +58,18 @@ def first_per_key(
     keys: Sequence[str],
     order: Sequence[Column | list[Column]],
     payload: Sequence[str],
+    prefixes: Sequence[int] = (),
 ) -> DataFrame:
     """One row per ``keys``: the payload of the row that sorts first by ``order``.
 
     NULL keys form one group, as in SQL ``GROUP BY``.
+
+    Spark reads the whole payload even if a later step uses one column of it.  With
+    ``prefixes`` (ascending lengths) the first columns of the payload are also picked on
+    their own, and Spark drops the picks that nobody uses, columns and all.  Every pick is
+    of the same row: the start of the smallest row is the smallest start.
     """
-    return _pick(df, keys, order, payload, F.min)
+    return _pick(df, keys, order, payload, F.min, prefixes)
 
 
 def last_per_key(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancellens.functions.columns import money_or_zero
-from cancellens.plans.orders import canceled_orders
+from cancellens.plans.orders import canceled_orders, cancellations
 from cancellens.plans.report import (
     ATTRIBUTED_CTE,
     CANCELED_ITEMS_REPORT_SQL,
@@ -45,7 +45,7 @@ from cancellens.sources.tables import read_table
 
 def _reported(spark: SparkSession, root: str) -> DataFrame:
     return reported_orders(
-        canceled_orders(spark, root), read_table(spark, root, "sellers"), read_table(spark, root, "order_items")
+        cancellations(spark, root), read_table(spark, root, "sellers"), read_table(spark, root, "order_items")
     )
 
 
@@ -227,7 +227,7 @@ def order_geography_and_payment(spark: SparkSession, root: str) -> DataFrame:
 
 def report_exclusions(spark: SparkSession, root: str) -> DataFrame:
     """Canceled orders that never reach the report, with the first reason."""
-    orders = canceled_orders(spark, root).where(F.col("order_number").isNotNull())
+    orders = cancellations(spark, root).where(F.col("order_number").isNotNull())
     sellers = _t(spark, root, "sellers").select(F.col("id").alias("s_id"), F.col("is_test_account").alias("s_flag"))
     with_items = (
         _t(spark, root, "order_items")

@@ -18,7 +18,7 @@ from cancellens.operators.dedup import first_per_key
 from cancellens.plans.orders import (
     INCREMENTAL_CUTOFF,
     build_canceled_orders,
-    canceled_orders,
+    cancellations,
     canceled_orders_cte,
     fee_snapshots,
     incremental_result,
@@ -54,7 +54,7 @@ def order_current_state(spark: SparkSession, root: str) -> DataFrame:
 
 def post_cancel_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Canceled orders whose total changed after the first cancellation."""
-    first = canceled_orders(spark, root).where(F.col("order_number").isNotNull()).select(
+    first = cancellations(spark, root).where(F.col("order_number").isNotNull()).select(
         "order_number", F.col("total_amount").alias("first_cancel_total")
     )
     latest = latest_states(_feed(spark, root)).select(
@@ -116,7 +116,7 @@ def status_transition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def reinstated_orders(spark: SparkSession, root: str) -> DataFrame:
     """Canceled orders that a later snapshot shows active again."""
-    first = canceled_orders(spark, root, keep_ordinal=True).where(F.col("order_number").isNotNull()).select(
+    first = cancellations(spark, root).where(F.col("order_number").isNotNull()).select(
         "order_number", F.col("updated_ts").alias("canceled_at"), F.col("ordinal").alias("c_ordinal")
     )
     feed = _feed(spark, root).where(F.col("updated_ts").isNotNull() & F.col("order_number").isNotNull()).select(

@@ -32,7 +32,7 @@ from cancellens.plans.attribution import (
     geography_rows,
     order_type_pairs,
 )
-from cancellens.plans.orders import canceled_orders, canceled_orders_cte
+from cancellens.plans.orders import canceled_orders_cte, cancellations
 from cancellens.plans.report import ATTRIBUTED_CTE, REPORTED_CTE, read_inputs
 from cancellens.sources.tables import read_table
 
@@ -63,8 +63,8 @@ def own_channel_products(reported: DataFrame, channels: DataFrame) -> DataFrame:
 def _items_of_reported(spark: SparkSession, root: str, reported: DataFrame | None = None) -> DataFrame:
     """Distinct order_items rows with an id, of reported orders."""
     reported = reported if reported is not None else _reported(spark, root)
-    items = read_table(spark, root, "order_items").where(F.col("id").isNotNull()).distinct()
-    return items.join(reported.select("order_number"), "order_number", "left_semi")
+    items = read_table(spark, root, "order_items").where(F.col("id").isNotNull())
+    return items.join(reported.select("order_number"), "order_number", "left_semi").distinct()
 
 
 def _money_sum(c: str) -> F.Column:
@@ -95,7 +95,7 @@ def cancellation_rate_by_seller(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("orders_seen"))
     )
     canceled = (
-        canceled_orders(spark, root)
+        cancellations(spark, root)
         .where(F.col("customer_id").isNotNull() & F.col("order_number").isNotNull())
         .groupBy(F.col("customer_id").alias("c_customer_id"))
         .agg(F.count_distinct("order_number").alias("orders_canceled"))
@@ -130,7 +130,7 @@ def cancellation_rate_by_channel_product(spark: SparkSession, root: str) -> Data
         )
 
     seen = per_product(read_table(spark, root, "order_feed"), "orders_seen")
-    canceled = per_product(canceled_orders(spark, root), "orders_canceled")
+    canceled = per_product(cancellations(spark, root), "orders_canceled")
     rows = null_safe_join(seen, canceled, ["channel_product"], "left")
     got = F.coalesce(F.col("orders_canceled"), F.lit(0)).cast("bigint")
     return rows.select(
@@ -262,6 +262,16 @@ def _franchise(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _values_of_canceled_items(spark: SparkSession, root: str) -> DataFrame:
+    """Price and quantity of each distinct row of an item that some reported order has.
+
+    An id that comes back under another order keeps both rows.
+    """
+    items = read_table(spark, root, "order_items").where(F.col("id").isNotNull())
+    canceled = items.join(_reported(spark, root).select("order_number"), "order_number", "left_semi").select("id")
+    return items.join(canceled, "id", "left_semi").distinct().select(F.col("id").alias("v_id"), "price", "quantity")
+
+
 def franchiser_canceled_value(spark: SparkSession, root: str) -> DataFrame:
     """Canceled items and value per franchiser whose brand the item carries.
 
@@ -272,12 +282,7 @@ def franchiser_canceled_value(spark: SparkSession, root: str) -> DataFrame:
     counts = rows.groupBy(*keys).agg(
         F.count_distinct("order_number").alias("orders"), F.count_distinct("item_id").alias("items")
     )
-    item_rows = (
-        read_table(spark, root, "order_items")
-        .where(F.col("id").isNotNull())
-        .distinct()
-        .select(F.col("id").alias("v_id"), "price", "quantity")
-    )
+    item_rows = _values_of_canceled_items(spark, root)
     value = (
         rows.select(*keys, "item_id")
         .distinct()
@@ -305,12 +310,7 @@ def canceled_value_by_franchiser_month(spark: SparkSession, root: str) -> DataFr
     counts = rows.groupBy(*keys).agg(
         F.count_distinct("order_number").alias("orders"), F.count_distinct("item_id").alias("items")
     )
-    item_rows = (
-        read_table(spark, root, "order_items")
-        .where(F.col("id").isNotNull())
-        .distinct()
-        .select(F.col("id").alias("v_id"), "price", "quantity")
-    )
+    item_rows = _values_of_canceled_items(spark, root)
     value = (
         rows.select(*keys, "item_id").distinct()
         .join(item_rows, F.col("item_id") == F.col("v_id"))
@@ -380,6 +380,7 @@ def discount_funding_split(spark: SparkSession, root: str) -> DataFrame:
     zero = F.lit(0)
     ship = (
         read_table(spark, root, "order_payments")
+        .join(reported.select("order_number"), "order_number", "left_semi")
         .distinct()
         .groupBy(F.col("order_number").alias("s_on"))
         .agg(
@@ -388,9 +389,7 @@ def discount_funding_split(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     item = (
-        read_table(spark, root, "order_items")
-        .where(F.col("id").isNotNull())
-        .distinct()
+        _items_of_reported(spark, root, reported)
         .groupBy(F.col("order_number").alias("i_on"))
         .agg(
             F.sum(F.coalesce(F.col("manufacturer_item_discount_amount"), zero)).alias("i_m"),
@@ -617,7 +616,8 @@ def cancellations_pivot_channel_month(spark: SparkSession, root: str) -> DataFra
     ct = F.col("channel_type")
     other = ct.isNull() | ~ct.isin(*ACCEPTED_CHANNEL_TYPES)
     return rows.groupBy("month").agg(
-        *[F.count_distinct(F.when(ct == value, F.col("order_number"))).alias(name) for value, name in PIVOT_COLUMNS],
+        # An order has each type once at most, but may have several other types.
+        *[F.count_if(ct == value).alias(name) for value, name in PIVOT_COLUMNS],
         F.count_distinct(F.when(other, F.col("order_number"))).alias("other"),
     )
 

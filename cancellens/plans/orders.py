@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from cancellens.functions.columns import eligible_source, snapshot_ordinal
 from cancellens.operators.dedup import first_per_key, nulls_last
-from cancellens.schemas import CANCELED_ORDER_COLUMNS, CANCELED_ORDERS_SCHEMA, FEE_COLUMNS, ORDER_COLUMNS
+from cancellens.schemas import (
+    CANCELED_ORDER_COLUMNS,
+    CANCELED_ORDERS_SCHEMA,
+    FEE_COLUMNS,
+    OFTEN_READ,
+    ORDER_COLUMNS,
+    TIE_COLUMNS,
+)
 from cancellens.session import run_folder
 from cancellens.sources.store import CommittedTable
 from cancellens.sources.tables import read_table
@@ -45,13 +52,17 @@ def fee_snapshots(order_extended: DataFrame) -> DataFrame:
     )
 
 
-def first_cancellations(snapshots: DataFrame) -> DataFrame:
-    """The first canceled snapshot of each order (NULL numbers form one group)."""
+def first_cancellations(snapshots: DataFrame, few_columns: bool = False) -> DataFrame:
+    """The first canceled snapshot of each order (NULL numbers form one group).
+
+    ``few_columns`` suits jobs that use few of its columns: the others are then not read.
+    """
     return first_per_key(
         snapshots,
         [KEY],
         [F.col("ordinal"), nulls_last("updated_ts")],
-        [*ORDER_COLUMNS[1:], "ordinal"],
+        ["ordinal", *TIE_COLUMNS],
+        [1 + OFTEN_READ, len(TIE_COLUMNS)] if few_columns else [],
     )
 
 
@@ -65,28 +76,37 @@ def first_fees(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def build_canceled_orders(order_feed: DataFrame, order_extended: DataFrame, keep_ordinal: bool = False) -> DataFrame:
-    """The canceled-orders table over the given snapshot rows (not written).
+def build_canceled_orders(order_feed: DataFrame, order_extended: DataFrame) -> DataFrame:
+    """The canceled-orders table over the given snapshot rows (not written)."""
+    orders = first_cancellations(canceled_snapshots(order_feed))
+    return with_fees(orders, order_extended).select(*CANCELED_ORDER_COLUMNS)
+
+
+def with_fees(orders: DataFrame, order_extended: DataFrame) -> DataFrame:
+    """Add the fee columns to ``orders``.
 
-    ``keep_ordinal`` also returns the chosen snapshot's ordinal, for jobs that
-    compare it with later snapshots.
+    Both sides are grouped by order_number, so the join reuses that partitioning; a NULL
+    order number finds no fees.
     """
-    orders = first_cancellations(canceled_snapshots(order_feed))
-    fees = first_fees(fee_snapshots(order_extended))
-    # Both sides are grouped by order_number, so the join reuses that
-    # partitioning; a NULL order number finds no fees.
-    extra = ["ordinal"] if keep_ordinal else []
-    return orders.join(fees, KEY, "left").select(*CANCELED_ORDER_COLUMNS, *extra)
+    return orders.join(first_fees(fee_snapshots(order_extended)), KEY, "left")
 
 
 def read_feeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "order_feed"), read_table(spark, root, "order_extended")
 
 
-def canceled_orders(spark: SparkSession, root: str, keep_ordinal: bool = False) -> DataFrame:
+def canceled_orders(spark: SparkSession, root: str) -> DataFrame:
     """Canceled-orders table over all snapshots under ``root`` (not written)."""
     feed, extended = read_feeds(spark, root)
-    return build_canceled_orders(feed, extended, keep_ordinal)
+    return build_canceled_orders(feed, extended)
+
+
+def cancellations(spark: SparkSession, root: str) -> DataFrame:
+    """The canceled orders under ``root`` without their fees, with the snapshot's ordinal.
+
+    For jobs that use some of the columns: only those are read, and not the fees' table.
+    """
+    return first_cancellations(canceled_snapshots(read_table(spark, root, "order_feed")), few_columns=True)
 
 
 # ---- writing the table -----------------------------------------------------
@@ -106,15 +126,15 @@ def full_refresh(spark: SparkSession, feed: DataFrame, extended: DataFrame, targ
 def new_cancellations(feed: DataFrame, extended: DataFrame, loaded: DataFrame) -> DataFrame:
     """Canceled orders whose number is not in ``loaded``.
 
-    Both feeds are cut to unseen order numbers *before* picking first rows;
-    that is safe because the cut key is the grouping key, and it keeps the
-    incremental run's work proportional to new orders.  A NULL order number
-    matches nothing, so it is always new.
+    First rows are picked before loaded numbers are taken out, so each task
+    sends one row per order, and one for all NULL numbers.  A NULL number
+    matches nothing, so it is always new.  Fees are picked for the new orders only.
     """
     keys = loaded.select(KEY).where(F.col(KEY).isNotNull())
-    return build_canceled_orders(
-        feed.join(keys, KEY, "left_anti"), extended.join(keys, KEY, "left_anti")
-    )
+    snapshots = canceled_snapshots(feed)
+    new = first_cancellations(snapshots).join(keys, KEY, "left_anti")
+    new_keys = snapshots.select(KEY).distinct().join(keys, KEY, "left_anti")
+    return with_fees(new, extended.join(new_keys, KEY, "left_semi")).select(*CANCELED_ORDER_COLUMNS)
 
 
 def incremental_load(
@@ -211,7 +231,7 @@ def canceled_orders_resume_after_stop(spark: SparkSession, root: str, cutoff: in
 
 def canceled_orders_cte(name: str = "canceled_orders", feed: str = "order_feed", extended: str = "order_extended") -> str:
     """SQL common-table expressions that define ``name`` as the canceled-orders table."""
-    feed_ties = ", ".join(f"{c} ASC NULLS FIRST" for c in ORDER_COLUMNS[1:])
+    feed_ties = ", ".join(f"{c} ASC NULLS FIRST" for c in TIE_COLUMNS)
     columns = ", ".join(f"f.{c}" for c in ORDER_COLUMNS)
     return f"""
 {name}_feed AS (

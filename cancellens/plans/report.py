@@ -66,15 +66,6 @@ def reported_orders(orders: DataFrame, sellers: DataFrame, order_items: DataFram
     return rows.join(items_with_id(order_items).select("order_number"), "order_number", "left_semi")
 
 
-def reported_canceled_orders(spark: SparkSession, root: str) -> DataFrame:
-    """The reported orders under ``root`` with their canceled-orders columns."""
-    return reported_orders(
-        canceled_orders(spark, root),
-        read_table(spark, root, "sellers"),
-        read_table(spark, root, "order_items"),
-    )
-
-
 # ---- lookups ------------------------------------------------------------------
 
 CHANNEL_COLUMNS = ["hash", "customer_id", "product", "name", "domain", "install_url", "tier"]

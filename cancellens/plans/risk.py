@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from cancellens.functions.columns import snapshot_ordinal
 from cancellens.operators.dedup import first_per_key, nulls_last
-from cancellens.plans.orders import canceled_orders
+from cancellens.plans.orders import cancellations
 from cancellens.schemas import FEED_MONEY
 from cancellens.sources.tables import read_table
 
@@ -79,7 +79,7 @@ def order_features(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     canceled = (
-        canceled_orders(spark, root)
+        cancellations(spark, root)
         .where(F.col("order_number").isNotNull())
         .select(F.col("order_number").alias("k_on"))
         .withColumn("label", F.lit(1.0))

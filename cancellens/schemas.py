@@ -119,6 +119,13 @@ ORDER_COLUMNS = [
     "shipping_address_id",
     *FEED_MONEY,
 ]
+# The same columns but the key, in the order that breaks ties between snapshots:
+# what most jobs need comes first, free text last, so that a job can leave the
+# tail unread and still pick the same snapshot.
+TIE_COLUMNS = ["customer_id", "updated_ts", "product_hash", "placed_ts", "total_amount"]
+OFTEN_READ = len(TIE_COLUMNS)
+TIE_COLUMNS += [c for c in ORDER_COLUMNS[1:] if c not in [*TIE_COLUMNS, "buyer_comments"]] + ["buyer_comments"]
+
 FEE_COLUMNS = ["retail_delivery_fee", "shipping_insurance_amount"]
 CANCELED_ORDER_COLUMNS = ORDER_COLUMNS + FEE_COLUMNS
 CANCELED_ORDER_MONEY = FEED_MONEY + FEE_COLUMNS

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cancellens.plans.orders import CANCELED_ORDERS_SQL, canceled_snapshots, fee_snapshots
-from cancellens.schemas import CANCELED_ORDER_COLUMNS, CANCELED_ORDERS_SCHEMA, FEE_COLUMNS, ORDER_COLUMNS
+from cancellens.schemas import CANCELED_ORDER_COLUMNS, CANCELED_ORDERS_SCHEMA, FEE_COLUMNS, ORDER_COLUMNS, TIE_COLUMNS
 from cancellens.session import run_folder
 from cancellens.sources.store import CommittedTable
 from cancellens.sources.tables import table_path
@@ -36,7 +36,7 @@ def _ranked(columns: list[str]) -> F.Column:
 
 def best_rows(feed: DataFrame, extended: DataFrame) -> DataFrame:
     """Streaming (or batch) best canceled snapshot and fee row per order."""
-    cand = canceled_snapshots(feed).select("order_number", _ranked(ORDER_COLUMNS[1:]).alias("cand"))
+    cand = canceled_snapshots(feed).select("order_number", _ranked(TIE_COLUMNS).alias("cand"))
     # A NULL order number matches no fee row, as in the batch join.
     fee = (
         fee_snapshots(extended)

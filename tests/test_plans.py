@@ -27,6 +27,39 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     assert "ReadSchema: struct<order_number:bigint,retail_delivery_fee:decimal(19,2),shipping_insurance_amount:decimal(19,2),placed_ts" in text
 
 
+def test_jobs_read_only_the_feed_columns_they_use(spark, sf0001):
+    from cancellens.plans import metrics
+
+    for job in (metrics.cancellations_by_channel_day, metrics.cancellation_rate_by_seller):
+        text = _formatted(job(spark, sf0001))
+        assert "buyer_comments" not in text and "order_currency" not in text and "retail_delivery_fee" not in text
+
+
+def test_data_tests_do_not_copy_rows(spark, sf0001):
+    from cancellens.operators.checks import accepted_values, not_null, run_checks
+
+    feed = spark.read.parquet(f"{sf0001}/order_feed.parquet")
+    plan = _formatted(run_checks(feed, [accepted_values("type", ["ORDER"]), accepted_values("order_status", ["Placed"]), not_null("placed_ts")]))
+    tree = plan.split("\n\n")[0]
+    # Rows of the plan run from the result down to the scan: the copies are made of grouped rows.
+    assert tree.index("Expand") < tree.index("Exchange", tree.index("Expand")) < tree.index("Scan parquet")
+
+
+def test_items_are_cut_to_canceled_orders_before_repeats_are_removed(spark, sf0001):
+    from cancellens.plans import metrics
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = metrics.cancellations_by_vehicle(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Join LeftSemi" in plan
+    # Only the removal of repeated rows groups by every column, this one included.
+    repeats = next(line for line in plan.splitlines() if "Aggregate [" in line and "core_charge#" in line)
+    assert plan.index(repeats) < plan.index("Join LeftSemi")
+
+
 def test_report_has_no_python_and_one_brand_join(spark, sf0001):
     plan = _plan(report.canceled_items_report(spark, sf0001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
