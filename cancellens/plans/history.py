@@ -278,15 +278,22 @@ def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return summary, quarantine, passed
 
 
-def feed_snapshot_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Validate the feed, write the quarantine table, and return the rule summary."""
-    feed = _feed(spark, root)
-    summary, quarantine, _passed = validate_feed(feed)
-    table = CommittedTable(spark, run_folder(spark, "feed-quarantine"), quarantine.schema)
-    table.write(quarantine, kind="replace")
+def store_validated(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:
+    """Split ``feed`` into committed tables ``passed`` and ``quarantine`` under ``target``; return the rule summary.
+
+    Loads then read ``passed``, whose rows and columns are those of the feed.
+    """
+    summary, quarantine, passed = validate_feed(feed)
+    for name, rows in (("quarantine", quarantine), ("passed", passed)):
+        CommittedTable(spark, f"{target}/{name}", rows.schema).write(rows, kind="replace")
     return summary
 
 
+def feed_snapshot_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the feed, write its passed and quarantined rows as tables, and return the rule summary."""
+    return store_validated(spark, _feed(spark, root), run_folder(spark, "validated-feed"))
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------------
 
 _ORDINAL = "CAST(partition_0 || partition_1 || partition_2 AS BIGINT)"

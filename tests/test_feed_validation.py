@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from cancellens.plans import history
+from cancellens.sources.store import CommittedTable
 from cancellens.sources.tables import read_table
 from tests.tables import money, snapshot, write_tables
 
@@ -39,3 +40,13 @@ def test_empty_feed_reports_every_rule(spark):
     assert {r["rule"]: (r["failing_rows"], r["table_rows"]) for r in summary.collect()} == {
         name: (0, 0) for name in [*history.ROW_RULES, "repeated_row"]
     }
+
+
+def test_passed_rows_are_stored_for_the_load(spark, tmp_path):
+    good = snapshot(1, folder=("2026", "03", "01"))
+    root = write_tables(spark, {"order_feed": [good, good, snapshot(2, folder=("2026", "3", "01"))]})
+    feed = read_table(spark, root, "order_feed")
+    history.store_validated(spark, feed, str(tmp_path))
+    passed = CommittedTable(spark, f"{tmp_path}/passed", feed.schema).read()
+    assert passed.collect() == feed.where("order_number = 1").collect()
+    assert CommittedTable(spark, f"{tmp_path}/quarantine", None).exists()
