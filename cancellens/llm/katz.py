@@ -1,24 +1,23 @@
-"""Katz backoff language model over word bigrams.
+"""Katz backoff language model over word n-grams.
 
-Counts are Good-Turing discounted.  The most frequent words have bigrams of their
-own; all others share one class there and are told apart by their unigram share, so
-that the probabilities of all known words and of one unknown word add up to one after
-every context.  The bigram table is bounded by the square of the vocabulary; the word
-counts grow with the corpus and stay in a table partitioned by word hash.
+Every n-gram of every word is counted, rare ones included.  Counts are summed within
+each task, then in tables partitioned by the hashes of context and continuation, and
+documents find the probabilities of their n-grams by a join; nothing that grows with
+the corpus is collected or broadcast.
 
-The probability of a word after a context is its discounted bigram share when the
-bigram occurs often enough, and otherwise the context's backoff weight times its
-unigram probability.
+Seen n-grams keep a Good-Turing share of their count.  What a context has left goes to
+all other words, in proportion to their probability after the context without its
+first word.  Words that training lacks count as one unknown word.
 
-Words are compared by 64-bit hashes.  Each text ends in an end token, which also is
-the context of its first word; a NULL or empty text has only that.  Repeated rows
-train and are scored as often as they occur, but rows with equal ids share one result.
+Words and n-grams are compared by 64-bit hashes.  Each text ends in an end token and
+begins after end tokens; a NULL or empty text has only the one at its end.  Repeated
+rows train and are scored as often as they occur, but rows with equal ids share one
+result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +27,17 @@ from pyspark.sql import functions as F
 from cancellens.llm.storage import stored
 from cancellens.llm.textbuf import Words, slices, words
 
-VOCABULARY = 2047
+ORDER = 3
 #: Counts above this are taken as they are.
 RELIABLE = 5
-#: Rarer bigrams are left to the backoff.
-LEAST_BIGRAM = 2
 
 #: Occurrences summed at once.
 _TOGETHER = 4_000_000
 
 _END = np.uint64(0x5EED0FE2D)
+#: What a context that leaves nothing to other words gives up for them.
+_GIVEN_UP = 0.01
+_NOTHING = 1e-9
 
 
 def held_out(doc_id: str) -> Column:
@@ -51,242 +51,183 @@ def _tokens(found: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.hash, ends, _END), np.insert(found.doc, ends, np.arange(len(ends)))
 
 
-def discounts(occurring: dict[int, int], least: int = 1) -> np.ndarray:
+def _turn(n: int) -> int:
+    """Bits by which contexts of n-grams are rotated; other ones for each n, or inner words would cancel out."""
+    return 13 * n % 64
+
+
+def _joined(context: np.ndarray, rest: np.ndarray, n: int) -> np.ndarray:
+    """Keys of n-grams, from those of their first and of their last n - 1 words."""
+    turn = np.uint64(_turn(n))
+    return (context << turn | context >> (np.uint64(64) - turn)) ^ rest
+
+
+def _joined_column(n: int) -> Column:
+    """The same as :func:`_joined`, of the columns ``context`` and ``rest``."""
+    turned = F.shiftleft("context", _turn(n)).bitwiseOR(F.shiftrightunsigned("context", 64 - _turn(n)))
+    return turned.bitwiseXOR(F.col("rest"))
+
+
+def _ngrams(found: Words, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of the n-gram that ends in each token: its key, its context, its last n - 1 words, and the document."""
+    key, doc = _tokens(found)
+    first = np.r_[True, doc[1:] != doc[:-1]]
+    context, rest, before = np.zeros_like(key), key, np.array([_END])
+    for n in range(2, order + 1):
+        rest, context = key, np.where(first, before, np.roll(key, 1))
+        key, before = _joined(context, rest, n), _joined(before, before, n)
+    return key, context, rest, doc
+
+
+def discounts(occurring: dict[int, int]) -> np.ndarray:
     """Good-Turing discounts of the counts 0 to RELIABLE, from how many types have each count.
 
     Where the estimate fails (counts too few or uneven), a count r keeps (r - 1/2) / r
-    of itself.  Counts below ``least`` keep nothing.
+    of itself.
     """
     n = [occurring.get(r, 0) for r in range(RELIABLE + 2)]
     found = np.zeros(RELIABLE + 1)
     excess = (RELIABLE + 1) * n[RELIABLE + 1] / n[1] if n[1] else 1.0
-    for r in range(max(1, least), RELIABLE + 1):
+    for r in range(1, RELIABLE + 1):
         adjusted = (r + 1) * n[r + 1] / (r * n[r]) if n[r] else 0.0
         ratio = (adjusted - excess) / (1 - excess) if excess < 1 else 0.0
         found[r] = ratio if 0 < ratio < 1 else (r - 0.5) / r
     return found
 
 
-def discounted(counts: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    """Counts after discounting."""
-    return np.where(counts > RELIABLE, counts, counts * kept[np.minimum(counts, RELIABLE)])
-
+def discounted(kept: np.ndarray) -> Column:
+    """The column ``count`` after discounting."""
+    place = F.least("count", F.lit(RELIABLE + 1)).cast("int")
+    return F.col("count") * F.get(F.array(*(F.lit(float(x)) for x in [*kept, 1.0])), place)
 
-@dataclass(frozen=True)
-class Katz:
-    """A fitted model.  Symbol 0 is the class of all other words, known or not."""
 
-    vocabulary: np.ndarray
-    symbol: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    types: int
-    kept: np.ndarray
-    scale: float
-    unknown: float
-    rest: float
-    log_bigram: np.ndarray
+def ngram_counts(docs: DataFrame, n: int) -> DataFrame:
+    """(context, rest, count) of all n-grams of ``docs`` (text, training), stored.
 
-    def symbols(self, hashes: np.ndarray) -> np.ndarray:
-        """The bigram symbol of each word."""
-        place = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[place] == hashes, self.symbol[place], 0)
-
-    def log_share(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of words of the shared class, given the class, by their counts."""
-        own = discounted(counts, self.kept) * self.scale / self.tokens if self.tokens else np.zeros(len(counts))
-        return np.log10(np.where(counts > 0, own, self.unknown) / self.rest)
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, count) of all tokens of ``docs`` (text), stored in partitions by word hash."""
+    ``count`` is that in training texts, 0 for n-grams that only other texts have.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_tokens(words(part))[0] for part in slices(batch.column(0))]
-            word, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(count)], ["word", "count"])
+            training = batch.column(1).to_numpy(zero_copy_only=False)
+            parts = [(*_ngrams(words(part), n), part.rows) for part in slices(batch.column(0))]
+            if not parts:
+                continue
+            key, context, rest = (np.concatenate([part[i] for part in parts]) for i in range(3))
+            counted = np.concatenate([training[rows[doc]] for *_, doc, rows in parts])
+            order = np.argsort(key)
+            key = key[order]
+            first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+            yield pa.RecordBatch.from_pydict({
+                "context": context[order[first]].view(np.int64), "rest": rest[order[first]].view(np.int64),
+                "count": np.add.reduceat(counted[order].astype(np.int64), first),
+            })
 
-    counted = docs.select("text").mapInArrow(run, "word long, count long")
-    return stored(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    counted = docs.select("text", "training").mapInArrow(run, "context long, rest long, count long")
+    return stored(counted.groupBy("context", "rest").agg(F.sum("count").alias("count")), f"{n}-gram-counts")
 
 
 def _count_types(counts: DataFrame) -> dict[int, int]:
-    rows = counts.where(F.col("count") <= RELIABLE + 1).groupBy("count").agg(F.count("*").alias("types")).collect()
+    rows = counts.where(F.col("count").between(1, RELIABLE + 1)).groupBy("count").agg(F.count("*").alias("types")).collect()
     return {row["count"]: row.types for row in rows}
 
 
-def _bigram_counts(docs: DataFrame, vocabulary: np.ndarray, symbol: np.ndarray) -> DataFrame:
-    """(context, symbol, count) of neighbouring tokens."""
-    size = len(vocabulary) + 1
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup = Katz(vocabulary, symbol, symbol, 0, 0, np.zeros(0), 0, 0, 0, np.zeros(0))
-        total = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for part in slices(batch.column(0)):
-                own = lookup.symbols(_tokens(words(part))[0])
-                before = np.insert(own[:-1], 0, lookup.symbols(np.array([_END]))[0])
-                total += np.bincount(before * size + own, minlength=size * size)
-        pair = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pair // size), pa.array(pair % size), pa.array(total[pair])], ["context", "symbol", "count"])
-
-    counted = docs.select("text").mapInArrow(run, "context long, symbol long, count long")
-    return stored(counted.groupBy("context", "symbol").agg(F.sum("count").alias("count")), "bigram-counts")
-
-
-def fit(docs: DataFrame, vocabulary: int = VOCABULARY) -> tuple[DataFrame, Katz]:
-    """Train on the texts of ``docs``; returns the table of word counts and the model.
-
-    The ``vocabulary`` most frequent words and their bigrams are all that is collected.
-    """
-    unigrams = word_counts(docs)
-    total, types = unigrams.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = unigrams.orderBy(F.desc("count"), "word").limit(vocabulary).toArrow()
-    word, count = top.column("word").to_numpy().view(np.uint64), top.column("count").to_numpy()
-    if not len(word):
-        word, count = np.array([_END]), np.zeros(1, np.int64)
-    order = np.argsort(word)
-    occurring = _count_types(unigrams)
+def word_probabilities(counts: DataFrame) -> tuple[DataFrame, int, int]:
+    """(key, word_count, p) of every word, and the numbers of tokens and of words in training."""
+    total, types = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    occurring = _count_types(counts)
     kept = discounts(occurring)
     # What discounting frees goes to the one unknown word; at least one token's share.
-    few = unigrams.where(F.col("count") <= RELIABLE).groupBy("count").agg(F.count("*").alias("types")).collect()
-    freed = sum(row.types * row["count"] * (1 - kept[row["count"]]) for row in few)
-    unknown = max(freed, 1.0) / max(total, 1) if total > 1 else 0.5
-    unknown = min(unknown, 0.5)
-    mass = total - freed
-    scale = (1 - unknown) * total / mass if mass else 0.0
-    own = discounted(count, kept) * scale / max(total, 1)
-    lower = np.concatenate([[max(1 - own.sum(), unknown)], own])
-    lower /= lower.sum()
-    vocabulary_sorted, symbol = word[order], order + 1
-    table = _bigram_counts(docs, vocabulary_sorted, symbol)
-    size = len(word) + 1
-    found = table.where(F.col("count") >= LEAST_BIGRAM).toArrow()
-    counts = np.zeros((size, size), np.int64)
-    counts[found.column("context").to_numpy(), found.column("symbol").to_numpy()] = found.column("count").to_numpy()
-    contexts = table.groupBy("context").agg(F.sum("count").alias("seen")).toArrow()
-    seen = np.zeros(size, np.int64)
-    seen[contexts.column("context").to_numpy()] = contexts.column("seen").to_numpy()
-    return unigrams, Katz(
-        vocabulary_sorted, symbol, np.append(0, count), total, types, kept, scale, unknown, float(lower[0]),
-        backed_off(counts, seen, lower, discounts(_count_types(table), LEAST_BIGRAM)),
-    )
+    freed = sum(occurring.get(r, 0) * r * (1 - kept[r]) for r in range(1, RELIABLE + 1))
+    unknown = min(max(freed, 1.0) / total, 0.5) if total else 0.5
+    scale = (1 - unknown) / (total - freed) if total else 0.0
+    p = F.when(F.col("count") > 0, discounted(kept) * float(scale)).otherwise(float(unknown))
+    return counts.select(F.col("rest").alias("key"), F.col("count").alias("word_count"), p.alias("p")), total, types
 
 
-def backed_off(counts: np.ndarray, seen: np.ndarray, lower: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    """log10 probability of each symbol after each context; every row adds up to one.
+def backed_off(counts: DataFrame, shorter: DataFrame, n: int) -> DataFrame:
+    """(key, word_count, p) of every n-gram of ``counts``, from those of the (n - 1)-grams.
 
-    ``counts`` may lack rare bigrams; ``seen`` counts all tokens after a context.
+    ``p`` is the probability of the last word after the others; after each context,
+    those of all words add up to one.
     """
-    higher = discounted(counts, kept) / np.maximum(seen, 1)[:, None]
-    used = higher > 0
-    free = 1 - higher.sum(1, keepdims=True)
-    beyond = np.where(used, 0, lower).sum(1, keepdims=True)
-    weight = np.divide(free, beyond, out=np.zeros_like(free), where=beyond > 0)
-    found = np.where(used, higher, weight * lower)
-    # A context that leaves nothing free, or nothing to back off to, is mixed with the unigrams.
-    tight = (free <= 1e-9) | (beyond <= 0)
-    found = np.where(tight, 0.99 * found / np.maximum(found.sum(1, keepdims=True), 1e-300) + 0.01 * lower, found)
-    return np.log10(found).astype(np.float32)
-
-
-_SUMS = "doc_id long, n_tokens long, n_known long, base double, score double"
-
-
-def _frequent_part(docs: DataFrame, shared) -> DataFrame:
-    """What each document's tokens add to its result without the counts of rarer words."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        start = model.symbols(np.array([_END]))[0]
-        log_count = np.log10(model.counts + 1.0)
-        log_count[0] = 0
-        for batch in batches:
-            for part in slices(batch.column(1)):
-                hashes, doc = _tokens(words(part))
-                own = model.symbols(hashes)
-                before = np.insert(own[:-1], 0, start)
-                before[1:][doc[1:] != doc[:-1]] = start
-                size = np.bincount(doc)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column(0).take(pa.array(part.rows)), "n_tokens": size,
-                    "n_known": np.bincount(doc, own > 0).astype(np.int64),
-                    "base": np.bincount(doc, log_count[own]) - size * np.log10(model.tokens + model.types + 1),
-                    "score": np.bincount(doc, model.log_bigram[before, own]),
-                })
-
-    return docs.mapInArrow(run, _SUMS)
+    kept = discounts(_count_types(counts))
+    known = stored(counts.join(shorter.withColumnRenamed("key", "rest"), "rest"), f"{n}-gram-backoff")
+    contexts = known.where("count > 0").groupBy("context").agg(
+        F.sum("count").alias("seen"), F.sum(discounted(kept)).alias("used"), F.sum("p").alias("covered")
+    )
+    own, free, beyond = discounted(kept) / F.col("seen"), 1 - F.col("used") / F.col("seen"), 1 - F.col("covered")
+    # A context that leaves nothing free, or nothing to back off to, is mixed with the shorter one.
+    tight = (free <= _NOTHING) | (beyond <= _NOTHING)
+    mixed = (1 - _GIVEN_UP) * discounted(kept) / F.col("used") + _GIVEN_UP * F.col("p")
+    p = F.when(F.col("seen").isNull(), F.col("p")).when(tight, mixed).when(F.col("count") > 0, own).otherwise(F.col("p") * free / beyond)
+    return known.join(contexts, "context", "left").select(_joined_column(n).alias("key"), "word_count", p.alias("p"))
 
 
-def _rarer_words(docs: DataFrame, shared) -> DataFrame:
-    """(word, docs) of the words outside the vocabulary: the document of each occurrence."""
+def _occurrences(docs: DataFrame, order: int) -> DataFrame:
+    """(key, docs) of the n-grams of ``docs`` (doc_id, text): the document of each occurrence."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
             doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
-            word, holder = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            key, holder = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for part in slices(batch.column(1)):
-                hashes, doc = _tokens(words(part))
-                rare = model.symbols(hashes) == 0
-                word.append(hashes[rare])
-                holder.append(doc_ids[part.rows][doc[rare]])
-            word, holder = np.concatenate(word), np.concatenate(holder)
-            order = np.argsort(word)
-            word, first = np.unique(word[order], return_index=True)
-            occurring = pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), holder[order])
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), occurring], ["word", "docs"])
+                own, _, _, doc = _ngrams(words(part), order)
+                key.append(own)
+                holder.append(doc_ids[part.rows[doc]])
+            key, holder = np.concatenate(key), np.concatenate(holder)
+            place = np.argsort(key, kind="stable")
+            key, first = np.unique(key[place], return_index=True)
+            occurring = pa.ListArray.from_arrays(np.append(first, len(place)).astype(np.int32), holder[place])
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), occurring], ["key", "docs"])
 
-    return docs.mapInArrow(run, "word long, docs array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "key long, docs array<long>")
 
 
-def _rarer_part(postings: DataFrame, shared) -> DataFrame:
-    """What rarer words add to each document, from (count, docs)."""
+def _summed(found: DataFrame) -> DataFrame:
+    """Sums per document, in parts, of (docs, word_count, p)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         held: list[tuple[np.ndarray, ...]] = []
 
         def summed() -> pa.RecordBatch:
-            holder, count = map(np.concatenate, zip(*held, strict=True))
+            holder, count, p = map(np.concatenate, zip(*held, strict=True))
             held.clear()
             doc, place = np.unique(holder, return_inverse=True)
             return pa.RecordBatch.from_pydict({
-                "doc_id": doc, "n_tokens": np.zeros(len(doc), np.int64),
+                "doc_id": doc, "n_tokens": np.bincount(place, minlength=len(doc)),
                 "n_known": np.bincount(place, count > 0, len(doc)).astype(np.int64),
                 "base": np.bincount(place, np.log10(count + 1.0), len(doc)),
-                "score": np.bincount(place, model.log_share(count), len(doc)),
+                "score": np.bincount(place, np.log10(p), len(doc)),
             })
 
         for batch in batches:
-            docs = batch.column(1)
+            docs = batch.column(0)
             size = np.diff(docs.offsets.to_numpy())
-            held.append((docs.flatten().to_numpy(), np.repeat(batch.column(0).to_numpy(), size)))
+            held.append((docs.flatten().to_numpy(), *(np.repeat(batch.column(i).to_numpy(), size) for i in (1, 2))))
             if sum(len(x[0]) for x in held) > _TOGETHER:
                 yield summed()
         if held:
             yield summed()
 
-    return postings.mapInArrow(run, _SUMS)
+    return found.select("docs", "word_count", "p").mapInArrow(run, "doc_id long, n_tokens long, n_known long, base double, score double")
 
 
-def score_texts(docs: DataFrame, training: Column) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
     """Score every document of ``docs`` (doc_id, text) by a model of those that ``training`` picks.
 
     Returns doc_id, n_tokens, n_known (tokens that training has), train_tokens,
     base_score (unigrams with one added to every count) and score, both log10.
     """
-    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
-    train = docs.where(training)
-    counts, model = fit(train)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.select("doc_id", "text")
-    rare = _rarer_words(docs, shared).join(counts, "word", "left").select(F.coalesce("count", F.lit(0)).alias("count"), "docs")
-    parts = _frequent_part(docs, shared).unionByName(_rarer_part(rare, shared))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
+    found, tokens, types = word_probabilities(ngram_counts(docs, 1))
+    for n in range(2, order + 1):
+        found = backed_off(ngram_counts(docs, n), found, n)
+    parts = _summed(_occurrences(docs, order).join(found, "key"))
+    unit = float(np.log10(tokens + types + 1))
     return parts.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("score").alias("score"),
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.sum("base") - F.sum("n_tokens") * unit).alias("base_score"), F.sum("score").alias("score"),
     )
 
 

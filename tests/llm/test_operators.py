@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -186,9 +187,49 @@ def test_anchors_do_not_depend_on_their_surroundings():
     assert found[0] <= found[1] and len(found[0]) > 20
 
 
-def test_language_model_is_normalised_and_scores_odd_texts(spark, docs, none):
-    _, model = katz.fit(docs, vocabulary=5)
-    assert np.allclose((10.0 ** model.log_bigram.astype(float)).sum(1), 1, atol=1e-5)
+def katz_by_hand(texts: list[str], order: int):
+    """p(word, context) of a plain backoff model; ``None`` is the end token, "?" the unknown word."""
+    rows = [[None] * (order - 1) + text.split() + [None] for text in texts]
+    counts = [Counter(tuple(row[i - n + 1 : i + 1]) for row in rows for i in range(order - 1, len(row))) for n in range(1, order + 1)]
+    kept = [katz.discounts(Counter(own.values())) for own in counts]
+    left = lambda n, gram: counts[n][gram] * (kept[n][counts[n][gram]] if counts[n][gram] <= katz.RELIABLE else 1)
+    total = counts[0].total()
+    unknown = min(max(total - sum(left(0, g) for g in counts[0]), 1) / total, 0.5)
+
+    def p(word, context=()):
+        n = len(context)
+        if not n:
+            return left(0, (word,)) * (1 - unknown) / sum(left(0, g) for g in counts[0]) if counts[0][word,] else unknown
+        seen = [g for g in counts[n] if g[:-1] == context]
+        if not seen:
+            return p(word, context[1:])
+        size = sum(counts[n][g] for g in seen)
+        free = 1 - sum(left(n, g) for g in seen) / size
+        if free <= 1e-9:
+            return 0.99 * left(n, (*context, word)) / size + 0.01 * p(word, context[1:])
+        if (*context, word) in seen:
+            return left(n, (*context, word)) / size
+        return p(word, context[1:]) * free / (1 - sum(p(g[-1], context[1:]) for g in seen))
+
+    return p, [g[0] for g in counts[0]]
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_language_model_is_normalised_and_knows_the_ngrams_of_every_word(spark, order):
+    trained = ["a b c d a b c e", "a b d", "b c d a", "c", "f g " * 9, "f g h"]
+    other = ["a b c d", "c e a b x", "", "f g f h y y", "b d a"]
+    p, known = katz_by_hand(trained, order)
+    for context in [("a", "b"), ("f", "g"), ("g", "f"), (None, None), ("c", "x")]:
+        assert sum(p(word, context[: order - 1]) for word in [*known, "?"]) == pytest.approx(1)
+    texts = spark.createDataFrame(list(enumerate(trained + other)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in katz.score_texts(texts, F.col("doc_id") < len(trained), order).collect()}
+    for doc_id, text in enumerate(trained + other):
+        row = [None] * (order - 1) + [w if w in known else "?" for w in text.split()] + [None]
+        want = sum(np.log10(p(row[i], tuple(row[i - order + 1 : i]))) for i in range(order - 1, len(row)))
+        assert found[doc_id] == pytest.approx(want)
+
+
+def test_language_model_scores_odd_texts(docs, none):
     rows = katz.score_texts(docs, F.lit(True)).collect()
     assert len(rows) == len(TEXTS) and all(np.isfinite([r.base_score, r.score]).all() and r.n_known == r.n_tokens for r in rows)
     assert katz.score_texts(none, F.lit(True)).count() == 0
