@@ -4,17 +4,18 @@ A k-mer of bytes is chosen when the smallest of its inner s-mers, by hash, is th
 first or the last one.  The choice depends on the k-mer alone, so an edit moves only
 the anchors it touches, and equal passages have equal anchors wherever they lie.
 
-The anchors of a whole text, as (position, hash), allow positional matching.  Its
-fingerprint is the smallest distinct anchor hashes as fixed-width hex, and the
-likeness of two fingerprints estimates the Jaccard similarity of all their anchors
-(exactly, for texts with few).  A text shorter than k is its own single anchor.  NULL
-and empty texts have an empty fingerprint, which is like another empty one (1) and
-unlike every other (0).
+The fingerprint of a text lists all its anchors in order, each as eight hex digits of
+its byte position and eight of its hash.  The likeness of two texts is the share of
+anchors that match in order: those of the longest sequence that both have, over all
+anchors of either.  A text shorter than k is its own single anchor.  NULL and empty
+texts have an empty fingerprint, which is like another empty one (1) and unlike every
+other (0).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,11 @@ from cancellens.llm.textbuf import Slice, slices, span_hashes
 
 K = 16
 S = 6
-KEPT = 128
+
+#: Rows whose fingerprints are made at once.
+_TOGETHER = 128
+#: Anchors of one text whose places are kept at hand while it is compared.
+_AT_HAND = 1024
 
 
 def anchors(part: Slice, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,25 +60,53 @@ def anchors(part: Slice, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray
     return doc, begin - starts[doc], span_hashes(part.data, begin, end)
 
 
-def _smallest(part: Slice, kept: int) -> list[np.ndarray]:
-    """The ``kept`` smallest distinct anchor hashes (32 bits) of each document."""
-    doc, _, value = anchors(part)
-    packed = np.sort(doc.astype(np.uint64) << np.uint64(32) | value >> np.uint64(32))
-    packed = packed[np.r_[True, packed[1:] != packed[:-1]]] if len(packed) else packed
-    bounds = np.searchsorted(packed, np.arange(len(part.rows) + 1).astype(np.uint64) << np.uint64(32))
-    return [(packed[a : min(b, a + kept)] & np.uint64(0xFFFFFFFF)).astype(">u4") for a, b in zip(bounds, bounds[1:], strict=False)]
+def fingerprints(part: Slice) -> list[np.ndarray]:
+    """Rows of (position, hash), 32 bits each, of all anchors of each document."""
+    doc, position, value = anchors(part)
+    rows = np.stack([position.astype(np.uint64), value >> np.uint64(32)], axis=1).astype(">u4")
+    return np.split(rows, np.searchsorted(doc, np.arange(1, len(part.rows))))
+
+
+def _common_start(one: np.ndarray, other: np.ndarray) -> int:
+    size = min(len(one), len(other))
+    differing = one[:size] != other[:size]
+    return int(differing.argmax()) if differing.any() else size
 
 
-def likeness(one: np.ndarray, other: np.ndarray, kept: int = KEPT) -> float:
-    """Share of common hashes among the ``kept`` smallest of both fingerprints."""
+def matched_in_order(one: np.ndarray, other: np.ndarray) -> int:
+    """Length of the longest common subsequence.
+
+    One bit per element of ``one`` tells where the length grows, so each element of
+    ``other`` takes a few operations on one long number.
+    """
+    start = _common_start(one, other)
+    one, other = one[start:], other[start:]
+    end = _common_start(one[::-1], other[::-1])
+    one, other = one[: len(one) - end], other[: len(other) - end]
+    one, other = one[np.isin(one, other)], other[np.isin(other, one)]
+    value, code = np.unique(one, return_inverse=True)
+    order = np.argsort(code, kind="stable")
+    bounds = np.r_[0, np.cumsum(np.bincount(code, minlength=len(value)))]
+
+    @lru_cache(_AT_HAND)
+    def places(own: int) -> int:
+        bits = np.zeros(len(one), bool)
+        bits[order[bounds[own] : bounds[own + 1]]] = True
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    every = still = (1 << len(one)) - 1
+    for own in np.searchsorted(value, other).tolist():
+        met = still & places(own)
+        still = (still + met | still - met) & every
+    return start + end + len(one) - still.bit_count()
+
+
+def likeness(one: np.ndarray, other: np.ndarray) -> float:
+    """Share of anchors that match in order, of two fingerprints."""
     if not len(one) or not len(other):
         return float(len(one) == len(other))
-    both = np.sort(np.concatenate([one, other]))
-    same = both[1:] == both[:-1]
-    distinct = np.r_[True, ~same]
-    place = np.cumsum(distinct) - 1
-    considered = min(kept, int(place[-1]) + 1)
-    return float(np.count_nonzero(same & (place[1:] < considered)) / considered)
+    matched = matched_in_order(one[:, 1].astype(np.uint32), other[:, 1].astype(np.uint32))
+    return matched / (len(one) + len(other) - matched)
 
 
 def fingerprint_columns(frame: DataFrame, key: str, texts: dict[str, str], pairs: dict[str, tuple[str, str]]) -> DataFrame:
@@ -82,10 +115,11 @@ def fingerprint_columns(frame: DataFrame, key: str, texts: dict[str, str], pairs
     ``texts`` maps a text column to the name of its fingerprint; ``pairs`` maps the
     name of a likeness to two text columns.  Returns ``key`` and the named columns.
     """
+    read = list(dict.fromkeys([*texts, *(name for pair in pairs.values() for name in pair)]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = {name: [p for part in slices(batch.column(name)) for p in _smallest(part, KEPT)] for name in texts}
+        for batch in (whole.slice(row, _TOGETHER) for whole in batches for row in range(0, whole.num_rows, _TOGETHER)):
+            prints = {name: [p for part in slices(batch.column(name)) for p in fingerprints(part)] for name in read}
             columns = {key: batch.column(key)}
             for name, label in texts.items():
                 columns[label] = pa.array([p.tobytes().hex() for p in prints[name]], pa.string())
@@ -97,4 +131,4 @@ def fingerprint_columns(frame: DataFrame, key: str, texts: dict[str, str], pairs
         f"`{key}` {frame.schema[key].dataType.simpleString()}",
         *(f"`{label}` string" for label in texts.values()), *(f"`{label}` double" for label in pairs),
     ])
-    return frame.select(key, *texts).mapInArrow(run, schema)
+    return frame.select(key, *read).mapInArrow(run, schema)

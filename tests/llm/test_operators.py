@@ -187,6 +187,33 @@ def test_anchors_do_not_depend_on_their_surroundings():
     assert found[0] <= found[1] and len(found[0]) > 20
 
 
+def test_likeness_sees_every_passage_in_its_order(spark):
+    random = np.random.default_rng(3)
+    text = " ".join("".join(chr(97 + c) for c in random.integers(0, 26, 6)) for _ in range(6000))
+    half = len(text) // 2
+    changed = text[:half] + " ".join(["changed"] * 50) + text[half + 400 :]
+    rows = [(0, text, text), (1, text, changed), (2, text, text[half:] + text[:half]), (3, text, text[::-1] + text[half : half + 400]), (4, None, ""), (5, text, "")]
+    frame = spark.createDataFrame(rows, "id long, a string, b string")
+    found = {r.id: r for r in syncmers.fingerprint_columns(frame, "id", {"a": "x", "b": "y"}, {"alike": ("a", "b")}).collect()}
+    assert found[1].x != found[1].y and 0.97 < found[1].alike < 1
+    assert 0.3 < found[2].alike < 0.35 and 0 < found[3].alike < 0.01
+    assert [found[i].alike for i in (0, 4, 5)] == [1, 1, 0]
+    (part,) = slices(pa.array([text]))
+    _, position, value = syncmers.anchors(part)
+    assert found[0].x == "".join(f"{p:08x}{v >> 32:08x}" for p, v in zip(position.tolist(), value.tolist(), strict=True))
+
+
+def test_matching_in_order_equals_the_plain_table():
+    random = np.random.default_rng(5)
+    for size in (0, 1, 7, 40, 90):
+        one, other = random.integers(0, 9, size), random.integers(2, 12, 60)
+        best = np.zeros((size + 1, 61), int)
+        for i, a in enumerate(one):
+            for j, b in enumerate(other):
+                best[i + 1, j + 1] = best[i, j] + 1 if a == b else max(best[i, j + 1], best[i + 1, j])
+        assert syncmers.matched_in_order(one, other) == best[-1, -1]
+
+
 def katz_by_hand(texts: list[str], order: int):
     """p(word, context) of a plain backoff model; ``None`` is the end token, "?" the unknown word."""
     rows = [[None] * (order - 1) + text.split() + [None] for text in texts]
