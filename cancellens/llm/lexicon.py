@@ -28,8 +28,6 @@ from cancellens.llm.pieces import SLICE_BYTES, WORD_TOKENIZER, encoder, tokenize
 from cancellens.llm.textbuf import slices, words
 
 LEXICON_WORDS = 50_000
-#: Counts below this in one batch of texts cannot make a word frequent.
-_LEAST_COUNT = 8
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,7 +35,6 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch.column(0), SLICE_BYTES):
             found = words(part, fold=False)
             _, first, count = np.unique(found.hash, return_index=True, return_counts=True)
-            first, count = first[count >= _LEAST_COUNT], count[count >= _LEAST_COUNT]
             raw = part.data.tobytes()
             values = [raw[b:e] for b, e in zip(found.begin[first], found.end[first], strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(values, pa.binary()), pa.array(count)], ["word", "count"])

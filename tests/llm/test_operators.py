@@ -53,6 +53,13 @@ def test_lexicon_encoding_round_trip(docs, none):
     assert lexicon.encoding_digests(none, definition).count() == 0
 
 
+def test_lexicon_counts_words_that_are_rare_in_every_slice(spark):
+    rows = [("even " * 7 + f"once{i}",) for i in range(4)] + [("heap " * 9,)]
+    texts = spark.createDataFrame(rows, "text string").repartition(5)
+    assert lexicon.frequent_words(texts, 1) == [b"even"]
+    assert lexicon.frequent_words(texts, 9) == [b"even", b"heap", *(b"once%d" % i for i in range(4))]
+
+
 def test_transducer_numbers_words_in_order():
     entries = [(word, np.array([place, place])) for place, word in enumerate([b"nation", b"nations", b"ration", b"rations"])]
     built = lexicon.Transducer(lexicon.Transducer.compile(entries))
