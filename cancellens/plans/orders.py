@@ -15,7 +15,7 @@ and carry a run token, so a stopped run can simply be started again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancellens.functions.columns import eligible_source, snapshot_ordinal
@@ -35,14 +35,19 @@ from cancellens.sources.tables import read_table
 KEY = "order_number"
 
 
-def canceled_snapshots(order_feed: DataFrame) -> DataFrame:
-    """Feed rows that can be an order's cancellation, with their ordinal."""
-    return order_feed.where(
+def is_cancellation() -> Column:
+    """Whether a feed row can be its order's cancellation."""
+    return (
         F.col("placed_ts").isNotNull()
         & F.col("updated_ts").isNotNull()
         & (F.col("order_status") == F.lit("Canceled"))
         & eligible_source()
-    ).withColumn("ordinal", snapshot_ordinal())
+    )
+
+
+def canceled_snapshots(order_feed: DataFrame) -> DataFrame:
+    """Feed rows that can be an order's cancellation, with their ordinal."""
+    return order_feed.where(is_cancellation()).withColumn("ordinal", snapshot_ordinal())
 
 
 def fee_snapshots(order_extended: DataFrame) -> DataFrame:
