@@ -16,9 +16,10 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from cancellens.plans.gate import require_runnable
 from cancellens.session import build_session
 
-JOB_MODULES = ["orders", "report", "fact", "attribution", "metrics", "sellers", "history", "family", "estimates", "risk"]
+JOB_MODULES = ["orders", "report", "fact", "attribution", "metrics", "sellers", "history", "family", "estimates", "risk", "outcomes", "deliveries", "gate"]
 
 
 def find_job(name: str):
@@ -76,6 +77,8 @@ def main(argv: list[str] | None = None) -> None:
         find_job(args.name)(spark, args.root).write.mode("errorifexists").parquet(args.out)
         if args.name in GATES:
             fail_on_errors(spark.read.parquet(args.out))
+        if args.name == "refresh_gate":
+            require_runnable(spark.read.parquet(args.out))
     else:
         from cancellens.sources.tables import table_path
         from cancellens.streaming.upsert import start_upsert

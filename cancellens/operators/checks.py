@@ -1,10 +1,10 @@
 """Declarative data tests, evaluated as Spark aggregates.
 
-A rule names a column, a test and a severity.  ``run_checks`` evaluates every
-rule of a table but ``unique`` in **one** pass, and each ``unique`` rule by a
-grouped count.  The pass counts rows within each combination of the columns that
-have a list of accepted values; distinct values are then counted over those few
-groups, not over the rows.  It returns one row per rule::
+A rule names a column, a test and a severity.  ``run_checks`` evaluates all rules of a
+table in **one** pass over its rows.  The pass counts rows within each combination of the
+columns that have a list of accepted values; distinct values are then counted over those
+few groups, not over the rows.  A column that must be ``unique`` is grouped by first, so a
+table that is already partitioned by it is not shuffled again.  It returns one row per rule::
 
     column_name, check, severity, failures, status
 
@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RESULT_COLUMNS = ["column_name", "check", "severity", "failures", "status"]
@@ -90,55 +90,65 @@ def _graded(failures: Column, severity: Column) -> Column:
     return F.when(failures == 0, F.lit("pass")).otherwise(severity)
 
 
+def _repeated(groups: DataFrame, column: str, name: str) -> DataFrame:
+    """Mark, as ``name``, one of the groups that hold each repeated non-NULL value of ``column``."""
+    same = Window.partitionBy(column)
+    first = F.row_number().over(same.orderBy(column)) == 1
+    repeated = first & F.col(column).isNotNull() & (F.sum("_rows").over(same) > 1)
+    return groups.withColumn(name, repeated.cast("bigint"))
+
+
 def run_checks(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """Evaluate ``rules`` on ``df``; one result row per rule."""
-    spark = df.sparkSession
-    parts: list[DataFrame] = []
-    simple = [r for r in rules if r.check != "unique"]
-    if simple:
-        listed = sorted({r.column for r in simple if r.check == "accepted_values"})
-        counted = [_in_group(r).alias(f"n{i}") for i, r in enumerate(simple) if r.check != "accepted_values"]
-        groups = df.groupBy(*listed).agg(*(counted or [F.count(F.lit(1))]))
-        counts = groups.agg(*[_failures(r, f"n{i}").alias(f"f{i}") for i, r in enumerate(simple)])
-        rows = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(r.column).alias("column_name"),
-                        F.lit(r.check).alias("check"),
-                        F.lit(r.severity).alias("severity"),
-                        F.col(f"f{i}").cast("bigint").alias("failures"),
-                    )
-                    for i, r in enumerate(simple)
-                ]
-            )
-        )
-        parts.append(counts.select(rows.alias("r")).select("r.*"))
-    for r in rules:
-        if r.check != "unique":
-            continue
-        dupes = (
-            df.where(F.col(r.column).isNotNull())
-            .groupBy(r.column)
-            .count()
-            .where(F.col("count") > 1)
-            .agg(F.count(F.lit(1)).alias("failures"))
-            .select(
-                F.lit(r.column).alias("column_name"),
-                F.lit(r.check).alias("check"),
-                F.lit(r.severity).alias("severity"),
-                F.col("failures").cast("bigint").alias("failures"),
-            )
+    if not rules:
+        return df.sparkSession.createDataFrame([], "column_name string, check string, severity string, failures bigint, status string")
+    listed = sorted({r.column for r in rules if r.check == "accepted_values"})
+    keys = sorted({r.column for r in rules if r.check == "unique"} - set(listed))
+    counted = {f"n{i}": _in_group(r) for i, r in enumerate(rules) if r.check not in ("accepted_values", "unique")}
+    groups = df.groupBy(*keys, *listed).agg(F.count(F.lit(1)).alias("_rows"), *[c.alias(n) for n, c in counted.items()])
+    for i, r in enumerate(rules):
+        if r.check == "unique":
+            groups = _repeated(groups, r.column, f"n{i}")
+            counted[f"n{i}"] = F.col(f"n{i}")
+    if keys:
+        groups = groups.groupBy(*listed).agg(F.sum("_rows").alias("_rows"), *[F.sum(n).alias(n) for n in counted])
+    counts = groups.agg(*[_failures(r, f"n{i}").alias(f"f{i}") for i, r in enumerate(rules)])
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(r.column).alias("column_name"),
+                    F.lit(r.check).alias("check"),
+                    F.lit(r.severity).alias("severity"),
+                    F.col(f"f{i}").cast("bigint").alias("failures"),
+                )
+                for i, r in enumerate(rules)
+            ]
         )
-        parts.append(dupes)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if not parts:
-        out = spark.createDataFrame([], "column_name string, check string, severity string, failures bigint")
+    )
+    out = counts.select(rows.alias("r")).select("r.*")
     return out.withColumn("status", _graded(F.col("failures"), F.col("severity"))).select(*RESULT_COLUMNS)
 
 
+def failed_tests(rules: list[Rule]) -> Column:
+    """The error-level tests that a row fails, each as ``column:test``.
+
+    Rules about a whole table (``not_empty``, ``unique``) are not a single row's to fail.
+    """
+    failing = []
+    for r in rules:
+        c = F.col(r.column) if r.column != "*" else None
+        fails = {
+            "not_null": lambda c: c.isNull(),
+            "non_negative": lambda c: c < 0,
+            "positive": lambda c: c <= 0,
+            "accepted_values": lambda c, values=r.values: ~c.isin(*values),
+        }.get(r.check)
+        if r.severity == "error" and fails is not None:
+            failing.append(F.when(fails(c), F.lit(f"{r.column}:{r.check}")))
+    return F.array_compact(F.array(*failing))
+
+
 def has_errors(results: DataFrame) -> bool:
     """True when any rule graded ``error`` (a one-row aggregate reaches the driver)."""
     return results.where(F.col("status") == "error").limit(1).count() > 0

@@ -16,13 +16,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cancellens.operators.checks import Rule, has_errors, run_checks
+from cancellens.operators.checks import Rule, failed_tests, has_errors, run_checks
 from cancellens.operators.freshness import FreshnessRule, grade_freshness, grade_not_empty
 from cancellens.plans.rules import FRESHNESS_RULES, canceled_orders_rules, fact_rules, report_rules
 from cancellens.plans.orders import CANCELED_ORDERS_SQL, canceled_orders
 from cancellens.plans.report import CANCELED_ITEMS_REPORT_SQL, canceled_items_report
 from cancellens.schemas import FACT_COLUMNS, INPUT_TABLES
-from cancellens.session import run_folder
+from cancellens.session import run_folder, shared_dir
+from cancellens.sources.served import ServedTable
 from cancellens.sources.store import CommittedTable
 from cancellens.sources.tables import read_table, table_path
 
@@ -110,32 +111,55 @@ def fact_store(spark: SparkSession, path: str, fact_schema) -> CommittedTable:
 def publish_fact(spark: SparkSession, fact: DataFrame, serving_path: str, view: str = FACT_VIEW) -> DataFrame:
     """Write ``fact`` as a candidate version, test it, and serve it if no test errs.
 
-    Returns the graded tests of the candidate with a ``published`` flag.  The
-    view ``view`` always points at the served version.
+    Returns the graded tests of the candidate with a ``published`` flag.  Every session reads
+    the served version as ``view``, which keeps the previous one when a test errs.
     """
-    store = fact_store(spark, serving_path, fact.schema)
-    write_id = store.stage(fact)
-    graded = run_checks(store.read_staged(write_id), fact_rules())
+    served = ServedTable(spark, serving_path, view, fact.schema)
+    write_id = served.stage(fact)
+    graded = run_checks(served.store.read_staged(write_id), fact_rules())
     # One row per rule: a fixed, small result, kept on the driver.
     results = spark.createDataFrame(graded.collect(), graded.schema)
     published = not has_errors(results)
     if published:
-        store.commit(write_id, kind="replace")
-    if store.exists():
-        store.read().createOrReplaceTempView(view)
+        served.serve(write_id)
     return results.withColumn("published", F.lit(published))
 
 
 def canceled_orders_fact_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the fact built from ``root``; return the served table.
+    """Publish the fact built from ``root`` under a name of this run; return its graded tests.
 
-    The served table is the new fact when its tests pass without errors and
-    otherwise the previously served version (empty on a first failed run).
+    ``published`` tells whether the new fact is served; with an error-level failure it is not.
     """
-    fact = canceled_orders_fact(spark, root)
     serving = run_folder(spark, "canceled-orders-fact")
-    publish_fact(spark, fact, serving)
-    return fact_store(spark, serving, fact.schema).read()
+    return publish_fact(spark, canceled_orders_fact(spark, root), serving, view=serving.rsplit("/", 1)[1].replace("-", "_"))
+
+
+# ---- rows set aside ---------------------------------------------------------------
+
+
+def split_fact(spark: SparkSession, fact: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Store the fact rows that fail an error-level test apart from the sound ones.
+
+    Returns (clean, quarantine), stored as ``clean`` and ``quarantine`` under ``target``.  Clean
+    rows are unchanged and can be published; quarantined ones also name their ``failed_tests``.
+    """
+    shared_dir(spark)
+    # The fact is built once and then split.
+    tested = fact.withColumn("failed_tests", failed_tests(fact_rules())).checkpoint(eager=True)
+    sound = F.size("failed_tests") == 0
+    parts = []
+    for name, rows in (("clean", tested.where(sound).drop("failed_tests")), ("quarantine", tested.where(~sound))):
+        table = CommittedTable(spark, f"{target}/{name}", rows.schema)
+        table.write(rows, kind="replace")
+        parts.append(table.read())
+    return parts[0], parts[1]
+
+
+def fact_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Set failing fact rows aside; return each quarantined item with the tests that its rows fail."""
+    _, quarantine = split_fact(spark, canceled_orders_fact(spark, root), run_folder(spark, "split-fact"))
+    tests = F.array_sort(F.collect_set("test")).alias("failed_tests")
+    return quarantine.select("order_id", "item_id", F.explode("failed_tests").alias("test")).groupBy("order_id", "item_id").agg(tests)
 
 
 # ---- reference SQL (DuckDB) ---------------------------------------------------
@@ -197,3 +221,21 @@ SOURCE_NOT_EMPTY_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS source, count(*) AS row_count, CASE WHEN count(*) > 0 THEN 'pass' ELSE 'error' END AS status FROM {t}"
     for t in INPUT_TABLES
 )
+
+
+def _failed_tests_sql(rules: list[Rule]) -> str:
+    """DuckDB list of the error-level tests that a row fails, as ``column:test``."""
+    fails = {"not_null": "{c} IS NULL", "non_negative": "{c} < 0", "positive": "{c} <= 0"}
+    cases = []
+    for r in rules:
+        if r.severity != "error" or r.column == "*":
+            continue
+        values = ", ".join("'" + v.replace("'", "''") + "'" for v in r.values)
+        test = fails.get(r.check, "{c} NOT IN (" + values + ")").format(c=r.column)
+        cases.append(f"CASE WHEN {test} THEN '{r.column}:{r.check}' END")
+    return f"[x FOR x IN [{', '.join(cases)}] IF x IS NOT NULL]"
+
+
+FACT_ROW_QUARANTINE_SQL = f"""WITH fact AS ({CANCELED_ORDERS_FACT_SQL}),
+failed AS (SELECT order_id, item_id, unnest({_failed_tests_sql(fact_rules())}) AS test FROM fact)
+SELECT order_id, item_id, list(DISTINCT test ORDER BY test) AS failed_tests FROM failed GROUP BY ALL"""

@@ -25,11 +25,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 TIER_SEED_SCHEMA = "hash string, category string"
+#: How seed files are written and read.  No text is NULL but an empty field without quotes,
+#: which the parser hands over as ``nullValue``.
+SEED_OPTIONS = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "emptyValue": "",
+    "nullValue": "\u0000",
+}
 
 
 def read_seed(spark: SparkSession, path: str, schema: str = TIER_SEED_SCHEMA) -> DataFrame:
-    """Read a small static lookup kept as CSV with a header, with a declared schema."""
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    """Read a small static lookup kept as CSV with a header, every text exactly as written."""
+    return spark.read.schema(schema).options(**SEED_OPTIONS).csv(path)
 
 
 def with_load_time(df: DataFrame, name: str = "file_loaded_at") -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from cancellens.plans import attribution, fact, history, metrics, orders, report, sellers
+from cancellens.plans import attribution, deliveries, fact, gate, history, metrics, orders, outcomes, report, sellers
 from cancellens.streaming import hourly, upsert
 from tests.compare import assert_same, duck
 
@@ -77,6 +77,15 @@ CASES = {
     "cancellations_per_hour_stream": (hourly.cancellations_per_hour_stream, hourly.CANCELLATIONS_PER_HOUR_STREAM_SQL),
     "canceled_orders_resume_after_stop": (orders.canceled_orders_resume_after_stop, orders.CANCELED_ORDERS_INCREMENTAL_SQL),
     "report_row_multiplicity": (attribution.report_row_multiplicity, attribution.REPORT_ROW_MULTIPLICITY_SQL),
+    "fact_row_quarantine": (fact.fact_row_quarantine, fact.FACT_ROW_QUARANTINE_SQL),
+    "order_feed_compaction": (deliveries.order_feed_compaction, deliveries.ORDER_FEED_COMPACTION_SQL),
+    "refresh_gate": (gate.refresh_gate, gate.REFRESH_GATE_SQL),
+    "order_history_at_placement": (outcomes.order_history_at_placement, outcomes.ORDER_HISTORY_AT_PLACEMENT_SQL),
+    "reorders_after_cancellation": (outcomes.reorders_after_cancellation, outcomes.REORDERS_AFTER_CANCELLATION_SQL),
+    "part_substitutions": (outcomes.part_substitutions, outcomes.PART_SUBSTITUTIONS_SQL),
+    "buyer_return_by_first_order": (outcomes.buyer_return_by_first_order, outcomes.BUYER_RETURN_BY_FIRST_ORDER_SQL),
+    "cancellation_survival_by_channel": (outcomes.cancellation_survival_by_channel, outcomes.CANCELLATION_SURVIVAL_BY_CHANNEL_SQL),
+    "cancellation_rate_change_drivers": (outcomes.cancellation_rate_change_drivers, outcomes.CANCELLATION_RATE_CHANGE_DRIVERS_SQL),
 }
 
 
