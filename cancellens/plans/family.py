@@ -47,6 +47,7 @@ def family_roots(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Root, depth and whether the root is in the feed, for each start order."""
     spark = starts.sparkSession
     shared_dir(spark)
+    links = _materialize(links)  # every step joins them
     known = links.select(F.col("order_number").alias("_known")).withColumn("_in", F.lit(True))
 
     # Phase 1: walk until a terminal node or a detected cycle.

@@ -18,13 +18,13 @@ from cancellens.operators.dedup import first_per_key
 from cancellens.plans.orders import (
     INCREMENTAL_CUTOFF,
     build_canceled_orders,
-    cancellations,
     canceled_orders_cte,
+    canceled_snapshots,
+    cancellations,
     fee_snapshots,
-    incremental_result,
     read_feeds,
 )
-from cancellens.schemas import CANCELED_ORDER_COLUMNS, FEED_MONEY
+from cancellens.schemas import CANCELED_ORDER_COLUMNS, FEE_COLUMNS, FEED_MONEY, TIE_COLUMNS
 from cancellens.session import run_folder
 from cancellens.sources.store import CommittedTable
 from cancellens.sources.tables import read_table
@@ -199,16 +199,26 @@ def orders_missing_fees(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _both_picks(snapshots: DataFrame, payload: list[str], cutoff: int) -> DataFrame:
+    """Each order's first row before ``cutoff`` (``early``) and of all rows (``late``), in one grouping."""
+    row = F.struct("ordinal", F.col("updated_ts").isNull().alias("_unknown"), F.col("updated_ts").alias("_at"), *payload)
+    return snapshots.where(F.col("order_number").isNotNull()).groupBy("order_number").agg(
+        F.min(F.when(F.col("ordinal") < cutoff, row)).alias("early"), F.min(row).alias("late")
+    )
+
+
 def incremental_vs_full_drift(spark: SparkSession, root: str, cutoff: int = INCREMENTAL_CUTOFF) -> DataFrame:
-    """Orders whose insert-only row differs from a full rebuild, and in which columns."""
+    """Orders whose insert-only row differs from a full rebuild, and in which columns.
+
+    Only orders that were loaded before ``cutoff`` can differ: later ones are picked from all rows.
+    """
     feed, extended = read_feeds(spark, root)
-    a = incremental_result(feed, extended, cutoff).where(F.col("order_number").isNotNull())
-    b = build_canceled_orders(feed, extended).where(F.col("order_number").isNotNull())
-    others = CANCELED_ORDER_COLUMNS[1:]
-    b = b.select(F.col("order_number").alias("b_order_number"), *[F.col(c).alias(f"b_{c}") for c in others])
-    joined = a.join(b, F.col("order_number") == F.col("b_order_number"))
+    orders = _both_picks(canceled_snapshots(feed), TIE_COLUMNS, cutoff).where(F.col("early").isNotNull())
+    fees = _both_picks(fee_snapshots(extended), FEE_COLUMNS, cutoff).withColumnsRenamed({"early": "early_fees", "late": "late_fees"})
+    joined = orders.join(fees, "order_number", "left")
+    sides = {c: ("early_fees", "late_fees") if c in FEE_COLUMNS else ("early", "late") for c in CANCELED_ORDER_COLUMNS[1:]}
     diffs = F.array_compact(
-        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"b_{c}")), F.lit(c)) for c in others])
+        F.array(*[F.when(~F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")), F.lit(c)) for c, (a, b) in sides.items()])
     )
     return joined.select("order_number", diffs.alias("differs_in")).where(F.size("differs_in") > 0)
 

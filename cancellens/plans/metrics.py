@@ -362,13 +362,11 @@ def franchise_region_rollup(spark: SparkSession, root: str) -> DataFrame:
     counts = (F.count_distinct("order_number").alias("orders"), F.count_distinct("item_id").alias("items"))
     regions = ["region_primary", "region_secondary", "region_tertiary"]
     rolled = rows.rollup(*regions).agg(F.grouping_id().alias("_gid"), *counts)
-    level = F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).otherwise(1).cast("int")
-    by_region = rolled.where(F.col("_gid") < 7).select(level.alias("level"), *regions, "orders", "items")
-    # A rollup of no rows has no total; a global aggregate always has one.
-    total = rows.agg(*counts).select(
-        F.lit(0).alias("level"), *(F.lit(None).cast("string").alias(c) for c in regions), "orders", "items"
-    )
-    return by_region.unionByName(total)
+    level = F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1).otherwise(0).cast("int")
+    rolled = rolled.select(level.alias("level"), *regions, "orders", "items")
+    # A rollup of no rows has no total; a row of zeros stands in for it.
+    zero = spark.createDataFrame([(0, None, None, None, 0, 0)], rolled.schema)
+    return rolled.unionByName(zero).groupBy("level", *regions).agg(F.max("orders").alias("orders"), F.max("items").alias("items"))
 
 
 # ---- discounts, vehicles, places, payment ---------------------------------------------------

@@ -173,13 +173,6 @@ def incremental_load(
     return written
 
 
-def incremental_result(feed: DataFrame, extended: DataFrame, cutoff: int) -> DataFrame:
-    """What the insert-only table holds after loading the deliveries before
-    ``cutoff`` and then all of them, computed without writing."""
-    earlier = build_canceled_orders(before_cutoff(feed, cutoff), before_cutoff(extended, cutoff))
-    return earlier.unionByName(new_cancellations(feed, extended, earlier))
-
-
 def before_cutoff(df: DataFrame, cutoff: int) -> DataFrame:
     """Snapshots whose ordinal is below ``cutoff`` (an earlier delivery)."""
     return df.where(snapshot_ordinal() < F.lit(cutoff))

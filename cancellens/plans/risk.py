@@ -34,6 +34,7 @@ from cancellens.functions.columns import snapshot_ordinal
 from cancellens.operators.dedup import first_per_key, nulls_last
 from cancellens.plans.orders import cancellations
 from cancellens.schemas import FEED_MONEY
+from cancellens.session import shared_dir
 from cancellens.sources.tables import read_table
 
 SPLIT = datetime(2026, 5, 1)
@@ -131,14 +132,15 @@ def _with_seller_rate(df: DataFrame, rates: DataFrame, base: DataFrame) -> DataF
 
 def cancellation_risk_model(spark: SparkSession, root: str, split: datetime = SPLIT, seed: int = 11) -> DataFrame:
     """Risk of cancellation in [0, 1] for each order placed on or after ``split``."""
-    features = order_features(spark, root)
+    shared_dir(spark)
+    features = order_features(spark, root).checkpoint(eager=True)  # read by every stage of the training
     cut = F.lit(split.isoformat(sep=" ")).cast("timestamp_ntz")
     train = features.where(F.col("placed") < cut)
     score = features.where(F.col("placed") >= cut)
     rates, base = seller_rates(train)
     train = _with_seller_rate(train, rates, base)
     score = _with_seller_rate(score, rates, base)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     # Used as numbers, most frequent value first, so that a feature may have any number of values.
     ranks = SQLTransformer(
         statement="SELECT *, " + ", ".join(f"{c}_idx + 0.0D AS {c}_rank" for c in CATEGORICAL) + " FROM __THIS__"
@@ -149,7 +151,7 @@ def cancellation_risk_model(spark: SparkSession, root: str, split: datetime = SP
     ]
     model = Pipeline(
         stages=[
-            *indexers,
+            indexer,
             ranks,
             VectorAssembler(inputCols=inputs, outputCol="features"),
             GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, maxBins=64, seed=seed),
