@@ -8,7 +8,8 @@ are dropped by size, by place of the shingle and by sketch, and the members of t
 rest are compared set by set.  The result is exact.
 
 The sketch of a set has one parity bit per hash range; two sets differ in at least as
-many shingles as their sketches do in bits.
+many shingles as their sketches do in bits.  A short sketch goes along with the prefixes.
+A long one, of at least a bit a shingle, decides which pairs are worth sending whole sets for.
 
 A text with fewer words than a shingle has is one shingle; one without words, or a
 NULL text, has none and is linked with nothing.  Rows with equal ids count as one
@@ -62,8 +63,17 @@ def needed_overlap(size: Column, other: Column, percent: int) -> Column:
     return F.ceil((size + other) * percent / (100 + percent))
 
 
+def _parities(value: np.ndarray, doc: np.ndarray, count: np.ndarray) -> pa.Array:
+    """A long sketch per document: a power of two of bits, at least 64 and one for each shingle."""
+    bits = np.left_shift(64, np.ceil(np.log2(np.maximum(count, 64) / 64)).astype(np.int64))
+    edges = np.r_[0, np.cumsum(bits)]
+    place = edges[doc] + (value & (bits[doc] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(place, minlength=edges[-1]) & 1).astype(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer((edges // 8).astype(np.int32)), pa.py_buffer(odd)])
+
+
 def describe(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document: n_shingles, a digest of its set, its prefix, its sketch and the key of its group."""
+    """Per document: n_shingles, a digest of its set, its prefix, its sketches and the key of its group."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,11 +103,11 @@ def describe(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> Da
                     "doc_id": batch.column(0).take(pa.array(part.rows)), "n_shingles": pa.array(count, pa.int64()),
                     "digest": total(mix(value + np.uint64(1)), bound).view(np.int64), "group": group.view(np.int64),
                     "prefix": pa.ListArray.from_arrays(edges.astype(np.int32), prefix.view(np.int64)),
-                    "sketch": pa.ListArray.from_arrays(own.astype(np.int32), sketch),
+                    "sketch": pa.ListArray.from_arrays(own.astype(np.int32), sketch), "parity": _parities(value, doc, count),
                 })
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, digest long, group long, prefix array<long>, sketch array<long>"
+        run, "doc_id long, n_shingles long, digest long, group long, prefix array<long>, sketch array<long>, parity binary"
     )
 
 
@@ -148,6 +158,20 @@ def _remaining_pairs(kept: DataFrame, spread: DataFrame, percent: int) -> DataFr
     ).select(F.col("a.group").alias("a"), F.col("b.group").alias("b")).distinct()
 
 
+def _plausible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs whose long sketches do not rule a link out."""
+    for batch in batches:
+        sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+        allowed = sizes - 2 * -(-sizes * percent // (100 + percent))
+        keep = []
+        for one, other, most in zip(batch.column("parity_a"), batch.column("parity_b"), allowed, strict=True):
+            one, other = sorted((np.frombuffer(p.as_buffer(), np.uint64) for p in (one, other)), key=len)
+            while len(other) > len(one):  # the longer sketch folds into one of half its length
+                other = other[: len(other) // 2] ^ other[len(other) // 2 :]
+            keep.append(int(np.bitwise_count(one ^ other).sum()) <= most)
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
@@ -173,9 +197,13 @@ def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(run, "node long, set binary")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(docs: DataFrame, members: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The (a, b) documents of ``pairs`` that are linked, by comparing their whole sets."""
-    pairs = stored(pairs, "candidate-pairs")
+    side = lambda name: members.select(
+        F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("parity").alias(f"parity_{name}")
+    )
+    sketched = pairs.join(side("a"), "a").join(side("b"), "b")
+    pairs = stored(sketched.mapInArrow(lambda batches: _plausible(batches, percent), "a long, b long"), "candidate-pairs")
     known = stored(_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), size), "shingle-sets")
     compared = pairs.join(known.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a").join(
         known.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"
@@ -192,18 +220,20 @@ def linked(docs: DataFrame, described: DataFrame, size: int, percent: int) -> Da
     few comparisons for each copy.
     """
     members = stored(
-        described.where("n_shingles > 0").groupBy("group", "digest").agg(F.min("doc_id").alias("node")), "group-members"
+        described.where("n_shingles > 0").groupBy("group", "digest").agg(
+            F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("parity").alias("parity")
+        ), "group-members"
     )
     a, b = (members.select(F.col("group").alias(side), F.col("node").alias(node)) for side, node in (("a", "x"), ("b", "y")))
     expanded = lambda groups: groups.join(a, "a").join(b, "b").select("x", "y")
     named = lambda nodes: nodes.select(F.col("x").alias("a"), F.col("y").alias("b"))
     kept = stored(shared_prefixes(described), "prefix-shingles")
     within = a.join(b, F.col("a") == F.col("b")).where("x < y").select("x", "y")
-    first = _verified(docs, named(expanded(_leader_pairs(kept, percent)).unionByName(within)), size, percent)
+    first = _verified(docs, members, named(expanded(_leader_pairs(kept, percent)).unionByName(within)), size, percent)
     spread = members.join(connected_components(first), "node", "left").groupBy("group").agg(
         F.min(F.coalesce("component", "node")).alias("low"), F.max(F.coalesce("component", "node")).alias("high")
     )
-    return first.unionByName(_verified(docs, named(expanded(_remaining_pairs(kept, spread, percent))), size, percent))
+    return first.unionByName(_verified(docs, members, named(expanded(_remaining_pairs(kept, spread, percent))), size, percent))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
