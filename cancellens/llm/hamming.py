@@ -2,9 +2,9 @@
 
 A vector's code has one bit per dimension: whether the value is above the
 dimension's mean.  Codes are indexed by each of their segments.  A query looks up all
-segment values within a growing radius of its own.  Once radius r is done in all m
-segments, every code within m * (r + 1) - 1 bits has been met, so a query ends when
-its k-th neighbour is that near.
+segment values within a growing radius of its own, and ends when its k-th neighbour is
+nearer than any code that it has not met can be.  The codes are dealt into stripes that
+fit into a task; every query searches each stripe, and the best of all stripes are kept.
 
 Equal codes are one index entry that keeps the k smallest ids: neighbours are ordered
 by distance, then id, so no other id of that code can be among k.  NULL vectors, and
@@ -14,16 +14,24 @@ itself.  With fewer than k rows, all are returned.
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
+from collections.abc import Iterator
+from functools import cache, reduce
+from itertools import combinations, product
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cancellens.llm.storage import stored
+from cancellens.llm.stripes import answers, facing, stripe_count
 
 NEIGHBOURS = 10
 SEGMENT_BITS = 16
+#: Codes that a task holds, and queries that it answers at a time.
+STRIPE_ROWS = 200_000
+QUERIES_TOGETHER = 1000
 
 
 def binary_codes(vectors: DataFrame, segment_bits: int = SEGMENT_BITS) -> DataFrame:
@@ -46,35 +54,63 @@ def binary_codes(vectors: DataFrame, segment_bits: int = SEGMENT_BITS) -> DataFr
     return known.select("vec_id", F.array(*(segment(i) for i in range(0, width, segment_bits))).alias("code"))
 
 
-def _flips(bits: int, radius: int) -> Column:
-    """All values of ``bits`` bits with exactly ``radius`` ones, as one array constant."""
-    values = (sum(1 << bit for bit in ones) for ones in combinations(range(bits), radius))
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
-
-
-def _candidates(waiting: DataFrame, index: DataFrame, radius: int, bits: int) -> DataFrame:
-    """Codes first met at this radius: (query_id, distance, vec_id).
-
-    A code is taken from the first segment in which it is this near, and only if no
-    segment is nearer, so none is met twice.
-    """
-    probes = (
-        waiting.select("query_id", "sought", F.posexplode("sought").alias("segment", "own"))
-        .select("query_id", "sought", "segment", "own", F.explode(_flips(bits, radius)).alias("flip"))
-        .select("query_id", "sought", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("value"))
-    )
-    apart = F.zip_with("code", "sought", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    met = index.join(probes, ["segment", "value"]).select("query_id", "segment", "ids", apart.alias("apart"))
-    return (
-        met.where((F.array_min("apart") == radius) & (F.array_position("apart", radius) == F.col("segment") + 1))
-        .select(
-            "query_id", F.aggregate("apart", F.lit(0), lambda total, d: total + d).alias("distance"),
-            F.explode("ids").alias("vec_id"),
-        )
-    )
-
-
-def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, segment_bits: int = SEGMENT_BITS) -> DataFrame:
+@cache
+def _flips(bits: int, radius: int) -> np.ndarray:
+    """All values of ``bits`` bits with exactly ``radius`` ones."""
+    return np.array([sum(1 << bit for bit in ones) for ones in combinations(range(bits), radius)], np.int64)
+
+
+class _Index:
+    """Codes of one stripe, looked up by the value of each of their segments."""
+
+    def __init__(self, batches: list[pa.RecordBatch], segment_bits: int):
+        self.segment_bits = segment_bits
+        table = pa.Table.from_batches(batches).combine_chunks()
+        ids = table["ids"].combine_chunks()
+        self.ids, self.last = ids.flatten().to_numpy(), np.cumsum(pc.list_value_length(ids).to_numpy())
+        self.codes = table["code"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        self.order = np.argsort(self.codes, axis=0, kind="stable")
+        values = np.take_along_axis(self.codes, self.order, axis=0)
+        # Where each segment value begins among the sorted ones.
+        self.begin = np.stack([np.searchsorted(column, np.arange(2**segment_bits + 1)) for column in values.T])
+
+    def holding(self, segment: int, values: np.ndarray) -> np.ndarray:
+        """Codes that have one of ``values`` in ``segment``."""
+        first, end = self.begin[segment, values], self.begin[segment, values + 1]
+        count = end - first
+        place = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return self.order[place, segment]
+
+    def nearest(self, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """(distances, ids) of the first ``k`` ids by distance, then id.
+
+        Segments are widened one at a time.  Once radius r is done in all segments up to a,
+        every code within m * r + a bits has been met, m being the number of segments.
+        """
+        segments = len(code)
+        met, near, ids = np.zeros(len(self.codes), bool), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for radius, segment in product(range(self.segment_bits + 1), range(segments)):
+            values = _flips(self.segment_bits, radius)
+            # With more values to look up than codes left, all codes are compared at once.
+            whole = len(values) >= len(self.codes)
+            found = np.arange(len(self.codes)) if whole else self.holding(segment, code[segment] ^ values)
+            found = found[~met[found]]
+            if len(found):
+                met[found] = True
+                apart = np.bitwise_count(self.codes[found] ^ code).sum(axis=1, dtype=np.int64)
+                count = np.diff(self.last, prepend=0)[found]
+                place = np.repeat(self.last[found] - np.cumsum(count), count) + np.arange(count.sum())
+                near, ids = np.append(near, np.repeat(apart, count)), np.append(ids, self.ids[place])
+                best = np.lexsort((ids, near))[:k]
+                near, ids = near[best], ids[best]
+            if whole or (len(near) == k and near[-1] <= segments * radius + segment):
+                break
+        return near, ids
+
+
+def nearest_codes(
+    codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, segment_bits: int = SEGMENT_BITS, stripe_rows: int = STRIPE_ROWS
+) -> DataFrame:
     """The ``k`` nearest codes of each query: query_id, rank, vec_id, distance.
 
     ``codes`` is (vec_id, code) and ``queries`` (query_id, code), with codes of
@@ -85,22 +121,23 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, seg
         codes.withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k)
         .groupBy("code").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "binary-codes",
     )
-    index = entries.select("code", "ids", F.posexplode("code").alias("segment", "value"))
-    waiting = stored(queries.select("query_id", F.col("code").alias("sought")), "binary-queries")
-    ranked = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    best = None
-    for radius in range(segment_bits + 1):
-        found = _candidates(waiting, index, radius, segment_bits)
-        found = found if best is None else found.unionByName(best.drop("rank"))
-        best = stored(found.withColumn("rank", ranked).where(F.col("rank") <= k), "binary-neighbours")
-        covered = F.size("sought") * (radius + 1) - 1
-        last = best.where(F.col("rank") == k).select("query_id", F.col("distance").alias("kth"))
-        waiting = (
-            waiting.join(last, "query_id", "left").where(F.col("kth").isNull() | (F.col("kth") > covered)).drop("kth")
+    stripes = stripe_count(entries, entries.count(), stripe_rows)
+
+    def answer(index: _Index, asked: pa.RecordBatch) -> pa.RecordBatch:
+        sought = asked["code"].flatten().to_numpy().reshape(len(asked), -1)
+        found = [index.nearest(code, k) for code in sought]
+        return pa.record_batch(
+            [np.repeat(asked["query_id"].to_numpy(), [len(ids) for _, ids in found]), *(np.concatenate(part) for part in zip(*found, strict=True))],
+            names=["query_id", "distance", "vec_id"],
         )
-        if waiting.isEmpty():
-            break
-    return best.select("query_id", "rank", "vec_id", "distance")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return answers(batches, lambda own: _Index(own, segment_bits), answer, QUERIES_TOGETHER)
+
+    rows = entries.withColumn("stripe", F.pmod(F.xxhash64("code"), F.lit(stripes)).cast("int"))
+    found = facing(rows, queries.select("query_id", "code"), stripes).mapInArrow(run, "query_id long, distance long, vec_id long")
+    ranked = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
+    return found.withColumn("rank", ranked).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "distance")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cancellens.llm.storage import stored
+from cancellens.llm.stripes import answers, facing, stripe_count
 
 #: Reference directions, and the rows they are chosen from.
 REFERENCES = 16
@@ -184,38 +185,18 @@ def _matches(stripe: _Stripe, anchors: _Part, same_label: bool, k: int) -> pa.Re
     )
 
 
-def _stripe_matches(batches: Iterator[pa.RecordBatch], width: int, same_label: bool, k: int) -> Iterator[pa.RecordBatch]:
-    """Stripes one after another: first all rows of a stripe, then the anchors in batches."""
-    number, rows, stripe = None, [], None
-    for batch in batches:
-        marks = np.stack([batch["stripe"].to_numpy(), batch["anchor"].to_numpy()], axis=1)
-        cuts = [0, *(np.flatnonzero((marks[1:] != marks[:-1]).any(axis=1)) + 1), len(marks)]
-        for begin, end in zip(cuts, cuts[1:], strict=False):
-            if begin == end:
-                continue
-            if marks[begin, 0] != number:
-                number, rows, stripe = marks[begin, 0], [], None
-            part = batch.slice(begin, end - begin)
-            if not marks[begin, 1]:
-                rows.append(part)
-                continue
-            if stripe is None and rows:
-                stripe, rows = _Stripe(rows, width), []
-            for at in range(0, len(part) if stripe else 0, ANCHORS_TOGETHER):
-                yield _matches(stripe, _Part([part.slice(at, ANCHORS_TOGETHER)], width), same_label, k)
-
-
 def _best_in_windows(rows: DataFrame, anchors: DataFrame, stripes: int, width: int, same_label: bool, k: int) -> DataFrame:
     """(anchor_id, window, vec_id, score, rank): the first ``k`` rows in each score window of each anchor.
 
     ``rows`` have their ``stripe``; ``anchors`` have the windows' ends as arrays ``lows`` and ``highs``.
     """
-    sent = anchors.withColumns({"stripe": F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))), "anchor": F.lit(1)})
-    both = rows.withColumn("anchor", F.lit(0)).unionByName(sent, allowMissingColumns=True)
-    task = partial(_stripe_matches, width=width, same_label=same_label, k=k)
-    found = (
-        both.repartition(stripes, "stripe").sortWithinPartitions("stripe", "anchor", "cell", F.element_at("angles", F.col("cell") + 1))
-        .mapInArrow(task, "anchor_id long, window int, vec_id long, score long")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matches = lambda stripe, part: _matches(stripe, _Part([part], width), same_label, k)
+        return answers(batches, lambda own: _Stripe(own, width), matches, ANCHORS_TOGETHER)
+
+    found = facing(rows, anchors, stripes, "cell", F.get("angles", F.col("cell"))).mapInArrow(
+        run, "anchor_id long, window int, vec_id long, score long"
     )
     order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -234,9 +215,7 @@ def hard_negatives(
     vectors = stored(vectors.select("vec_id", "label", "vector"), "mined-vectors")
     references = reference_directions(vectors)
     width = references.shape[1]
-    total = vectors.count()
-    # Small tables are still dealt to all cores.
-    stripes = max(-(-total // stripe_rows), min(vectors.sparkSession.sparkContext.defaultParallelism, total // 1000), 1)
+    stripes = stripe_count(vectors, vectors.count(), stripe_rows)
     rows = stored(
         vectors.mapInArrow(partial(_with_angles, references=references), ROW_SCHEMA)
         .repartitionByRange(stripes, "cell", F.get("angles", F.col("cell")), "vec_id")
