@@ -42,10 +42,11 @@ SECTION = (
 _ONE = np.uint64(1)
 _HALF = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
-#: Order-0 counts add up to 2**18; a mixture has 64 shares of that size.
+#: Order-0 counts add up to 2**18, or more for a section of very many distinct ids; a
+#: mixture has 64 shares of that size.
 _COUNT_BITS = 18
 _SHARES = 64
-_TOTAL_BITS = np.uint64(_COUNT_BITS + 6)
+_SHARE_BITS = 6
 #: Shares of a prediction by how often it held lately.
 _TRUST = np.array([0, 3, 8, 14, 19, 23, 26, 29], np.int64)
 _CONTEXT_BITS = 10
@@ -56,6 +57,8 @@ class _Mixture:
 
     def __init__(self, lanes: int, symbols: np.ndarray, counts: np.ndarray) -> None:
         self.counts = counts.astype(np.int64)
+        self.bits = int(self.counts.sum()).bit_length() - 1
+        self.total_bits = np.uint64(self.bits + _SHARE_BITS)
         self.below = np.cumsum(self.counts) - self.counts
         self.base = np.arange(lanes) << _CONTEXT_BITS
         self.guess = np.zeros((2, lanes << _CONTEXT_BITS), np.int32)
@@ -78,8 +81,8 @@ class _Mixture:
         """Where each lane's symbol begins in the mixture, and its width."""
         begin, width = self.rest * self.below[symbol], self.rest * self.counts[symbol]
         for guessed, share in zip(self.guessed, self.share, strict=True):
-            begin += np.where(guessed < symbol, share << _COUNT_BITS, 0)
-            width += np.where(guessed == symbol, share << _COUNT_BITS, 0)
+            begin += np.where(guessed < symbol, share << self.bits, 0)
+            width += np.where(guessed == symbol, share << self.bits, 0)
         return begin, width
 
     def symbol_at(self, target: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -87,8 +90,8 @@ class _Mixture:
         first = np.minimum(*self.guessed)
         second = np.maximum(*self.guessed)
         swapped = self.guessed[0] > self.guessed[1]
-        own = np.where(swapped, self.share[1], self.share[0]) << _COUNT_BITS
-        other = np.where(swapped, self.share[0], self.share[1]) << _COUNT_BITS
+        own = np.where(swapped, self.share[1], self.share[0]) << self.bits
+        other = np.where(swapped, self.share[0], self.share[1]) << self.bits
         begin = self.rest * self.below[first]
         at_first = (target >= begin) & (target < begin + self.rest * self.counts[first] + own)
         target = np.where(target >= begin + own, target - own, target)
@@ -110,18 +113,17 @@ class _Mixture:
 
 
 def _scaled(counts: np.ndarray) -> np.ndarray:
-    """Counts of at least one that add up to ``2**_COUNT_BITS``."""
-    room = (1 << _COUNT_BITS) - len(counts)
+    """Counts of at least one that add up to a power of two."""
+    whole = 1 << max(_COUNT_BITS, len(counts).bit_length() + 1)
+    room = whole - len(counts)
     scaled = 1 + counts * room // counts.sum()
-    scaled[np.argmax(scaled)] += (1 << _COUNT_BITS) - scaled.sum()
+    scaled[np.argmax(scaled)] += whole - scaled.sum()
     return scaled
 
 
 def compress(ids: np.ndarray, block: int = BLOCK_IDS) -> dict[str, np.ndarray]:
     """Code ids in blocks of ``block``; returns the arrays that :func:`expand` takes."""
     symbols, coded, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    if len(symbols) >= 1 << (_COUNT_BITS - 1):
-        raise ValueError("too many distinct ids for one section")
     counts = _scaled(counts)
     lanes = -(-len(ids) // block)
     steps = min(block, len(ids))
@@ -130,12 +132,12 @@ def compress(ids: np.ndarray, block: int = BLOCK_IDS) -> dict[str, np.ndarray]:
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
     mixture = _Mixture(lanes, symbols, counts)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    words = np.zeros((steps * int(_TOTAL_BITS) // 32 + 4, lanes), np.uint64)
+    words = np.zeros((steps * int(mixture.total_bits) // 32 + 4, lanes), np.uint64)
     filled = np.zeros(lanes, np.int64)
     for symbol in grid:
         mixture.predict()
         begin, size = mixture.interval(symbol)
-        unit = width >> _TOTAL_BITS
+        unit = width >> mixture.total_bits
         moved = low + unit * begin.astype(np.uint64)
         carried = np.flatnonzero(moved < low)
         if len(carried):
@@ -173,10 +175,10 @@ def expand(parts: dict[str, np.ndarray], count: int, block: int = BLOCK_IDS) ->
     code, width = payload[at] << _HALF | payload[at + 1], np.full(lanes, 2**64 - 1, np.uint64)
     at = at + 2
     grid = np.zeros((steps, lanes), np.int64)
-    top = np.uint64((1 << int(_TOTAL_BITS)) - 1)
+    top = np.uint64((1 << int(mixture.total_bits)) - 1)
     for row in range(steps):
         mixture.predict()
-        unit = width >> _TOTAL_BITS
+        unit = width >> mixture.total_bits
         target = np.minimum(code // unit, top).astype(np.int64)
         symbol = mixture.symbol_at(target, slots)
         begin, size = mixture.interval(symbol)

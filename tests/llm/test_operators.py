@@ -100,6 +100,11 @@ def test_coded_blocks_round_trip(size):
     assert (idfiles.expand(idfiles.compress(ids), size) == ids).all()
 
 
+def test_any_number_of_distinct_ids():
+    ids = np.random.default_rng(1).permutation(300_000).astype(np.uint32) * 7
+    assert (idfiles.expand(idfiles.compress(ids), len(ids)) == ids).all()
+
+
 def test_damaged_blocks_are_found():
     ids = np.arange(9000, dtype=np.uint32) % 700
     parts = idfiles.compress(ids)
