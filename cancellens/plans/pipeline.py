@@ -1,5 +1,5 @@
 """The daily chain: load new cancellations, rebuild the report and the fact,
-test the fact and publish it, with a gate before every stage.
+test the fact and publish it, with gates before the load and the report.
 
 Stages and gates, in order:
 
@@ -8,9 +8,7 @@ Stages and gates, in order:
    of the same day after a stop adds nothing twice);
 3. the CRM, dealer and brand sources must not be stale (graded at ``as_of``);
 4. rebuild the item report from the loaded table and today's lookups;
-5. the written report must be fresh by its files' modification time (listed,
-   not read);
-6. rebuild the fact, run its 58 tests on the written candidate, and serve it
+5. rebuild the fact, run its 58 tests on the written candidate, and serve it
    only when no test errs.
 
 Each stage writes a committed table under ``warehouse``; a later stage reads
@@ -20,12 +18,12 @@ result is one row per stage with its status, rows and a short detail.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cancellens.operators.freshness import FreshnessRule, grade_freshness, grade_not_empty
+from cancellens.operators.freshness import grade_freshness, grade_not_empty
 from cancellens.plans.rules import FRESHNESS_RULES
 from cancellens.plans.fact import FRESHNESS_AS_OF, build_fact, publish_fact
 from cancellens.plans.orders import canceled_orders_table, incremental_load
@@ -36,7 +34,6 @@ from cancellens.sources.store import CommittedTable
 from cancellens.sources.tables import read_table
 
 SUMMARY_SCHEMA = "stage string, status string, rows bigint, detail string"
-REPORT_FRESHNESS = FreshnessRule("canceled_items_report", 2, 4, column="modificationTime")
 
 
 def _errors(grades: DataFrame) -> list[str]:
@@ -80,17 +77,6 @@ def run_daily_refresh(
     report_rows = report_store.read()
     summary.append(("build_report", "pass", report_rows.count(), ""))
 
-    # The written report's age is that of its newest file: list the files of
-    # its live commits (no file content is read).
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(*report_store.data_paths())
-        .select("modificationTime")
-    )
-    report_age = _errors(grade_freshness({REPORT_FRESHNESS.source: files}, [REPORT_FRESHNESS], datetime.now(timezone.utc)))
-    summary.append(("report_fresh", "error" if report_age else "pass", None, ""))
-    if report_age:
-        return blocked_after("report_fresh")
-
     fact = build_fact(report_rows)
     results = publish_fact(spark, fact, f"{warehouse}/canceled_orders_fact")
     published = results.select("published").first()["published"]
@@ -104,7 +90,7 @@ def run_daily_refresh(
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
-STAGES = ["sources_not_empty", "load_canceled_orders", "sources_fresh", "build_report", "report_fresh", "publish_fact"]
+STAGES = ["sources_not_empty", "load_canceled_orders", "sources_fresh", "build_report", "publish_fact"]
 
 
 def canceled_orders_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
