@@ -41,40 +41,38 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """(conv_id, formatted, loss_spans) of ``turns`` (conv_id, turn, role, text).
+    """(conv_id, segments) of ``turns`` (conv_id, turn, role, text).
 
-    ``loss_spans`` lists (start, length) in code points of the trained role's texts
-    inside ``formatted``, without marks.
+    ``segments`` are structs of text and trained, in order: their texts joined are the
+    formatted conversation (:func:`formatted_text`), and ``trained`` is the loss mask,
+    true for texts of the trained role without their marks.
     """
     turn = F.struct(
         "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
     sorted_turns = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    def piece(t: Column, at: Column) -> Column:
+    def segment(text: Column, trained: Column) -> Column:
+        return F.struct(text.alias("text"), trained.alias("trained"))
+
+    def pieces(t: Column, at: Column) -> Column:
         opening = F.concat(F.lit("<"), escape(t["role"]), F.lit(">\n"))
         before = F.when(at == 0, opening).when(
             F.get("turns", at - 1)["role"] == t["role"], F.lit(MERGED)
         ).otherwise(F.concat(F.lit(TURN_END), opening))
-        return F.struct(before.alias("before"), escape(t["text"]).alias("body"), (t["role"] == trained_role).alias("trained"))
-
-    def span(done: Column, p: Column) -> Column:
-        start = done["at"] + F.length(p["before"])
-        own = F.array(F.struct(start.alias("start"), F.length(p["body"]).alias("length")))
-        return F.struct(
-            (start + F.length(p["body"])).alias("at"),
-            F.when(p["trained"], F.concat(done["spans"], own)).otherwise(done["spans"]).alias("spans"),
-        )
-
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
-    pieces = sorted_turns.select("conv_id", F.transform("turns", piece).alias("pieces"))
-    return pieces.select(
-        "conv_id",
-        F.concat(
-            F.array_join(F.transform("pieces", lambda p: F.concat(p["before"], p["body"])), ""), F.lit(TURN_END)
-        ).alias("formatted"),
-        F.aggregate("pieces", none, span, lambda done: done["spans"]).alias("loss_spans"),
-    )
+        return F.array(segment(before, F.lit(False)), segment(escape(t["text"]), t["role"] == trained_role))
+
+    end = F.array(segment(F.lit(TURN_END), F.lit(False)))
+    return sorted_turns.select("conv_id", F.concat(F.flatten(F.transform("turns", pieces)), end).alias("segments"))
+
+
+def formatted_text(segments: str | Column) -> Column:
+    return F.array_join(F.transform(segments, lambda s: s["text"]), "")
+
+
+def trained_text(segments: str | Column) -> Column:
+    """All text under the loss mask, as it was said."""
+    return F.array_join(F.transform(F.filter(segments, lambda s: s["trained"]), lambda s: unescape(s["text"])), "")
 
 
 def _locate(block: Column) -> Column:
@@ -96,11 +94,8 @@ def read_turns(formatted: Column) -> Column:
 def digest_formatted(conversations: DataFrame) -> DataFrame:
     """Digests of the turns and of the trained text, read back from formatted conversations."""
     read = conversations.select(
-        "conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
-        F.array_join(F.transform("loss_spans", lambda s: unescape(
-            F.substr(F.col("formatted"), s["start"] + 1, s["length"])
-        )), "").alias("loss"),
-    )
+        "conv_id", formatted_text("segments").alias("formatted"), trained_text("segments").alias("loss")
+    ).withColumn("turns", read_turns(F.col("formatted")))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
