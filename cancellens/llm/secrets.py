@@ -6,6 +6,8 @@ secret, token or API key followed by a value of six or more characters),
 lower-case hex digits).  Each value is hashed, and the hash is counted over the
 distinct repositories and owners that hold it.  A value held by several owners is
 a widely copied example; one held by a single owner looks like a live credential.
+A live ``assign`` value is also found where it stands without its label, as a word of
+its own with letters and digits (``bare``).
 
 Only Spark expressions are used, and only hashes of values are stored.  NULL texts
 count as empty and have no spans; a NULL owner or repository counts as one of its
@@ -27,8 +29,13 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
+#: A word that could be the value of an ``assign`` elsewhere; full stops after it don't count.
+BARE = (
+    r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])(?=[0-9+/_.=-]*[A-Za-z])[A-Za-z0-9+/_.=-]{5,}[A-Za-z0-9+/_=-]", 0, 6,
+)
+_PATTERNS = KINDS | {"bare": BARE}
 #: A cheap test that every text with a match passes.
-HINTS = {"assign": r"(?i:passw|secret|token|api_?key)", "access": "AKIA", "hex": r"[0-9a-f]{24}"}
+HINTS = {"assign": r"(?i:passw|secret|token|api_?key)", "access": "AKIA", "hex": r"[0-9a-f]{24}", "bare": "[0-9]"}
 
 #: A value that so many owners hold is an example that people copy.
 EXAMPLE_OWNERS = 3
@@ -36,13 +43,13 @@ EXAMPLE_OWNERS = 3
 
 def _matches(kind: str) -> Column:
     """Matches of one kind in ``text``: lengths of the text before each and of the match, and its value."""
-    pattern, group, _ = KINDS[kind]
+    pattern, group, _ = _PATTERNS[kind]
     text = F.when(F.col("text").rlike(HINTS[kind]), F.col("text")).otherwise(F.lit(""))
     between = F.transform(F.split(text, pattern, -1), F.length)
     length = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     value = F.transform(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
-        lambda v: F.struct(F.length(v).alias("length"), F.substring(F.sha2(v, 256), 1, 32).alias("digest")),
+        lambda v: F.struct(F.length(v).alias("length"), F.substring(F.sha2(F.rtrim(v, F.lit(".")), 256), 1, 32).alias("digest")),
     )
     rows = F.arrays_zip(between.alias("before"), length.alias("length"), value.alias("value"))
     return F.filter(rows, lambda r: r["length"].isNotNull())
@@ -50,7 +57,7 @@ def _matches(kind: str) -> Column:
 
 def scan(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with its matches, numbered, without the text."""
-    kinds = [F.struct(F.lit(kind).alias("kind"), _matches(kind).alias("found")) for kind in KINDS]
+    kinds = [F.struct(F.lit(kind).alias("kind"), _matches(kind).alias("found")) for kind in _PATTERNS]
     return docs.select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(repository.cast("string"), F.lit("")).alias("repository"),
@@ -64,7 +71,7 @@ def spans(scanned: DataFrame) -> DataFrame:
     Offsets are in code points, ``end`` is exclusive.
     """
     upto = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    least = F.create_map(*(F.lit(x) for kind, (_, _, n) in KINDS.items() for x in (kind, n)))
+    least = F.create_map(*(F.lit(x) for kind, (_, _, n) in _PATTERNS.items() for x in (kind, n)))
     return (
         scanned.select("row", "repository", "owner", F.explode("kinds").alias("k"))
         .select("row", "repository", "owner", "k.kind", F.posexplode("k.found").alias("place", "m"))
@@ -78,12 +85,15 @@ def spans(scanned: DataFrame) -> DataFrame:
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """(digest, repositories, owners): how many distinct ones hold each value."""
-    by_owner = (
-        found.select("digest", "owner", "repository").distinct()
-        .groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
+    """(digest, repositories, owners, labeled): how many distinct ones hold each value, and whether any labels it."""
+    labeled = F.max("labeled").alias("labeled")
+    by_repository = (
+        found.withColumn("labeled", F.col("kind") == "assign").groupBy("digest", "owner", "repository").agg(labeled)
+    )
+    by_owner = by_repository.groupBy("digest", "owner").agg(F.count("*").alias("repositories"), labeled)
+    return by_owner.groupBy("digest").agg(
+        F.sum("repositories").alias("repositories"), F.count("*").alias("owners"), labeled
     )
-    return by_owner.groupBy("digest").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
 
 
 def find_secrets(docs: DataFrame, repository: Column, owner: Column, example: int = EXAMPLE_OWNERS) -> DataFrame:
@@ -91,15 +101,22 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column, example: in
 
     ``secrets`` lists, in text order, structs of start, order (of the kind), kind,
     end, repositories, owners and live.  ``live`` is false for a value that at least
-    ``example`` owners hold.  Texts without secrets have an empty list.
+    ``example`` owners hold.  ``bare`` ones are always live and start outside all other
+    spans.  Texts without secrets have an empty list.
     """
     scanned = stored(scan(docs, repository, owner), "secret-candidates")
     found = spans(scanned)
-    order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
-    entry = F.struct(
-        "start", order.alias("order"), "kind", "end", "repositories", "owners", (F.col("owners") < example).alias("live")
+    live = F.col("owners") < example
+    bare = F.col("kind") == "bare"
+    before = Window.partitionBy("row").orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.coalesce(F.max(F.when(~bare, F.col("end"))).over(before), F.lit(0))
+    entry = F.struct("start", "order", "kind", "end", "repositories", "owners", live.alias("live"))
+    judged = (
+        found.join(ownership(found), "digest").where(~bare | F.col("labeled") & live)
+        .withColumn("order", F.array_position(F.array(*map(F.lit, _PATTERNS)), F.col("kind")))
+        .withColumn("taken", taken).where(~bare | (F.col("start") >= F.col("taken")))
+        .groupBy("row").agg(F.sort_array(F.collect_list(entry)).alias("found"))
     )
-    judged = found.join(ownership(found), "digest").groupBy("row").agg(F.sort_array(F.collect_list(entry)).alias("found"))
     return scanned.select("row", "doc_id").join(judged, "row", "left").select(
         "doc_id", F.coalesce("found", F.array().cast(judged.schema["found"].dataType)).alias("secrets")
     )
@@ -113,10 +130,14 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet")
     found = find_secrets(docs, F.concat_ws("/", "source", "lang"), F.col("source"))
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
-    listed = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def listed(secrets: str | Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_pattern = F.filter("secrets", lambda s: s["kind"] != "bare")
     return found.select(
         "doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed("secrets").alias("spans"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),
         F.size(F.filter("secrets", lambda s: ~s["live"])).cast("long").alias("n_copied"),
     )
