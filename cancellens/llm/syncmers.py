@@ -14,6 +14,7 @@ other (0).
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,6 +31,8 @@ S = 6
 _TOGETHER = 128
 #: Anchors of one text whose places are kept at hand while it is compared.
 _AT_HAND = 1024
+#: Equal anchors per anchor up to which two texts are compared pair by pair.
+_FEW_PAIRS = 16
 
 
 def anchors(part: Slice, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,11 +76,21 @@ def _common_start(one: np.ndarray, other: np.ndarray) -> int:
     return int(differing.argmax()) if differing.any() else size
 
 
+def _longest_rise(places: list[int]) -> int:
+    """Length of the longest strictly rising subsequence."""
+    least: list[int] = []  # the lowest end of a rise of each length
+    for place in places:
+        at = bisect_left(least, place)
+        least[at : at + 1] = [place]
+    return len(least)
+
+
 def matched_in_order(one: np.ndarray, other: np.ndarray) -> int:
     """Length of the longest common subsequence.
 
-    One bit per element of ``one`` tells where the length grows, so each element of
-    ``other`` takes a few operations on one long number.
+    Texts with few repeats have few pairs of equal elements; the longest run of pairs
+    that rises in both is the answer.  Otherwise one bit per element of ``one`` tells where
+    the length grows, so each element of ``other`` takes a few operations on one long number.
     """
     start = _common_start(one, other)
     one, other = one[start:], other[start:]
@@ -87,16 +100,21 @@ def matched_in_order(one: np.ndarray, other: np.ndarray) -> int:
     value, code = np.unique(one, return_inverse=True)
     order = np.argsort(code, kind="stable")
     bounds = np.r_[0, np.cumsum(np.bincount(code, minlength=len(value)))]
+    own = np.searchsorted(value, other)
+    repeats = np.diff(bounds)[own]
+    if repeats.sum() <= _FEW_PAIRS * len(other):
+        back = np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats)
+        return start + end + _longest_rise(order[np.repeat(bounds[own + 1], repeats) - 1 - back].tolist())
 
     @lru_cache(_AT_HAND)
-    def places(own: int) -> int:
+    def places(code: int) -> int:
         bits = np.zeros(len(one), bool)
-        bits[order[bounds[own] : bounds[own + 1]]] = True
+        bits[order[bounds[code] : bounds[code + 1]]] = True
         return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
 
     every = still = (1 << len(one)) - 1
-    for own in np.searchsorted(value, other).tolist():
-        met = still & places(own)
+    for code in own.tolist():
+        met = still & places(code)
         still = (still + met | still - met) & every
     return start + end + len(one) - still.bit_count()
 

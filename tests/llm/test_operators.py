@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -125,6 +126,55 @@ def test_chat_text_with_marks_reads_back(spark):
     assert (found[1].n_turns, found[2].n_turns, found[2].loss_chars) == (4, 1, 0)
 
 
+def test_a_very_long_conversation_formats_in_linear_time(spark):
+    turns = spark.range(40_000).selectExpr(
+        "0L AS conv_id", "id AS turn", "if(id % 3 = 0, 'user', 'assistant') AS role", "concat('é', id) AS text"
+    )
+    started = time.monotonic()
+    (found,) = chat.digest_formatted(chat.format_conversations(turns)).collect()
+    assert time.monotonic() - started < 15
+    said = "".join(f"é{i}" for i in range(40_000) if i % 3)
+    assert (found.n_turns, found.loss_chars) == (40_000, len(said))
+    assert found.loss_sha256 == hashlib.sha256(said.encode()).hexdigest()
+    assert chat.format_conversations(turns.limit(0)).count() == 0
+
+
+def plain_secrets(texts: dict[int, str], example: int) -> dict[int, list[tuple]]:
+    """(start, kind, end) of every secret, each document having an owner of its own."""
+    base, holders, labeled = {}, {}, set()
+    for i, text in texts.items():
+        base[i] = [
+            (m.start(), kind, m.end(), m[group].rstrip(".")) for kind, (pattern, group, least) in secrets.KINDS.items()
+            for m in re.finditer(pattern, text) if len(m[group]) >= least
+        ]
+        labeled |= {value for _, kind, _, value in base[i] if kind == "assign"}
+        words = [m[0].strip(".") for m in re.finditer(r"[A-Za-z0-9+/_.=-]+", text)]
+        for value in {*words, *(own[3] for own in base[i])}:
+            holders.setdefault(value, set()).add(i)
+    for i, text in texts.items():
+        for m in re.finditer(r"[A-Za-z0-9+/_.=-]+", text):
+            word = m[0].rstrip(".")
+            mixed = re.search("[0-9]", word) and re.search("[A-Za-z]", word)
+            if mixed and len(word) >= 6 and word in labeled and len(holders[word]) < example:
+                if all(not own[0] <= m.start() < own[2] for own in base[i]):
+                    base[i].append((m.start(), "bare", m.start() + len(word), word))
+    kinds = [*secrets.KINDS, "bare"]
+    return {i: [own[:3] for own in sorted(found, key=lambda f: (f[0], kinds.index(f[1])))] for i, found in base.items()}
+
+
+def test_secrets_equal_a_plain_search(spark):
+    # Made-up credentials, with and without labels.
+    texts = dict(enumerate([
+        "login with hunter42x. or hunter42x, not hunter42xy", "Password: hunter42x.", "token=only1here only1here",
+        "api_key = 'plainword' é", "the plainword is no secret", "secret: shared99 shared99", "shared99", "x shared99",
+        "0123456789abcdef01234567 then token: 0123456789abcdef01234567", "0123456789abcdef01234567", "", "é hunter42x",
+    ]))
+    docs = spark.createDataFrame([(i, t, f"s{i}") for i, t in texts.items()], "doc_id long, text string, source string")
+    for example in (2, 3, 9):
+        found = secrets.find_secrets(docs, F.col("source"), F.col("source"), example).collect()
+        assert {r.doc_id: [(s.start, s.kind, s.end) for s in r.secrets] for r in found} == plain_secrets(texts, example)
+
+
 def test_copied_secrets_are_told_from_live_ones(spark, none):
     key = "AKIA" + "Q7" * 8
     texts = [f"é password = {key}", f"x {key}", f"y {key}", "token: abcdef1", "secret=token: abcdefgh", None]
@@ -215,7 +265,17 @@ def test_likeness_sees_every_passage_in_its_order(spark):
     assert found[0].x == "".join(f"{p:08x}{v >> 32:08x}" for p, v in zip(position.tolist(), value.tolist(), strict=True))
 
 
-def test_matching_in_order_equals_the_plain_table():
+def test_long_texts_with_swapped_halves_compare_quickly():
+    random = np.random.default_rng(4)
+    text = random.integers(0, 1 << 30, 350_000)  # as many anchors as a text of 2 MB has
+    started = time.monotonic()
+    assert 175_000 <= syncmers.matched_in_order(text, np.roll(text, 175_000)) < 175_100
+    assert time.monotonic() - started < 10
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_matching_in_order_equals_the_plain_table(few, monkeypatch):
+    monkeypatch.setattr(syncmers, "_FEW_PAIRS", few)
     random = np.random.default_rng(5)
     for size in (0, 1, 7, 40, 90):
         one, other = random.integers(0, 9, size), random.integers(2, 12, 60)
