@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cancellens.llm.pieces import SLICE_BYTES, WORD_TOKENIZER, encoder, tokenizer_text, word_ids
+from cancellens.llm.storage import stored
 from cancellens.llm.textbuf import slices, words
 
 LEXICON_WORDS = 50_000
+LEVELS_PER_DOUBLING = 16
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,9 +43,20 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[bytes]:
-    """The ``limit`` most frequent words of all texts, sorted."""
+    """The ``limit`` most frequent words of all texts, sorted.
+
+    Words are first tallied by the level of their count, so that only those near or
+    above the least count needed are ranked and reach the driver.
+    """
     counts = docs.select("text").mapInArrow(_counted, "word binary, count long")
-    top = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word").limit(limit)
+    level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING).alias("level")
+    leveled = stored(counts.groupBy("word").agg(F.sum("count").alias("count")).select("*", level), "word-counts")
+    least, above = 0, 0
+    for row in leveled.groupBy("level").agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        least, above = row.level, above + row.words
+        if above >= limit:
+            break
+    top = leveled.where(F.col("level") >= least).orderBy(F.desc("count"), "word").limit(limit)
     return sorted(bytes(row.word) for row in top.collect())
 
 
