@@ -80,6 +80,8 @@ class MergeTable:
 
     def merge(self, data: np.ndarray, owner: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of ``count`` pieces and how many each has; ``owner`` is the piece of each byte."""
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(count, np.int64)
         if self.marks_ends:
             data = data.copy()
             data[(data >= 65) & (data <= 90)] += 32

@@ -23,6 +23,8 @@ END_OF_TEXT = "<|endoftext|>"
 
 #: Pieces remembered by a worker before it starts afresh; bounds its memory.
 REMEMBERED = 1_500_000
+#: Longest piece, in bytes, that is merged together with others; the library takes longer ones.
+MERGED_BYTES = 256
 #: Bytes of text encoded at once.
 SLICE_BYTES = 1 << 22
 
@@ -78,7 +80,7 @@ class PieceEncoder:
         end = np.cumsum(length)
         data = data[np.repeat(begin - end + length, length) + np.arange(length.sum())]
         begin = end - length
-        plain = plain_pieces(data, begin, end)
+        plain = plain_pieces(data, begin, end) & (length <= MERGED_BYTES)
         owner = np.repeat(np.cumsum(plain) - 1, length)
         own = np.repeat(plain, length)
         ids, some = self.merges.merge(data[own], owner[own], int(plain.sum()))

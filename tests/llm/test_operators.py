@@ -45,6 +45,17 @@ def test_ids_equal_the_tokenizers_library():
                 assert own.tolist() == coder.whole(TEXTS[row] or "").tolist()
 
 
+def test_a_very_long_word_encodes_quickly():
+    word = "".join(map(chr, np.random.default_rng(8).integers(97, 123, 400_000)))
+    for name, encode in ((pieces.WORD_TOKENIZER, pieces.word_ids), (pieces.BYTE_TOKENIZER, pieces.byte_level_ids)):
+        coder = pieces.encoder(pieces.tokenizer_text(name))
+        (part,) = slices(pa.array([f"a {word} b"]))
+        started = time.monotonic()
+        ids, _ = encode(part, coder)
+        assert time.monotonic() - started < 5
+        assert ids.tolist() == coder.whole(f"a {word} b").tolist()
+
+
 def test_lexicon_encoding_round_trip(docs, none):
     definition = pieces.tokenizer_text(pieces.WORD_TOKENIZER)
     tokenizer = pieces.encoder(definition).tokenizer
