@@ -1,24 +1,17 @@
 """Hourly count of first cancellations, kept current from streamed snapshots.
 
 Each order's first eligible canceled snapshot can move earlier when a late
-snapshot arrives.  A custom stateful operator (``applyInPandasWithState``,
-grouped by order number) keeps the (ordinal, update time) of each order's best
-canceled snapshot and, when a batch improves it, emits -1 for the order's old
-hour and +1 for its new one.  The +/-1 deltas of each micro-batch are appended
-to a committed table under the batch id (a replayed batch is skipped), and the
-hourly counts are the sums of the deltas per hour.  State is one small row per
-order; the delta table grows with changes, not with rows read.
+snapshot arrives.  A streaming aggregate keeps the least (ordinal, update time)
+per order; each micro-batch appends the orders it touched to a committed table
+under the batch id.  The least entry of an order gives its hour, so an order that
+moves counts once, and a repeated entry changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from cancellens.plans.orders import canceled_orders_cte, canceled_snapshots
 from cancellens.session import run_folder
@@ -26,67 +19,27 @@ from cancellens.sources.store import CommittedTable
 from cancellens.sources.tables import table_path
 from cancellens.streaming.sources import commit_batch, table_stream, use_rocksdb_state
 
-DELTA_SCHEMA = StructType([StructField("hour_micros", LongType()), StructField("delta", IntegerType())])
-STATE_SCHEMA = StructType([StructField("ordinal", LongType()), StructField("ts_micros", LongType())])
-LOG_SCHEMA = StructType([*DELTA_SCHEMA.fields, StructField("batch_id", LongType())])
+LOG_SCHEMA = StructType([
+    StructField("order_number", LongType()), StructField("ordinal", LongType()),
+    StructField("updated_ts", TimestampNTZType()), StructField("batch_id", LongType()),
+])
 HOUR_MICROS = 3_600_000_000
 COMPACT_EVERY = 50
 
 
-def _epoch():
-    """Wall-clock epoch; microseconds counted from it do not depend on the session time zone."""
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def track_first_cancellation(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: move the order's hour when an earlier canceled snapshot arrives."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.sort_values(["ordinal", "ts_micros"], kind="mergesort").iloc[0]
-        cand = (int(row["ordinal"]), int(row["ts_micros"]))
-        best = cand if best is None or cand < best else best
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    old = (int(old[0]), int(old[1])) if old is not None else None
-    if old is not None and old <= best:
-        return
-    state.update(best)
-    hours, deltas = [], []
-    new_hour = best[1] - best[1] % HOUR_MICROS
-    if old is not None:
-        old_hour = old[1] - old[1] % HOUR_MICROS
-        if old_hour == new_hour:
-            return
-        hours.append(old_hour)
-        deltas.append(-1)
-    hours.append(new_hour)
-    deltas.append(1)
-    yield pd.DataFrame({"hour_micros": hours, "delta": deltas})
-
-
-def hourly_deltas(feed: DataFrame) -> DataFrame:
-    rows = canceled_snapshots(feed).where(F.col("order_number").isNotNull()).select(
-        "order_number",
-        F.col("ordinal"),
-        F.timestamp_diff("MICROSECOND", _epoch(), F.col("updated_ts")).alias("ts_micros"),
-    )
-    return rows.groupBy("order_number").applyInPandasWithState(
-        track_first_cancellation, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def first_times(snapshots: DataFrame) -> DataFrame:
+    """(order_number, ordinal, updated_ts): the least of each order, from a stream or a table."""
+    least = F.min(F.struct("ordinal", "updated_ts")).alias("least")
+    return snapshots.groupBy("order_number").agg(least).select("order_number", "least.*")
 
 
 def hourly_counts(log: CommittedTable) -> DataFrame:
-    """Current count per hour: the sum of committed deltas, hours with orders only."""
-    return (
-        log.read()
-        .groupBy("hour_micros")
-        .agg(F.sum("delta").cast("bigint").alias("canceled_orders"))
-        .where(F.col("canceled_orders") > 0)
-        .select(F.timestamp_add("MICROSECOND", F.col("hour_micros"), _epoch()).alias("hour_start"), "canceled_orders")
-    )
+    """Current count of orders per hour; hours with orders only."""
+    # Microseconds from a wall-clock epoch do not depend on the session time zone.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    into_hour = F.pmod(F.timestamp_diff("MICROSECOND", epoch, F.col("updated_ts")), F.lit(HOUR_MICROS))
+    hour = F.timestamp_add("MICROSECOND", -into_hour, F.col("updated_ts"))
+    return first_times(log.read()).groupBy(hour.alias("hour_start")).agg(F.count("*").alias("canceled_orders"))
 
 
 def start_hourly(
@@ -97,22 +50,21 @@ def start_hourly(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the hourly stream; returns (StreamingQuery, CommittedTable of deltas)."""
+    """Start the hourly stream; returns (StreamingQuery, CommittedTable of first cancellations)."""
     use_rocksdb_state(spark)
     log = CommittedTable(spark, log_path, LOG_SCHEMA)
-    deltas = hourly_deltas(table_stream(spark, feed_path, "order_feed", max_files_per_trigger))
+    feed = table_stream(spark, feed_path, "order_feed", max_files_per_trigger)
+    changes = first_times(canceled_snapshots(feed).where(F.col("order_number").isNotNull()))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # A new stream reads the feed from its start, so its first batch replaces all counts.
         stream = commit_batch(log, batch, batch_id, kind="append" if batch_id else "replace")
-        # Fold the deltas into one row per hour now and then.
+        # Fold the batches into one row per order now and then.
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            folded = log.read().groupBy("hour_micros").agg(
-                F.sum("delta").cast("int").alias("delta"), F.max("batch_id").alias("batch_id")
-            )
+            folded = first_times(log.read()).withColumn("batch_id", F.lit(log.next_commit()).cast("long"))
             log.compact(folded, token=f"{stream}compact-{batch_id}")
 
-    writer = deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(commit)
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(commit)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(), log
 
@@ -120,7 +72,7 @@ def start_hourly(
 def cancellations_per_hour_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the feed under ``root`` to the end; return the hourly counts."""
     base = run_folder(spark, "cancellations-per-hour")
-    query, log = start_hourly(spark, table_path(root, "order_feed"), f"{base}/deltas", f"{base}/checkpoint")
+    query, log = start_hourly(spark, table_path(root, "order_feed"), f"{base}/first-cancellations", f"{base}/checkpoint")
     query.awaitTermination()
     return hourly_counts(log)
 

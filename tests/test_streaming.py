@@ -108,7 +108,7 @@ def test_hourly_stream_moves_orders_when_earlier_snapshots_arrive(spark, odd):
     work = tempfile.mkdtemp(prefix="hourly-")
     feed_dir = f"{work}/feed"
     _split(f"{odd}/order_feed.parquet", feed_dir, 6, seed=5)
-    q, log = hourly.start_hourly(spark, feed_dir, f"{work}/deltas", f"{work}/ckpt", max_files_per_trigger=1)
+    q, log = hourly.start_hourly(spark, feed_dir, f"{work}/hours", f"{work}/ckpt", max_files_per_trigger=1)
     q.awaitTermination()
     got = {r["hour_start"]: r["canceled_orders"] for r in hourly.hourly_counts(log).collect()}
     want = (
@@ -118,7 +118,8 @@ def test_hourly_stream_moves_orders_when_earlier_snapshots_arrive(spark, odd):
         .agg(F.count_distinct("order_number").alias("n"))
     )
     assert got == {r["h"]: r["n"] for r in want.collect()}
-    assert any(r["delta"] < 0 for r in log.read().collect())
+    times = log.read().groupBy("order_number").agg(F.count_distinct("updated_ts").alias("n"))
+    assert times.where("n > 1").count()  # some orders moved
 
 
 def test_compaction_keeps_the_current_table(spark, odd, monkeypatch):
@@ -132,7 +133,7 @@ def test_compaction_keeps_the_current_table(spark, odd, monkeypatch):
     q.awaitTermination()
     assert any(c.kind == "replace" for c in log.commits())
     assert _sorted(upsert.current_table(log)) == _sorted(orders.canceled_orders(spark, odd))
-    q, hlog = hourly.start_hourly(spark, feed_dir, f"{work}/deltas", f"{work}/hckpt", max_files_per_trigger=1)
+    q, hlog = hourly.start_hourly(spark, feed_dir, f"{work}/hours", f"{work}/hckpt", max_files_per_trigger=1)
     q.awaitTermination()
     assert any(c.kind == "replace" for c in hlog.commits())
     want = (
