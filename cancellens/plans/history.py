@@ -288,20 +288,23 @@ def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return summary, quarantine, passed
 
 
-def store_validated(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:
-    """Split ``feed`` into committed tables ``passed`` and ``quarantine`` under ``target``; return the rule summary.
+def store_validated(spark: SparkSession, feed: DataFrame, target: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split ``feed`` into committed tables ``quarantine`` and ``passed`` under ``target``.
 
-    Loads then read ``passed``, whose rows and columns are those of the feed.
+    Returns the rule summary and both tables as written.  Loads then read ``passed``,
+    whose rows and columns are those of the feed.
     """
-    summary, quarantine, passed = validate_feed(feed)
-    for name, rows in (("quarantine", quarantine), ("passed", passed)):
-        CommittedTable(spark, f"{target}/{name}", rows.schema).write(rows, kind="replace")
-    return summary
+    summary, *parts = validate_feed(feed)
+    tables = [CommittedTable(spark, f"{target}/{name}", rows.schema) for name, rows in zip(("quarantine", "passed"), parts)]
+    for table, rows in zip(tables, parts):
+        table.write(rows, kind="replace")
+    return summary, *(table.read() for table in tables)
 
 
 def feed_snapshot_validation(spark: SparkSession, root: str) -> DataFrame:
     """Validate the feed, write its passed and quarantined rows as tables, and return the rule summary."""
-    return store_validated(spark, _feed(spark, root), run_folder(spark, "validated-feed"))
+    summary, _, _ = store_validated(spark, _feed(spark, root), run_folder(spark, "validated-feed"))
+    return summary
 
 
 # ---- reference SQL (DuckDB) ---------------------------------------------------

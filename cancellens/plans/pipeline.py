@@ -1,14 +1,17 @@
 """The daily chain: load new cancellations, rebuild the report and the fact,
 test the fact and publish it, with gates before the load and the report.
+Snapshots that fail a row rule are set aside before the load.
 
 Stages and gates, in order:
 
 1. every input table must hold rows;
-2. insert-only load of new canceled orders (token = the run date, so a rerun
+2. raw snapshots are validated: rows that fail a rule go to the table
+   ``validated_feed/quarantine`` with the rules' names, and only the others are loaded;
+3. insert-only load of new canceled orders (token = the run date, so a rerun
    of the same day after a stop adds nothing twice);
-3. the CRM, dealer and brand sources must not be stale (graded at ``as_of``);
-4. rebuild the item report from the loaded table and today's lookups;
-5. rebuild the fact, run its 58 tests on the written candidate, and serve it
+4. the CRM, dealer and brand sources must not be stale (graded at ``as_of``);
+5. rebuild the item report from the loaded table and today's lookups;
+6. rebuild the fact, run its 58 tests on the written candidate, and serve it
    only when no test errs.
 
 Each stage writes a committed table under ``warehouse``; a later stage reads
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from cancellens.operators.freshness import grade_freshness, grade_not_empty
 from cancellens.plans.rules import FRESHNESS_RULES
 from cancellens.plans.fact import FRESHNESS_AS_OF, build_fact, publish_fact
+from cancellens.plans.history import store_validated
 from cancellens.plans.orders import canceled_orders_table, incremental_load
 from cancellens.plans.report import REPORT_INPUTS, build_report
 from cancellens.schemas import INPUT_TABLES
@@ -46,8 +50,12 @@ def run_daily_refresh(
     warehouse: str,
     run_date: date,
     as_of: datetime,
+    validate: bool = True,
 ) -> DataFrame:
-    """Run the chain for ``run_date``; return one summary row per stage."""
+    """Run the chain for ``run_date``; return one summary row per stage.
+
+    Without ``validate`` every snapshot is loaded as delivered.
+    """
     summary: list[tuple] = []
 
     def blocked_after(stage: str) -> DataFrame:
@@ -61,8 +69,14 @@ def run_daily_refresh(
     if empty:
         return blocked_after("sources_not_empty")
 
+    feed, aside = tables["order_feed"], 0
+    if validate:
+        _, quarantine, feed = store_validated(spark, feed, f"{warehouse}/validated_feed")
+        aside = quarantine.count()
+    summary.append(("validate_feed", "warn" if aside else "pass", aside, "rows set aside" if validate else "skipped"))
+
     orders_path = f"{warehouse}/canceled_orders"
-    added = incremental_load(spark, tables["order_feed"], tables["order_extended"], orders_path, run_token=f"day-{run_date.isoformat()}")
+    added = incremental_load(spark, feed, tables["order_extended"], orders_path, run_token=f"day-{run_date.isoformat()}")
     orders = canceled_orders_table(spark, orders_path).read()
     summary.append(("load_canceled_orders", "pass", orders.count(), "appended" if added else "already loaded"))
 
@@ -90,7 +104,7 @@ def run_daily_refresh(
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
-STAGES = ["sources_not_empty", "load_canceled_orders", "sources_fresh", "build_report", "publish_fact"]
+STAGES = ["sources_not_empty", "validate_feed", "load_canceled_orders", "sources_fresh", "build_report", "publish_fact"]
 
 
 def canceled_orders_daily_refresh(spark: SparkSession, root: str) -> DataFrame:

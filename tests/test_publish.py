@@ -68,6 +68,19 @@ def test_daily_refresh_runs_every_stage_and_is_safe_to_rerun(spark):
     assert again["load_canceled_orders"]["rows"] == first["load_canceled_orders"]["rows"]
 
 
+def test_bad_snapshots_are_set_aside_before_the_load(spark):
+    tables = _clean_tables()
+    # Made-up faulty deliveries: a negative amount and a missing order number.
+    tables["order_feed"] += [snapshot(2, total_amount=money(-5)), snapshot(None)]
+    root = write_tables(spark, tables)
+    as_of = datetime(2026, 8, 10, 3, 0, tzinfo=timezone.utc)
+    for validate, aside, loaded in ((True, 2, 1), (False, 0, 3)):
+        summary = {r["stage"]: r for r in pipeline.run_daily_refresh(
+            spark, root, tempfile.mkdtemp(), date(2026, 8, 10), as_of, validate).collect()}
+        assert summary["validate_feed"]["rows"] == aside
+        assert summary["load_canceled_orders"]["rows"] == loaded
+
+
 def test_stale_sources_block_the_rebuild(spark):
     root = write_tables(spark, _clean_tables())
     late = datetime(2026, 8, 12, 0, 0, tzinfo=timezone.utc)
