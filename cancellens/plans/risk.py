@@ -130,6 +130,15 @@ def _with_seller_rate(df: DataFrame, rates: DataFrame, base: DataFrame) -> DataF
     ).drop("_one", "_base", "r_customer_id")
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """``rows`` in two partitions per core, however many rows there are.
+
+    Every level of every tree is a pass over all rows, and each task of a pass reports to
+    the driver.
+    """
+    return rows.repartition(2 * rows.sparkSession.sparkContext.defaultParallelism, "order_number")
+
+
 def cancellation_risk_model(spark: SparkSession, root: str, split: datetime = SPLIT, seed: int = 11) -> DataFrame:
     """Risk of cancellation in [0, 1] for each order placed on or after ``split``."""
     shared_dir(spark)
@@ -138,7 +147,7 @@ def cancellation_risk_model(spark: SparkSession, root: str, split: datetime = SP
     train = features.where(F.col("placed") < cut)
     score = features.where(F.col("placed") >= cut)
     rates, base = seller_rates(train)
-    train = _with_seller_rate(train, rates, base)
+    train = spread_over_cores(_with_seller_rate(train, rates, base))
     score = _with_seller_rate(score, rates, base)
     indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     # Used as numbers, most frequent value first, so that a feature may have any number of values.

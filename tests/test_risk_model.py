@@ -22,3 +22,10 @@ def test_risk_model_scores_later_orders_and_ranks_them(spark, sf001):
     assert rows.where((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label", metricName="areaUnderROC").evaluate(rows)
     assert auc >= 0.58, auc
+
+
+def test_training_passes_have_as_many_tasks_as_the_cores_need(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "order_number").repartition(64)
+    spread = risk.spread_over_cores(rows)
+    assert spread.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+    assert spread.count() == 1000
