@@ -78,14 +78,15 @@ def run_daily_refresh(
     orders_path = f"{warehouse}/canceled_orders"
     added = incremental_load(spark, feed, tables["order_extended"], orders_path, run_token=f"day-{run_date.isoformat()}")
     orders = canceled_orders_table(spark, orders_path).read()
-    summary.append(("load_canceled_orders", "pass", orders.count(), "appended" if added else "already loaded"))
+    order_count = orders.count()
+    summary.append(("load_canceled_orders", "pass", order_count, "appended" if added else "already loaded"))
 
     stale = _errors(grade_freshness(tables, FRESHNESS_RULES, as_of))
     summary.append(("sources_fresh", "error" if stale else "pass", None, ", ".join(stale)))
     if stale:
         return blocked_after("sources_fresh")
 
-    report = build_report(orders, {n: tables[n] for n in REPORT_INPUTS})
+    report = build_report(orders, {n: tables[n] for n in REPORT_INPUTS}, order_count)
     report_store = CommittedTable(spark, f"{warehouse}/canceled_items_report", report.schema)
     report_store.write(report, kind="replace")
     report_rows = report_store.read()
