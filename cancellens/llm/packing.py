@@ -21,13 +21,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cancellens.llm.pieces import SLICE_BYTES, WORD_TOKENIZER, encoder, tokenizer_text, word_ids
+from cancellens.llm.pieces import WORD_TOKENIZER, encoder, tokenizer_text, word_ids
 from cancellens.llm.textbuf import Words, slices, words
 
 CAPACITY = 4096
 END_ID = 2
 DIMENSIONS = 4
 BITS = 12
+#: Bytes of text tokenized at once; a worker needs some 50 times as many.
+TOKENIZED_BYTES = 1 << 21
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -147,7 +149,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
         sequences = _Sequences(TaskContext.get().partitionId(), capacity)
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
-            for part in slices(batch.column(1), SLICE_BYTES):
+            for part in slices(batch.column(1), TOKENIZED_BYTES):
                 ids, size = word_ids(part, coder)
                 ends = np.cumsum(size)
                 for row, start, end in zip(part.rows.tolist(), (ends - size).tolist(), ends.tolist(), strict=True):
