@@ -1,6 +1,6 @@
 """Documents linked by the Jaccard similarity of their word n-grams.
 
-A grouped prefix join.  Shingles have one order for all documents: common ones last.
+A grouped prefix join.  Shingles have one order for all documents: rare ones first.
 Two sets that are similar enough share a shingle among the first few of each, their
 prefixes.  Documents with identical prefixes, sizes and sketches form one group;
 groups that share a prefix shingle are paired, pairs that cannot be similar enough
@@ -29,33 +29,48 @@ from cancellens.llm.components import connected_components
 from cancellens.llm.storage import stored
 from cancellens.llm.textbuf import mix, shingles, slices, words
 
-#: A shingle is common when this share of all documents has it.  At most (mean set
-#: size / share) shingles are, however many documents there are.
-COMMON_SHARE = 0.0005
-_FEW = 8
+#: Frequencies are counted in so many cells, a power of two, whatever the number of shingles.
+_CELL_BITS = 22
+#: Cells counted by one row of the summed counts.
+_RUN_CELLS = 1 << 14
 _SKETCH_BITS = 256
 
 
-def common_shingles(docs: DataFrame, size: int, share: float = COMMON_SHARE) -> np.ndarray:
-    """Sorted hashes of common shingles; which ones are found affects only speed.
+def _cells(value: np.ndarray) -> np.ndarray:
+    return (value >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
 
-    What is common among all documents is common in some batch of them, so each task
-    reports only those.
+
+def frequency_ranks(docs: DataFrame, size: int) -> np.ndarray:
+    """A rank for each cell of shingle hashes, higher where more documents have shingles of the cell.
+
+    The table has one size for all corpora, so rare shingles share cells; a shingle that
+    stands out from what shares its cell still comes late.  Ranks affect only speed.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << _CELL_BITS, np.uint32)
         for batch in batches:
-            found = [shingles(words(part), size)[0] for part in slices(batch.column(0))]
-            value, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            often = count >= max(2, share * batch.num_rows)
-            yield pa.RecordBatch.from_arrays([pa.array(value[often].view(np.int64)), pa.array(count[often])], ["shingle", "docs"])
-
-    rows = docs.count()
-    found = (
-        docs.select("text").mapInArrow(run, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
-        .where(F.col("docs") >= max(_FEW, share * rows)).select("shingle").toArrow()
-    )
-    return np.sort(found.column(0).to_numpy().view(np.uint64))
+            found = [_cells(shingles(words(part), size)[0]) for part in slices(batch.column(0))]
+            total += np.bincount(np.concatenate([np.zeros(0, np.int64), *found]), minlength=len(total)).astype(np.uint32)
+        runs = total.reshape(-1, _RUN_CELLS)
+        used = np.flatnonzero(runs.any(axis=1))
+        counts = [np.minimum(runs[i], 2**16 - 1).astype("<u2").tobytes() for i in used]
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(counts, pa.binary())], ["run", "counts"])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_RUN_CELLS, np.int64)
+        for batch in batches:
+            place = batch.column("run")[:1]
+            for counts in batch.column("counts"):
+                total += np.frombuffer(counts.as_buffer(), "<u2")
+        ranks = np.minimum(8 * np.log2(total + 1), 255).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([place, pa.array([ranks.tobytes()], pa.binary())], ["run", "ranks"])
+
+    counted = docs.select("text").mapInArrow(run, "run int, counts binary")
+    ranks = np.zeros(((1 << _CELL_BITS) // _RUN_CELLS, _RUN_CELLS), np.uint8)
+    for row in counted.groupBy("run").applyInArrow(summed, "run int, ranks binary").collect():
+        ranks[row.run] = np.frombuffer(row.ranks, np.uint8)
+    return ranks.ravel()
 
 
 def needed_overlap(size: Column, other: Column, percent: int) -> Column:
@@ -72,12 +87,11 @@ def _parities(value: np.ndarray, doc: np.ndarray, count: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer((edges // 8).astype(np.int32)), pa.py_buffer(odd)])
 
 
-def describe(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
+def describe(docs: DataFrame, size: int, percent: int, ranks: np.ndarray) -> DataFrame:
     """Per document: n_shingles, a digest of its set, its prefix, its sketches and the key of its group."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = np.append(shared.value, np.uint64(2**64 - 1))
         for batch in batches:
             for part in slices(batch.column(1)):
                 value, doc = shingles(words(part), size)
@@ -89,8 +103,7 @@ def describe(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> Da
                     np.cumsum(values, out=sums[1:])
                     return mix(sums[edges[1:]] - sums[edges[:-1]])
 
-                late = often[np.searchsorted(often, value)] == value
-                ordered = value[np.lexsort((value, late, doc))]
+                ordered = value[np.lexsort((value, shared.value[_cells(value)], doc))]
                 length = np.where(count > 0, count - -(-percent * count // 100) + 1, 0)
                 place = np.arange(len(value)) - bound[doc]
                 prefix = ordered[place < length[doc]]
@@ -243,7 +256,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     shingles is at least ``percent`` / 100.  ``component_id`` is the smallest document
     that links lead to, itself included.
     """
-    described = stored(describe(docs, size, percent, common_shingles(docs, size)), "shingle-prefixes")
+    described = stored(describe(docs, size, percent, frequency_ranks(docs, size)), "shingle-prefixes")
     found = connected_components(linked(docs, described, size, percent))
     equal = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     named = equal.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))

@@ -216,6 +216,15 @@ def test_similar_documents_match_brute_force(spark, none):
     assert jaccard.similar_documents(none).count() == 0
 
 
+def test_texts_that_share_a_passage_are_not_paired_for_it(spark):
+    passage = " ".join(f"shared{i}" for i in range(60))
+    texts = [(n, " ".join(f"own{n}x{i}" for i in range(60)) + " " + passage) for n in range(7)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    described = jaccard.describe(docs, 3, 90, jaccard.frequency_ranks(docs, 3))
+    assert described.where("size(prefix) > 0").count() == 7
+    assert jaccard.shared_prefixes(described).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (60, 60)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
