@@ -6,6 +6,7 @@ All texts, chat turns and credentials here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import time
 import zlib
@@ -16,7 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cancellens.llm import chat, components, hamming, idfiles, jaccard, katz, lexicon, packing, pieces, quality, secrets, syncmers
+from cancellens.llm import chat, components, hamming, idfiles, jaccard, katz, lexicon, packing, pieces, quality, secrets, storage, syncmers
 from cancellens.llm.textbuf import slices
 
 TEXTS = [
@@ -333,6 +334,26 @@ def katz_by_hand(texts: list[str], order: int):
     return p, [g[0] for g in counts[0]]
 
 
+def test_language_model_is_the_same_in_rounds_and_with_frequent_contexts(spark, monkeypatch):
+    texts = [" ".join(f"w{(i * k * k + k) % (3 + i % 7)}" for k in range(30)) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    scores = lambda: {r.doc_id: (r.n_tokens, r.n_known, r.base_score, r.score) for r in katz.score_texts(docs, F.col("doc_id") % 4 > 0).collect()}
+    want = scores()
+    for name, value in (("FREQUENT", 9), ("_ROUND_TOKENS", 500), ("_LEAST_TOKENS", 100)):
+        monkeypatch.setattr(katz, name, value)
+    found = scores()
+    assert found.keys() == want.keys() and all(found[i] == pytest.approx(want[i]) for i in want)
+
+
+def test_passing_tables_are_removed_after_use(spark):
+    shuffled = lambda: spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    with storage.stored_meanwhile(shuffled(), "passing") as table:
+        (folder,) = {os.path.dirname(file.removeprefix("file://")) for file in table.inputFiles()}
+        assert table.count() == 7 and os.path.isdir(folder)
+    assert not os.path.exists(folder)
+    assert storage.stored(shuffled(), "kept").count() == 7
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_language_model_is_normalised_and_knows_the_ngrams_of_every_word(spark, order):
     trained = ["a b c d a b c e", "a b d", "b c d a", "c", "f g " * 9, "f g h"]
