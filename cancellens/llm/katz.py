@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cancellens.llm.storage import stored, stored_meanwhile
+from cancellens.llm.storage import small_scans, stored, stored_meanwhile
 from cancellens.llm.textbuf import Words, mix, slices, words
 
 ORDER = 3
@@ -490,18 +490,20 @@ def score_texts(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
     base_score (unigrams with one added to every count) and score, both log10.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
-    with stored_meanwhile(numbered_texts(docs), "numbered-texts", "zstd") as texts:
-        size, tokens = texts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "trained"))).first()
-        rounds = min(_ROUNDS, size // _ROUND_TOKENS + 1)
-        groups = max(size // rounds // _GROUP_TOKENS, min(size // rounds // _LEAST_TOKENS, 64)) + 1
-        texts = stored(with_counts(texts, groups), "counted-texts", "zstd")
-    model, types = language_model(texts, tokens, order, rounds, groups)
-    parts = reduce(DataFrame.unionByName, [model.scores(texts, rounds, turn) for turn in range(rounds)])
+    with small_scans(docs.sparkSession):
+        with stored_meanwhile(numbered_texts(docs), "numbered-texts", wide=True) as texts:
+            size, tokens = texts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "trained"))).first()
+            rounds = min(_ROUNDS, size // _ROUND_TOKENS + 1)
+            groups = max(size // rounds // _GROUP_TOKENS, min(size // rounds // _LEAST_TOKENS, 64)) + 1
+            texts = stored(with_counts(texts, groups), "counted-texts", wide=True)
+        model, types = language_model(texts, tokens, order, rounds, groups)
+        parts = reduce(DataFrame.unionByName, [model.scores(texts, rounds, turn) for turn in range(rounds)])
+        known = stored(known_words(texts), "known-words")
     named = texts.select("block", F.posexplode("doc_ids").alias("place", "doc_id")).select(
         (F.shiftleft("block", _DOC_BITS) + F.col("place")).alias("doc"), "doc_id"
     )
     unit = float(np.log10(tokens + types + 1))
-    scored = named.join(known_words(texts), "doc").join(parts.groupBy("doc").agg(F.sum("score").alias("score")), "doc")
+    scored = named.join(known, "doc").join(parts.groupBy("doc").agg(F.sum("score").alias("score")), "doc")
     return scored.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.sum("base") - F.sum("n_tokens") * unit).alias("base_score"), F.sum("score").alias("score"),
