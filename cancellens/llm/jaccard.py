@@ -125,11 +125,12 @@ def describe(docs: DataFrame, size: int, percent: int, ranks: np.ndarray) -> Dat
 
 
 def shared_prefixes(described: DataFrame) -> DataFrame:
-    """Prefix shingles that several groups have: shingle, group, size, place and sketch."""
+    """Prefix shingles that several groups have: shingle, group, size, place, previous (shingle of the set) and sketch."""
     groups = described.where("n_shingles > 0").groupBy("group").agg(
         F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")
     )
-    tokens = groups.select("group", "size", F.posexplode("prefix").alias("place", "shingle"))
+    neighbors = F.transform("prefix", lambda x, i: F.struct(x.alias("shingle"), F.get("prefix", i - 1).alias("previous")))
+    tokens = groups.select("group", "size", F.posexplode(neighbors).alias("place", "own")).select("group", "size", "place", "own.*")
     repeated = tokens.groupBy("shingle").count().where("count > 1").select("shingle")
     return tokens.join(repeated, "shingle").join(groups.select("group", "sketch"), "group")
 
@@ -150,6 +151,16 @@ def _possible(a: str, b: str, percent: int) -> Column:
     )
 
 
+def _first_shared(a: str, b: str, percent: int) -> Column:
+    """Whether the shingle of two rows may be the first that their sets share, if they are linked.
+
+    All that linked sets share then lies at or after its place in both.
+    """
+    left = F.least(*(F.col(f"{side}.size") - F.col(f"{side}.place") for side in (a, b)))
+    shared_before = F.coalesce(F.col(f"{a}.previous") == F.col(f"{b}.previous"), F.lit(False))
+    return (left >= needed_overlap(F.col(f"{a}.size"), F.col(f"{b}.size"), percent)) & ~shared_before
+
+
 def _leader_pairs(kept: DataFrame, percent: int) -> DataFrame:
     """(a, b): each group with the one that has their shared shingle first, one row per shingle at most."""
     leaders = kept.groupBy("shingle").agg(F.min(F.struct("place", "group", "size", "sketch")).alias("b"))
@@ -160,14 +171,18 @@ def _leader_pairs(kept: DataFrame, percent: int) -> DataFrame:
 
 
 def _remaining_pairs(kept: DataFrame, spread: DataFrame, percent: int) -> DataFrame:
-    """(a, b) groups that are not all in one component yet; ``spread`` is (group, low, high)."""
+    """(a, b) groups that are not all in one component yet; ``spread`` is (group, low, high).
+
+    A pair is only taken where its first shared shingle may be.  Copies with too many
+    changes begin with shingles of their own, so they are not paired with all other copies.
+    """
     placed = kept.join(spread, "group")
     open_shingles = placed.groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high")
     rows = stored(placed.join(open_shingles.select("shingle"), "shingle"), "open-prefixes")
     a, b = (rows.select("shingle", F.struct(*(c for c in rows.columns if c != "shingle")).alias(side)) for side in "ab")
     together = F.least("a.low", "b.low") == F.greatest("a.high", "b.high")
     return a.join(b, "shingle").where(
-        (F.col("a.group") < F.col("b.group")) & ~together & _possible("a", "b", percent)
+        (F.col("a.group") < F.col("b.group")) & ~together & _first_shared("a", "b", percent) & _possible("a", "b", percent)
     ).select(F.col("a.group").alias("a"), F.col("b.group").alias("b")).distinct()
 
 

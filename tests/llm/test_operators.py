@@ -226,6 +226,40 @@ def test_texts_that_share_a_passage_are_not_paired_for_it(spark):
     assert jaccard.shared_prefixes(described).count() == 0
 
 
+def changed_copies(changes: list[int]) -> list[tuple[int, str]]:
+    """Copies of one text of 400 words, the n-th with so many words of its own at random places."""
+    rng, texts = np.random.default_rng(5), []
+    for n, count in enumerate(changes):
+        words = [f"w{i}" for i in range(400)]
+        for place in rng.choice(79, count, replace=False):
+            words[5 * place + 4] = f"own{n}x{place}"
+        texts.append((n, " ".join(words)))
+    return texts
+
+
+def test_copies_with_too_many_changes_are_not_paired_with_all_others(spark):
+    docs = spark.createDataFrame(changed_copies([0, *range(1, 4), *[9] * 16]), "doc_id long, text string")
+    described = jaccard.describe(docs, 5, 80, jaccard.frequency_ranks(docs, 5))
+    apart = described.select("group", F.col("doc_id").alias("low"), F.col("doc_id").alias("high"))
+    pairs = jaccard._remaining_pairs(jaccard.shared_prefixes(described), apart, 80)
+    number = {r.group: r.doc_id for r in described.collect()}
+    found = {tuple(sorted((number[r.a], number[r.b]))) for r in pairs.collect()}
+    assert found == {(a, b) for b in range(4) for a in range(b)}
+
+
+def test_links_among_changed_copies_match_brute_force(spark):
+    texts = changed_copies([0, 1, 3, 4, 5, 6, 7, 8, 8, 9, 9, 10, 12])[3:]
+    sets = {n: {tuple(text.split()[i : i + 5]) for i in range(396)} for n, text in texts}
+    label = {n: n for n in sets}
+    for _ in sets:
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    label[a] = label[b] = min(label[a], label[b])
+    found = jaccard.similar_documents(spark.createDataFrame(texts, "doc_id long, text string"), size=5, percent=80)
+    assert {r.doc_id: r.component_id for r in found.collect()} == label
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (60, 60)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
