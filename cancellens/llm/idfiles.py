@@ -49,67 +49,60 @@ _SHARES = 64
 _SHARE_BITS = 6
 #: Shares of a prediction by how often it held lately.
 _TRUST = np.array([0, 3, 8, 14, 19, 23, 26, 29], np.int64)
+_TRUST_BITS = 3
+#: How often a prediction held lately after it failed, and after it held once more.
+_NEXT_TRUST = np.array([1, 1, 1, 1, 2, 2, 3, 3, 1, 2, 3, 4, 5, 6, 7, 7], np.int64)
 _CONTEXT_BITS = 10
 
 
 class _Mixture:
-    """Predictions of all blocks of a section, one lane per block."""
+    """Predictions of all blocks of a section, one lane per block; those of both orders are rows of one array."""
 
-    def __init__(self, lanes: int, symbols: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(self, lanes: int, counts: np.ndarray) -> None:
         self.counts = counts.astype(np.int64)
         self.bits = int(self.counts.sum()).bit_length() - 1
         self.total_bits = np.uint64(self.bits + _SHARE_BITS)
         self.below = np.cumsum(self.counts) - self.counts
-        self.base = np.arange(lanes) << _CONTEXT_BITS
-        self.guess = np.zeros((2, lanes << _CONTEXT_BITS), np.int32)
-        self.trust = np.zeros((2, lanes << _CONTEXT_BITS), np.int8)
-        self.last = np.zeros((2, lanes), np.int64)
+        self.base = np.arange(2 * lanes).reshape(2, lanes) << _CONTEXT_BITS
+        #: By context: the predicted symbol, and in the lowest bits how often it held lately.
+        self.state = np.zeros(2 * lanes << _CONTEXT_BITS, np.int32)
+        self.last = self.before = np.zeros(lanes, np.int64)
 
     def predict(self) -> None:
-        one, two = self.last
-        mask = (1 << _CONTEXT_BITS) - 1
-        self.slot = [
-            self.base + ((one * 40503 >> 5) & mask),
-            self.base + (((one * 40503 + two * 30011) >> 5) & mask),
-        ]
-        self.guessed = [self.guess[order][self.slot[order]].astype(np.int64) for order in (0, 1)]
-        self.held = [self.trust[order][self.slot[order]] for order in (0, 1)]
-        self.share = [_TRUST[held] for held in self.held]
-        self.rest = _SHARES - self.share[0] - self.share[1]
+        self.slot = np.empty_like(self.base)
+        np.multiply(self.last, 40503, out=self.slot[0])
+        np.add(self.slot[0], self.before * 30011, out=self.slot[1])
+        self.slot >>= 5
+        self.slot &= (1 << _CONTEXT_BITS) - 1
+        self.slot += self.base
+        state = self.state.take(self.slot).astype(np.int64)
+        self.guessed, self.held = state >> _TRUST_BITS, state & (len(_TRUST) - 1)
+        share = _TRUST.take(self.held)
+        self.rest = _SHARES - share[0] - share[1]
+        self.weight = share << self.bits
 
     def interval(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each lane's symbol begins in the mixture, and its width."""
-        begin, width = self.rest * self.below[symbol], self.rest * self.counts[symbol]
-        for guessed, share in zip(self.guessed, self.share, strict=True):
-            begin += np.where(guessed < symbol, share << self.bits, 0)
-            width += np.where(guessed == symbol, share << self.bits, 0)
-        return begin, width
+        earlier, own = self.weight * (self.guessed < symbol), self.weight * (self.guessed == symbol)
+        begin = self.rest * self.below.take(symbol) + earlier[0] + earlier[1]
+        return begin, self.rest * self.counts.take(symbol) + own[0] + own[1]
 
     def symbol_at(self, target: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds each lane's target."""
-        first = np.minimum(*self.guessed)
-        second = np.maximum(*self.guessed)
-        swapped = self.guessed[0] > self.guessed[1]
-        own = np.where(swapped, self.share[1], self.share[0]) << self.bits
-        other = np.where(swapped, self.share[0], self.share[1]) << self.bits
-        begin = self.rest * self.below[first]
-        at_first = (target >= begin) & (target < begin + self.rest * self.counts[first] + own)
-        target = np.where(target >= begin + own, target - own, target)
-        begin = self.rest * self.below[second]
-        at_second = ~at_first & (target >= begin) & (target < begin + self.rest * self.counts[second] + other)
-        target = np.where(target >= begin + other, target - other, target)
-        plain = slots[np.clip(target // self.rest, 0, len(slots) - 1)]
-        return np.where(at_first, first, np.where(at_second, second, plain))
+        other, added = self.guessed[::-1], self.weight[::-1]
+        begin = self.rest * self.below.take(self.guessed) + added * (other < self.guessed)
+        end = begin + self.rest * self.counts.take(self.guessed) + self.weight + added * (other == self.guessed)
+        past = target >= end
+        inside = (target >= begin) > past
+        earlier = self.weight * past
+        plain = slots.take((target - earlier[0] - earlier[1]) // self.rest, mode="clip")
+        return np.where(inside[0], self.guessed[0], np.where(inside[1], self.guessed[1], plain))
 
     def learn(self, symbol: np.ndarray) -> None:
-        for order in (0, 1):
-            right, held = self.guessed[order] == symbol, self.held[order]
-            renewed = ~right & (held <= 1)
-            self.trust[order][self.slot[order]] = np.where(
-                right, np.minimum(held + 1, len(_TRUST) - 1), np.where(renewed, 1, held >> 1)
-            )
-            self.guess[order][self.slot[order]] = np.where(renewed, symbol, self.guessed[order])
-        self.last = np.stack([symbol, self.last[0]])
+        right = self.guessed == symbol
+        guess = np.where(self.held <= 1, symbol, self.guessed)  # hardly trusted ones are replaced
+        self.state[self.slot] = guess << _TRUST_BITS | _NEXT_TRUST.take(self.held + len(_TRUST) * right)
+        self.last, self.before = symbol, self.last
 
 
 def _scaled(counts: np.ndarray) -> np.ndarray:
@@ -130,7 +123,7 @@ def compress(ids: np.ndarray, block: int = BLOCK_IDS) -> dict[str, np.ndarray]:
     grid = np.zeros(lanes * steps, np.int64)
     grid[: len(ids)] = coded
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
-    mixture = _Mixture(lanes, symbols, counts)
+    mixture = _Mixture(lanes, counts)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     words = np.zeros((steps * int(mixture.total_bits) // 32 + 4, lanes), np.uint64)
     filled = np.zeros(lanes, np.int64)
@@ -138,11 +131,11 @@ def compress(ids: np.ndarray, block: int = BLOCK_IDS) -> dict[str, np.ndarray]:
         mixture.predict()
         begin, size = mixture.interval(symbol)
         unit = width >> mixture.total_bits
-        moved = low + unit * begin.astype(np.uint64)
+        moved = low + unit * begin.view(np.uint64)
         carried = np.flatnonzero(moved < low)
         if len(carried):
             words[filled[carried] - 1, carried] += _ONE
-        low, width = moved, unit * size.astype(np.uint64)
+        low, width = moved, unit * size.view(np.uint64)
         full = np.flatnonzero(width <= _LOW)
         words[filled[full], full] = low[full] >> _HALF
         filled[full] += 1
@@ -169,7 +162,7 @@ def expand(parts: dict[str, np.ndarray], count: int, block: int = BLOCK_IDS) ->
     lanes = len(parts["block_words"])
     steps = min(block, count)
     slots = np.repeat(np.arange(len(symbols)), counts)
-    mixture = _Mixture(lanes, symbols, counts)
+    mixture = _Mixture(lanes, counts)
     payload = np.append(parts["payload"].astype(np.uint64), np.zeros(4, np.uint64))
     at = np.cumsum(parts["block_words"], dtype=np.int64) - parts["block_words"]
     code, width = payload[at] << _HALF | payload[at + 1], np.full(lanes, 2**64 - 1, np.uint64)
@@ -182,8 +175,8 @@ def expand(parts: dict[str, np.ndarray], count: int, block: int = BLOCK_IDS) ->
         target = np.minimum(code // unit, top).astype(np.int64)
         symbol = mixture.symbol_at(target, slots)
         begin, size = mixture.interval(symbol)
-        code = code - unit * begin.astype(np.uint64)
-        width = unit * size.astype(np.uint64)
+        code = code - unit * begin.view(np.uint64)
+        width = unit * size.view(np.uint64)
         full = np.flatnonzero(width <= _LOW)
         code[full] = code[full] << _HALF | payload[np.minimum(at[full], len(payload) - 1)]
         width[full] <<= _HALF
